@@ -136,12 +136,13 @@ def tag_lines(
     )
 
 
-def normalised_columns(updated_at: Column | None = None) -> list[Column]:
+def normalised_columns(updated_at: Column | None = None, extra: Sequence[str] = ()) -> list[Column]:
     """Order-table columns from parsed, valid lines (truncate, round, strip)."""
     price = round_cents(F.col("p_price_num"))
     qty = F.col("p_qty").cast("bigint")
     total = round_cents(qty * price)
     return [
+        *[F.col(c) for c in extra],
         F.col("p_key").cast("bigint").alias("order_id"),
         F.col("p_product").alias("product"),
         F.col("p_category").alias("category"),
@@ -155,10 +156,15 @@ def normalised_columns(updated_at: Column | None = None) -> list[Column]:
     ]
 
 
-def clean_rows(tagged: DataFrame, updated_at: Column | None = None) -> DataFrame:
-    """Rows a cleaning run keeps: the first line per key when it is valid, normalised."""
+def clean_rows(
+    tagged: DataFrame, updated_at: Column | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Rows a cleaning run keeps: the first line per key when it is valid, normalised.
+
+    ``extra`` names tagged columns to carry in front (such as ``batch_id``).
+    """
     return tagged.where(F.col("is_kept") & F.col("is_valid")).select(
-        *normalised_columns(updated_at)
+        *normalised_columns(updated_at, extra)
     )
 
 
@@ -255,3 +261,45 @@ WHERE rn = 1 AND {VALID_LINE_SQL}"""
 # Reference SQL (DuckDB): the rows a full-refresh run keeps from ``{feed}``
 # (first line per parsed id, then the validity rules), without updated_at.
 CLEANED_FEED_SQL = _cleaned_feed_sql()
+
+
+ON_INVALID = ("drop", "keep", "unchecked")
+
+
+def transform_profiled(raw: DataFrame, on_invalid: str = "drop", order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """Cleaning without deduplication or stripping.
+
+    ``on_invalid``: ``drop`` keeps only lines passing the four rules; ``keep``
+    and ``unchecked`` keep every line. Ids and quantities are truncated, the
+    price is the parsed double, the product and category are kept exactly as
+    given, the total is quantity times price rounded to cents (numpy style),
+    null when an input is null; order times are parsed.
+    """
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
+    parsed = parse_lines(raw)
+    if on_invalid == "drop":
+        parsed = parsed.where(is_valid())
+    qty = to_bigint(F.col("p_qty"))
+    return parsed.select(
+        *order,
+        to_bigint(F.col("p_key")).alias("order_id"),
+        F.col("product"),
+        F.col("category"),
+        qty.alias("quantity"),
+        F.col("p_price_num").alias("price"),
+        round_cents(qty * F.col("p_price_num")).alias("total_price"),
+        F.col("p_created").alias("created_at"),
+    )
+
+
+def parse_timestamps(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """Per distinct line: order time as timestamp, calendar date and ISO text (null when unparseable)."""
+    from ordermill.functions import iso_text
+
+    ts = parse_timestamp(F.col("created_at"))
+    return (
+        raw.dropDuplicates(list(order))
+        .select(*order, ts.alias("created_ts"))
+        .select(*order, "created_ts", F.to_date("created_ts").alias("created_date"), iso_text(F.col("created_ts")).alias("created_iso"))
+    )
