@@ -212,3 +212,77 @@ SELECT product,
 FROM {sales}
 GROUP BY product
 ORDER BY total_revenue DESC, product"""
+
+
+def _analytics_sqls() -> dict[str, str]:
+    from ordermill import reference_sql as q
+
+    last_day = (_dt.date(9999, 12, 31) - SYNTHETIC_DATE_BASE).days
+    first_day = (_dt.date(1, 1, 1) - SYNTHETIC_DATE_BASE).days
+    return {
+        "sales_stats": f"""
+SELECT count(*) AS total_orders,
+       coalesce({q.r_exact('CAST(sum(total_price) AS DOUBLE)')}, 0.0) AS total_revenue,
+       coalesce({q.r_exact('CAST(sum(total_price) AS DOUBLE) / count(*)')}, 0.0) AS average_order_value,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_items_sold,
+       count(DISTINCT product) AS unique_products,
+       coalesce({q.r_exact('CAST(max(total_price) AS DOUBLE)')}, 0.0) AS highest_value_order
+FROM {{sales}}""",
+        "table_metrics": """
+SELECT count(*) AS total_records, CAST(coalesce(sum(total_price), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM {sales}""",
+        "daily_timeseries": f"""
+WITH flag AS (SELECT count(created_at) = 0 AS undated FROM {{sales}}),
+d AS (SELECT s.*, CASE WHEN undated THEN
+        (CASE WHEN order_id BETWEEN {first_day} AND {last_day}
+              THEN DATE '{SYNTHETIC_DATE_BASE.isoformat()}' + CAST(order_id AS INTEGER) END)
+        ELSE CAST(created_at AS DATE) END AS date
+      FROM {{sales}} s, flag)
+SELECT date, {q.r2('CAST(sum(total_price) AS DOUBLE)')} AS revenue, count(*) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS quantity
+FROM d WHERE date IS NOT NULL GROUP BY date ORDER BY date""",
+        "product_kpis": """
+SELECT first(product ORDER BY total_revenue DESC, product) AS top_product,
+       sum(total_revenue) AS total_revenue, CAST(sum(total_quantity) AS BIGINT) AS total_units,
+       sum(total_revenue) / sum(order_count) AS avg_order_value
+FROM ({report}) HAVING count(*) > 0""",
+        "revenue_share": f"""
+SELECT product, total_revenue,
+       CASE WHEN total <> 0 THEN {q.r_exact('total_revenue / total * 100.0', 1)} ELSE 0.0 END AS share
+FROM ({{report}}) r, (SELECT sum(total_revenue) AS total FROM ({{report}})) t""",
+        "product_rank": """
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, product) AS INTEGER) AS rank, product, total_revenue
+FROM ({report})""",
+        "percent_of_leader": """
+WITH r AS (SELECT product, sum(total_price) AS rev FROM {sales} GROUP BY product ORDER BY rev DESC, product LIMIT 5),
+n AS (SELECT CAST(row_number() OVER (ORDER BY rev DESC, product) AS INTEGER) AS rank, product,
+             CAST(rev AS DOUBLE) AS revenue FROM r)
+SELECT rank, product, revenue,
+       revenue / (SELECT CASE WHEN revenue = 0 THEN 1.0 ELSE revenue END FROM n WHERE rank = 1) * 100.0 AS pct
+FROM n""",
+        "top_products": f"""
+WITH r AS (SELECT product, sum(total_price) AS rev, sum(quantity) AS units FROM {{sales}}
+           GROUP BY product ORDER BY rev DESC, product LIMIT {{top}})
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, product) AS INTEGER) AS rank, product,
+       {q.r2('CAST(rev AS DOUBLE)')} AS revenue, CAST(units AS BIGINT) AS units
+FROM r""",
+    }
+
+
+_SQL = _analytics_sqls()
+# Reference SQL (DuckDB) over ``{sales}``: headline figures.
+SALES_STATS_SQL = _SQL["sales_stats"]
+# Reference SQL (DuckDB) over ``{sales}``: row count and exact revenue.
+TABLE_METRICS_SQL = _SQL["table_metrics"]
+# Reference SQL (DuckDB) over ``{sales}``: daily revenue, orders and units.
+DAILY_TIMESERIES_SQL = _SQL["daily_timeseries"]
+# Reference SQL (DuckDB) over the per-product report ``{report}``: headline product figures.
+PRODUCT_KPIS_SQL = _SQL["product_kpis"]
+# Reference SQL (DuckDB) over ``{report}``: share of revenue per product.
+REVENUE_SHARE_SQL = _SQL["revenue_share"]
+# Reference SQL (DuckDB) over ``{report}``: products ranked by revenue.
+PRODUCT_RANK_SQL = _SQL["product_rank"]
+# Reference SQL (DuckDB) over ``{sales}``: top five as a percentage of the leader.
+PERCENT_OF_LEADER_SQL = _SQL["percent_of_leader"]
+# Reference SQL (DuckDB) over ``{sales}``: the top ``{top}`` products by revenue.
+TOP_PRODUCTS_SQL = _SQL["top_products"]

@@ -213,17 +213,15 @@ def quarantine(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
 def _parsed_feed_sql() -> str:
     from ordermill import reference_sql as q
 
+    n = {c: q.na(c) for c in ("order_id", "product", "category", "quantity", "price", "created_at")}
     return f"""
-SELECT *,
-  {q.whole('order_id')} AS p_key, {q.num('order_id')} AS p_id_num,
-  {q.whole('quantity')} AS p_qty, {q.num('quantity')} AS p_qty_num,
-  {q.num('price')} AS p_price_num,
-  {q.strip('product')} AS p_product, {q.ts('created_at')} AS p_created
-FROM (SELECT batch_id, line_no, received_at,
-        {q.na('order_id')} AS order_id, {q.na('product')} AS product,
-        {q.na('category')} AS category, {q.na('quantity')} AS quantity,
-        {q.na('price')} AS price, {q.na('created_at')} AS created_at
-      FROM {{feed}})"""
+SELECT f.*,
+  {q.whole(n['order_id'])} AS p_key, {q.num(n['order_id'])} AS p_id_num,
+  {q.whole(n['quantity'])} AS p_qty, {q.num(n['quantity'])} AS p_qty_num,
+  {q.num(n['price'])} AS p_price_num,
+  {q.strip(n['product'])} AS p_product, {n['category']} AS p_category,
+  {q.ts(n['created_at'])} AS p_created
+FROM {{feed}} f"""
 
 
 def _valid_sql() -> str:
@@ -248,18 +246,19 @@ def _cleaned_feed_sql() -> str:
 
     price = q.r2("p_price_num")
     return f"""
-SELECT CAST(p_key AS BIGINT) AS order_id, p_product AS product, category,
+SELECT CAST(p_key AS BIGINT) AS order_id, p_product AS product, p_category AS category,
        CAST(p_qty AS BIGINT) AS quantity,
        CAST({price} AS DECIMAL(18,2)) AS price,
        TRY_CAST({q.r2(f'CAST(p_qty AS BIGINT) * {price}')} AS DECIMAL(28,2)) AS total_price,
-       p_created AS created_at
+       p_created AS created_at, received_at
 FROM (SELECT *, row_number() OVER (PARTITION BY p_key ORDER BY batch_id, line_no) AS rn
       FROM ({PARSED_FEED_SQL}))
 WHERE rn = 1 AND {VALID_LINE_SQL}"""
 
 
 # Reference SQL (DuckDB): the rows a full-refresh run keeps from ``{feed}``
-# (first line per parsed id, then the validity rules), without updated_at.
+# (first line per parsed id, then the validity rules), with the file's
+# received_at in place of updated_at.
 CLEANED_FEED_SQL = _cleaned_feed_sql()
 
 
@@ -303,3 +302,74 @@ def parse_timestamps(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataF
         .select(*order, ts.alias("created_ts"))
         .select(*order, "created_ts", F.to_date("created_ts").alias("created_date"), iso_text(F.col("created_ts")).alias("created_iso"))
     )
+
+
+def _tagged_sql(partition: str = "p_key", direction: str = "") -> str:
+    return (
+        f"SELECT *, row_number() OVER (PARTITION BY {partition} "
+        f"ORDER BY batch_id {direction}, line_no {direction}) AS rn FROM ({PARSED_FEED_SQL})"
+    )
+
+
+_TEXT = "order_id, product, category, quantity, price, created_at"
+
+# Reference SQL (DuckDB): the first line per parsed order id of ``{feed}``, columns unchanged.
+DEDUP_KEEP_FIRST_SQL = f"SELECT batch_id, line_no, {_TEXT} FROM ({_tagged_sql()}) WHERE rn = 1"
+
+# Reference SQL (DuckDB): the last line per parsed order id of ``{feed}``, columns unchanged.
+DEDUP_KEEP_LAST_SQL = f"SELECT batch_id, line_no, {_TEXT} FROM ({_tagged_sql(direction='DESC')}) WHERE rn = 1"
+
+# Reference SQL (DuckDB): lines of ``{feed}`` passing the four validity rules.
+FILTER_VALID_SQL = f"SELECT batch_id, line_no, {_TEXT} FROM ({PARSED_FEED_SQL}) WHERE {VALID_LINE_SQL}"
+
+# Reference SQL (DuckDB): every occurrence of ``{feed}`` that a cleaning run drops, with its reason.
+QUARANTINE_SQL = f"""
+SELECT batch_id, line_no, CASE WHEN rn > 1 THEN 'duplicate' ELSE 'invalid' END AS reason, {_TEXT}
+FROM ({_tagged_sql()}) WHERE rn > 1 OR NOT {VALID_LINE_SQL}"""
+
+
+def _transform_profiled_sql() -> str:
+    from ordermill import reference_sql as q
+
+    qty = "TRY_CAST(p_qty AS BIGINT)"
+    return f"""
+SELECT batch_id, line_no, TRY_CAST(p_key AS BIGINT) AS order_id, product, category,
+       {qty} AS quantity, p_price_num AS price, {q.r2(f'{qty} * p_price_num')} AS total_price,
+       p_created AS created_at
+FROM ({PARSED_FEED_SQL}) WHERE {VALID_LINE_SQL}"""
+
+
+# Reference SQL (DuckDB): profiled cleaning of ``{feed}`` that drops invalid lines.
+TRANSFORM_PROFILED_SQL = _transform_profiled_sql()
+
+
+def _parse_timestamps_sql() -> str:
+    from ordermill import reference_sql as q
+
+    return f"""
+SELECT DISTINCT batch_id, line_no, ts AS created_ts, CAST(ts AS DATE) AS created_date,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S') ||
+         CASE WHEN epoch_us(ts) % 1000000 = 0 THEN '' ELSE '.' || lpad(CAST(epoch_us(ts) % 1000000 AS VARCHAR), 6, '0') END
+         AS created_iso
+FROM (SELECT batch_id, line_no, {q.ts('created_at')} AS ts FROM {{feed}})"""
+
+
+# Reference SQL (DuckDB): the order time of each distinct line of ``{feed}`` as timestamp, date and ISO text.
+PARSE_TIMESTAMPS_SQL = _parse_timestamps_sql()
+
+
+def _normalised_lines_sql() -> str:
+    from ordermill import reference_sql as q
+
+    price = q.r2("p_price_num")
+    return f"""
+SELECT batch_id, line_no, received_at, CAST(p_key AS BIGINT) AS order_id, p_product AS product,
+       p_category AS category, CAST(p_qty AS BIGINT) AS quantity,
+       CAST({price} AS DECIMAL(18,2)) AS price,
+       TRY_CAST({q.r2(f'CAST(p_qty AS BIGINT) * {price}')} AS DECIMAL(28,2)) AS total_price,
+       p_created AS created_at
+FROM ({{parsed}}) WHERE {VALID_LINE_SQL}"""
+
+
+# Reference SQL (DuckDB): valid lines of parsed input ``{parsed}``, normalised, no deduplication.
+NORMALISED_LINES_SQL = _normalised_lines_sql()

@@ -88,3 +88,45 @@ def latest_quality(runs: DataFrame, sales: DataFrame) -> DataFrame:
 def with_latest_quality(one_row: DataFrame, runs: DataFrame, sales: DataFrame) -> DataFrame:
     """A one-row result followed by the latest-quality columns."""
     return attach_row(one_row, latest_quality(runs, sales))
+
+
+def _ledger_sqls() -> dict[str, str]:
+    from ordermill import reference_sql as q
+
+    distinct = "(SELECT DISTINCT ON (id) * FROM {runs})"
+    cols = ", ".join(RUN_COLUMNS)
+    latest = f"""
+WITH done AS (SELECT * FROM {{runs}} WHERE status = 'completed'
+              ORDER BY completed_at IS NOT NULL DESC, completed_at DESC, id DESC LIMIT 1),
+n AS (SELECT count(*) AS n FROM {{sales}}),
+s AS (SELECT CASE WHEN done.id IS NOT NULL THEN done.quality_score WHEN n.n > 0 THEN 1.0 ELSE 0.0 END AS score,
+             done.*, n.n FROM n LEFT JOIN done ON true)
+SELECT CAST(CASE WHEN id IS NOT NULL THEN records_extracted ELSE n END AS BIGINT) AS total_rows,
+       CAST(CASE WHEN id IS NOT NULL THEN records_valid ELSE n END AS BIGINT) AS valid_rows,
+       CAST(CASE WHEN id IS NOT NULL THEN records_invalid ELSE 0 END AS BIGINT) AS invalid_rows,
+       score AS quality_score, {q.r_exact('score * 100.0', 1)} AS quality_percentage,
+       CAST([] AS VARCHAR[]) AS issues
+FROM s"""
+    return {
+        "latest_quality": latest,
+        "run_history": f"""
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY started_at DESC, id DESC) AS INTEGER) AS position, {cols}
+               FROM {distinct}) WHERE position <= {{limit}}""",
+        "run_status": f"""
+SELECT {cols} FROM {distinct} WHERE id = (SELECT id FROM {{runs}} ORDER BY started_at DESC, id DESC LIMIT 1)""",
+        "grade_quality": f"""
+SELECT id, status, pct AS quality_percentage,
+       CASE WHEN pct >= {GRADE_EXCELLENT} THEN 'Excellent' WHEN pct >= {GRADE_GOOD} THEN 'Good' ELSE 'Needs Attention' END AS grade
+FROM (SELECT id, status, {q.r_exact('quality_score * 100.0', 1)} AS pct FROM {distinct})""",
+    }
+
+
+_SQL = _ledger_sqls()
+# Reference SQL (DuckDB) over ``{runs}`` and ``{sales}``: quality of the latest completed run.
+LATEST_QUALITY_SQL = _SQL["latest_quality"]
+# Reference SQL (DuckDB) over ``{runs}``: the latest ``{limit}`` runs.
+RUN_HISTORY_SQL = _SQL["run_history"]
+# Reference SQL (DuckDB) over ``{runs}``: the most recently started run.
+RUN_STATUS_LATEST_SQL = _SQL["run_status"]
+# Reference SQL (DuckDB) over ``{runs}``: grades of every run.
+GRADE_QUALITY_SQL = _SQL["grade_quality"]

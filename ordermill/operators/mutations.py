@@ -37,11 +37,13 @@ def last_per_key(rows: DataFrame, order: Sequence[str], key: str = "order_id", f
 def append_new(table: DataFrame, batch: DataFrame, updated_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Insert batch rows whose key is absent; existing keys are silently skipped.
 
-    ``batch`` holds one row per key. Returns (new table, counts with rows_loaded and keys_skipped).
+    ``batch`` holds one row per key; its ``updated_at`` is kept when present,
+    else ``updated_at`` is stamped. Returns (new table, counts with
+    rows_loaded and keys_skipped).
     """
-    new = batch.join(table.select("order_id"), "order_id", "left_anti").withColumn(
-        "updated_at", _stamp(updated_at)
-    )
+    new = batch.join(table.select("order_id"), "order_id", "left_anti")
+    if "updated_at" not in batch.columns or updated_at is not None:
+        new = new.withColumn("updated_at", _stamp(updated_at))
     out = as_sales(table).unionByName(as_sales(new))
     stored = table.select("order_id", F.lit(True).alias("_stored"))
     report = batch.join(stored, "order_id", "left").agg(
@@ -58,14 +60,16 @@ def upsert_fields(
 
     Matched keys take product, quantity, price and total from the batch and
     keep category and created_at; new keys are inserted whole; other stored
-    rows are unchanged. Returns (new table, counts: keys_loaded, keys_updated, total_rows).
+    rows are unchanged. Touched rows take the batch row's ``updated_at`` when
+    the batch has one, else ``updated_at``. Returns (new table, counts:
+    keys_loaded, keys_updated, total_rows).
     """
     latest = last_per_key(batch, order)
     t = table.alias("t")
     b = latest.alias("b")
     joined = t.join(b, F.col("t.order_id") == F.col("b.order_id"), "full_outer")
     in_t, in_b = F.col("t.order_id").isNotNull(), F.col("b.order_id").isNotNull()
-    stamp = _stamp(updated_at)
+    stamp = F.col("b.updated_at") if "updated_at" in batch.columns and updated_at is None else _stamp(updated_at)
 
     def pick(c: str, from_batch: bool) -> Column:
         if from_batch:
@@ -111,7 +115,8 @@ def insert_records(
     """Insert strictly validated records as new orders; existing keys are conflicts.
 
     Per key only the first accepted line (by ``order``) is inserted; later
-    ones are conflicts. Returns (new table, per-line outcomes, rejected lines with error).
+    ones are conflicts. New rows are stamped with the line's ``received_at``
+    when the input has it, else with ``updated_at``. Returns (new table, per-line outcomes, rejected lines with error).
     Outcomes: ``inserted`` or ``conflict``.
     """
     checked = strict_checks(raw.dropDuplicates(list(order)))
@@ -134,7 +139,11 @@ def insert_records(
         price.try_cast("decimal(18,2)").alias("price"),
         round_exact(F.col("v_quantity") * price, 2).try_cast("decimal(28,2)").alias("total_price"),
         parse_timestamp(F.col("created_at")).alias("created_at"),
-        _stamp(updated_at).alias("updated_at"),
+        (
+            F.col("received_at").cast("timestamp_ntz")
+            if "received_at" in raw.columns and updated_at is None
+            else _stamp(updated_at)
+        ).alias("updated_at"),
     )
     inserted_keys = new_rows.select(F.col("order_id").alias("v_order_id"), F.lit(True).alias("_ins"))
     outcomes = (
@@ -191,6 +200,7 @@ def fold_patches(patches: DataFrame, order: str = "patch_id") -> DataFrame:
         last_value("quantity").alias("quantity"),
         last_value("price").alias("price"),
         F.count(F.lit(1)).alias("patched"),
+        F.max("requested_at").alias("requested_at"),
     )
 
 
@@ -204,7 +214,8 @@ def update_records(
     """Apply field patches in patch order.
 
     Returns (patched rows, new whole table, rejected patches with their
-    first failing field, accepted patches whose key is unknown). Prices are
+    first failing field, accepted patches whose key is unknown). A patched
+    row's ``updated_at`` is the time of its last accepted request. Prices are
     rounded to cents by exact value (ties to even); totals are quantity times
     price rounded the same way; category and created_at never change.
     """
@@ -221,7 +232,9 @@ def update_records(
         price.try_cast("decimal(18,2)").alias("price"),
         round_exact(qty * price, 2).try_cast("decimal(28,2)").alias("total_price"),
         F.col("t.created_at").alias("created_at"),
-        _stamp(updated_at).alias("updated_at"),
+        (F.col("p.requested_at") if updated_at is None else _stamp(updated_at))
+        .cast("timestamp_ntz")
+        .alias("updated_at"),
     )
     untouched = table.join(folded.select("order_id"), "order_id", "left_anti")
     whole = as_sales(untouched).unionByName(as_sales(patched))
@@ -287,3 +300,117 @@ def bulk_delete(table: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
 def normalize_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace NaN with null in the given double columns; other values unchanged."""
     return df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in columns})
+
+
+def _mutation_sqls() -> dict[str, str]:
+    from ordermill import reference_sql as q
+    from ordermill.operators.cleaning import CLEANED_FEED_SQL, NORMALISED_LINES_SQL, PARSED_FEED_SQL, VALID_LINE_SQL
+    from ordermill.operators.validation import STRICT_CHECKED_SQL
+
+    cols = ", ".join(SALES_COLUMNS)
+    fields = "order_id, product, category, quantity, price, total_price, created_at"
+    normalised = NORMALISED_LINES_SQL.replace("{parsed}", PARSED_FEED_SQL)
+    per_file = f"""
+SELECT batch_id, received_at, {fields} FROM ({NORMALISED_LINES_SQL.replace('{parsed}', f'''
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, p_key ORDER BY line_no) AS rn
+                 FROM ({PARSED_FEED_SQL})) WHERE rn = 1''')})"""
+    strip_product = q.strip("f.product")
+    return {
+        "append_new": f"""
+SELECT {cols} FROM {{sales}}
+UNION ALL
+SELECT {fields}, received_at AS updated_at FROM ({CLEANED_FEED_SQL})
+WHERE order_id NOT IN (SELECT order_id FROM {{sales}})""",
+        "upsert_fields": f"""
+WITH b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, line_no DESC) AS rn
+                          FROM ({normalised})) WHERE rn = 1)
+SELECT coalesce(t.order_id, b.order_id) AS order_id,
+       CASE WHEN b.order_id IS NOT NULL THEN b.product ELSE t.product END AS product,
+       CASE WHEN t.order_id IS NOT NULL THEN t.category ELSE b.category END AS category,
+       CASE WHEN b.order_id IS NOT NULL THEN b.quantity ELSE t.quantity END AS quantity,
+       CASE WHEN b.order_id IS NOT NULL THEN b.price ELSE t.price END AS price,
+       CASE WHEN b.order_id IS NOT NULL THEN b.total_price ELSE t.total_price END AS total_price,
+       CASE WHEN t.order_id IS NOT NULL THEN t.created_at ELSE b.created_at END AS created_at,
+       CASE WHEN b.order_id IS NOT NULL THEN b.received_at ELSE t.updated_at END AS updated_at
+FROM {{sales}} t FULL OUTER JOIN b ON t.order_id = b.order_id""",
+        "ingest_feed_batches": f"""
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC) AS rn
+                          FROM ({per_file})) WHERE rn = 1)
+SELECT {cols} FROM {{sales}} WHERE order_id NOT IN (SELECT order_id FROM l)
+UNION ALL SELECT {fields}, received_at AS updated_at FROM l""",
+        "insert_records": f"""
+WITH a AS (SELECT * FROM ({STRICT_CHECKED_SQL}) WHERE error IS NULL),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY v_oid ORDER BY batch_id, line_no) AS rn FROM a)
+      WHERE rn = 1 AND v_oid NOT IN (SELECT order_id FROM {{sales}}))
+SELECT {cols} FROM {{sales}}
+UNION ALL
+SELECT CAST(v_oid AS BIGINT), v_prod, category, CAST(v_qty AS BIGINT), CAST(v_price AS DECIMAL(18,2)),
+       CAST({q.r_exact('CAST(v_qty AS BIGINT) * v_price', 2)} AS DECIMAL(28,2)), {q.ts('created_at')}, received_at
+FROM f""",
+        "union_batches": f"""
+SELECT 0 AS batch, row_number() OVER (ORDER BY order_id) AS seq, {cols} FROM {{sales}}
+UNION ALL
+SELECT 1, row_number() OVER (ORDER BY batch_id, line_no), CAST(v_oid AS BIGINT), v_prod, NULL,
+       CAST(v_qty AS BIGINT), CAST(v_price AS DECIMAL(18,2)), NULL, NULL, NULL
+FROM ({STRICT_CHECKED_SQL}) WHERE error IS NULL""",
+        "update_records": f"""
+WITH a AS (SELECT * FROM {{patches}}
+           WHERE NOT coalesce(product IS NOT NULL AND length({q.strip('product')}) = 0, false)
+             AND NOT coalesce(quantity IS NOT NULL AND quantity <= 0, false)
+             AND NOT coalesce(price IS NOT NULL AND (isnan(price) OR isinf(price) OR price <= 0), false)),
+f AS (SELECT order_id, arg_max(product, patch_id) FILTER (WHERE product IS NOT NULL) AS product,
+             arg_max(quantity, patch_id) FILTER (WHERE quantity IS NOT NULL) AS quantity,
+             arg_max(price, patch_id) FILTER (WHERE price IS NOT NULL) AS price,
+             max(requested_at) AS requested_at
+      FROM a GROUP BY order_id),
+j AS (SELECT t.order_id, coalesce({strip_product}, t.product) AS product, t.category,
+             coalesce(f.quantity, t.quantity) AS quantity,
+             coalesce({q.r_exact('f.price', 2)}, CAST(t.price AS DOUBLE)) AS p,
+             t.created_at, f.requested_at
+      FROM {{sales}} t JOIN f ON t.order_id = f.order_id)
+SELECT order_id, product, category, quantity, CAST(p AS DECIMAL(18,2)) AS price,
+       CAST({q.r_exact('quantity * p', 2)} AS DECIMAL(28,2)) AS total_price, created_at, requested_at AS updated_at
+FROM j""",
+        "delete_records": """
+WITH k AS (SELECT DISTINCT request_id, unnest(order_ids) AS order_id FROM {requests} WHERE len(order_ids) > 0),
+f AS (SELECT order_id, min(request_id) AS request_id FROM k WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT order_id, request_id,
+       CASE WHEN order_id IN (SELECT order_id FROM {sales}) THEN 'deleted' ELSE 'not_found' END AS outcome
+FROM f""",
+        "bulk_delete": """
+WITH k AS (SELECT DISTINCT request_id, unnest(order_ids) AS order_id FROM {requests} WHERE len(order_ids) > 0),
+f AS (SELECT order_id, min(request_id) AS request_id FROM k WHERE order_id IS NOT NULL GROUP BY order_id),
+h AS (SELECT request_id, count(*) AS deleted FROM f WHERE order_id IN (SELECT order_id FROM {sales})
+      GROUP BY request_id)
+SELECT r.request_id, CASE WHEN len(r.order_ids) = 0 THEN 'rejected' ELSE 'done' END AS status,
+       CAST(CASE WHEN len(r.order_ids) = 0 THEN 0 ELSE coalesce(h.deleted, 0) END AS BIGINT) AS deleted
+FROM {requests} r LEFT JOIN h ON r.request_id = h.request_id""",
+        "normalize_nulls": "SELECT patch_id, order_id, CASE WHEN isnan(price) THEN NULL ELSE price END AS price FROM {patches}",
+        "seed_if_empty": f"""
+SELECT {cols} FROM {{sales}}
+UNION ALL
+SELECT {fields}, NULL AS updated_at FROM ({CLEANED_FEED_SQL}) WHERE NOT EXISTS (SELECT 1 FROM {{sales}})""",
+    }
+
+
+_SQL = _mutation_sqls()
+# Reference SQL (DuckDB): ``{sales}`` plus cleaned ``{feed}`` rows with new keys.
+APPEND_NEW_SQL = _SQL["append_new"]
+# Reference SQL (DuckDB): ``{sales}`` merged with the last valid ``{feed}`` line per key.
+UPSERT_FIELDS_SQL = _SQL["upsert_fields"]
+# Reference SQL (DuckDB): ``{sales}`` after applying each ``{feed}`` file as whole-row upserts.
+INGEST_FEED_BATCHES_SQL = _SQL["ingest_feed_batches"]
+# Reference SQL (DuckDB): ``{sales}`` plus strictly validated new ``{feed}`` records.
+INSERT_RECORDS_SQL = _SQL["insert_records"]
+# Reference SQL (DuckDB): ``{sales}`` stacked over validated ``{feed}`` records.
+UNION_BATCHES_SQL = _SQL["union_batches"]
+# Reference SQL (DuckDB): orders of ``{sales}`` changed by accepted ``{patches}``.
+UPDATE_RECORDS_SQL = _SQL["update_records"]
+# Reference SQL (DuckDB): outcome per key named in ``{requests}``.
+DELETE_RECORDS_SQL = _SQL["delete_records"]
+# Reference SQL (DuckDB): rows removed per request of ``{requests}``.
+BULK_DELETE_SQL = _SQL["bulk_delete"]
+# Reference SQL (DuckDB): patch prices of ``{patches}`` with NaN as null.
+NORMALIZE_NULLS_SQL = _SQL["normalize_nulls"]
+# Reference SQL (DuckDB): ``{sales}``, or the cleaned ``{feed}`` when the table is empty.
+SEED_IF_EMPTY_SQL = _SQL["seed_if_empty"]

@@ -159,3 +159,71 @@ def patch_error() -> Column:
 def validate_patches(patches: DataFrame) -> DataFrame:
     """Patches with ``rejected_field``: the first supplied field that breaks its rule, else null."""
     return patches.withColumn("rejected_field", patch_error())
+
+
+def _validation_sqls() -> dict[str, str]:
+    from ordermill import reference_sql as q
+
+    def integer(col: str) -> str:
+        t = q.strip(col)
+        return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS DECIMAL(38,0)) END)"
+
+    checked = f"""
+SELECT *,
+  CASE WHEN order_id IS NULL THEN 'Missing required field: ''order_id'''
+       WHEN product IS NULL THEN 'Missing required field: ''product'''
+       WHEN quantity IS NULL THEN 'Missing required field: ''quantity'''
+       WHEN price IS NULL THEN 'Missing required field: ''price'''
+       WHEN NOT coalesce(v_oid BETWEEN 1 AND 9223372036854775807, false) THEN '{MSG_ORDER_ID}'
+       WHEN NOT coalesce(length(v_prod) BETWEEN 1 AND {PRODUCT_MAX}, false) THEN '{MSG_PRODUCT}'
+       WHEN NOT coalesce(v_qty BETWEEN 1 AND {QUANTITY_MAX}, false) THEN '{MSG_QUANTITY}'
+       WHEN NOT coalesce(v_price > 0 AND v_price <= {PRICE_MAX}, false) THEN '{MSG_PRICE}'
+  END AS error
+FROM (SELECT *, {integer('order_id')} AS v_oid, {q.strip('product')} AS v_prod,
+             {integer('quantity')} AS v_qty, {q.r_exact(q.num('price'), 2)} AS v_price
+      FROM (SELECT DISTINCT ON (batch_id, line_no) * FROM {{feed}}))"""
+
+    def number(col: str) -> str:
+        t = q.strip(col)
+        return f"(CASE WHEN regexp_full_match({t}, {q.NUM}) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+    def whole_pos(n: str) -> str:
+        return f"coalesce(isfinite({n}) AND {n} = floor({n}) AND {n} > 0, false)"
+
+    oid, qty, price, prod = number("order_id"), number("quantity"), number("price"), q.strip("product")
+    errors = f"""
+SELECT batch_id, line_no, map_from_entries(list_filter([
+  {{'k': 'order_id', 'v': CASE WHEN order_id IS NULL OR order_id = '' THEN 'Order ID is required'
+        WHEN NOT {whole_pos(oid)} THEN 'Must be a positive integer'
+        WHEN {oid} > {FORM_ID_MAX} THEN 'Maximum value is 9,999,999' END}},
+  {{'k': 'product', 'v': CASE WHEN coalesce(length({prod}) = 0, true) THEN 'Product name is required'
+        WHEN length({prod}) < {FORM_PRODUCT_MIN} THEN 'Minimum 2 characters'
+        WHEN length({prod}) > {PRODUCT_MAX} THEN 'Maximum 200 characters' END}},
+  {{'k': 'quantity', 'v': CASE WHEN quantity IS NULL OR quantity = '' THEN 'Quantity is required'
+        WHEN NOT {whole_pos(qty)} THEN 'Must be a positive integer'
+        WHEN {qty} > {QUANTITY_MAX} THEN 'Maximum value is 999,999' END}},
+  {{'k': 'price', 'v': CASE WHEN price IS NULL OR price = '' THEN 'Price is required'
+        WHEN NOT coalesce({price} > 0, false) OR isnan({price}) THEN 'Must be a positive number'
+        WHEN {price} > {PRICE_MAX} THEN 'Maximum value is 9,999,999' END}}
+], lambda e: e.v IS NOT NULL)) AS errors
+FROM (SELECT DISTINCT ON (batch_id, line_no) * FROM {{feed}})"""
+    return {
+        "checked": checked,
+        "validate_records": f"""
+SELECT batch_id, line_no,
+       CASE WHEN error IS NULL THEN CAST(v_oid AS BIGINT) END AS order_id,
+       CASE WHEN error IS NULL THEN v_prod END AS product,
+       CASE WHEN error IS NULL THEN CAST(v_qty AS BIGINT) END AS quantity,
+       CASE WHEN error IS NULL THEN v_price END AS price, error
+FROM ({checked})""",
+        "validate_all_errors": errors,
+    }
+
+
+_SQL = _validation_sqls()
+# Reference SQL (DuckDB): distinct lines of ``{feed}`` with strict-preset parses (v_ columns) and error.
+STRICT_CHECKED_SQL = _SQL["checked"]
+# Reference SQL (DuckDB): strict validation of each distinct line of ``{feed}``.
+VALIDATE_RECORDS_SQL = _SQL["validate_records"]
+# Reference SQL (DuckDB): entry-form errors of each distinct line of ``{feed}``.
+VALIDATE_ALL_ERRORS_SQL = _SQL["validate_all_errors"]

@@ -41,8 +41,8 @@ class RunResult:
     error: str | None = None
 
 
-def as_text_feed(feed: DataFrame, order=("batch_id", "line_no")) -> DataFrame:
-    """The feed with a declared all-text schema for the six order fields."""
+def as_text_feed(feed: DataFrame, order=("batch_id", "line_no", "received_at")) -> DataFrame:
+    """The feed with a declared all-text schema for the six order fields (ordering columns kept)."""
     cols = [F.col(c) for c in order if c in feed.columns]
     texts = [
         (F.col(c) if c in feed.columns else F.lit(None)).cast("string").alias(c) for c in RAW_FIELDS
@@ -232,7 +232,7 @@ def ingest_feed_batches(
         step = pending.where(F.col("batch_id") <= F.lit(last))
         started = clock()
         tagged = tag_lines(as_text_feed(step), within=["batch_id"])
-        cleaned = clean_rows(tagged, F.lit(started).cast("timestamp_ntz"), extra=["batch_id"])
+        cleaned = clean_rows(tagged, F.col("received_at"), extra=["batch_id"])
         table.publish(upsert_whole_rows(table.read(), latest_row_per_key(cleaned)), tag=f"b{last}")
         reports = quality_report(tagged, by=["batch_id"])
         runs = ledger_rows_for_files(reports, step, started)

@@ -22,6 +22,7 @@ from ordermill.session import job_folder
 from ordermill.sources.tables import load, read_table, table_path
 
 FEED_COLUMNS = ["batch_id", "line_no", *RAW_FIELDS]
+FEED_WITH_ARRIVAL = ["batch_id", "line_no", "received_at", *RAW_FIELDS]
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +50,13 @@ def _stamp() -> F.Column:
 # ---------------------------------------------------------------- feed cleaning
 
 
-def cleaned_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The order rows a full refresh builds from the feed (updated_at is the run time)."""
-    return cleaning.clean_feed(etl.as_text_feed(_feed(spark, folder)), _stamp())
+def cleaned_feed(spark: SparkSession, folder: str, run_time: bool = True) -> DataFrame:
+    """The order rows a full refresh builds from the feed.
+
+    updated_at is the run time, or with ``run_time=False`` the arrival time of the line's file.
+    """
+    stamp = _stamp() if run_time else F.col("received_at")
+    return cleaning.clean_feed(etl.as_text_feed(_feed(spark, folder)), stamp)
 
 
 def cleaned_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,8 +230,8 @@ def filter_product(spark: SparkSession, folder: str, q: str = "mug") -> DataFram
     return listing.filter_product(_store(spark, folder), q)
 
 
-def filter_date_range(spark: SparkSession, folder: str, start="2024-01-01", end="2024-06-30") -> DataFrame:
-    """Orders within inclusive time bounds (default the first half of 2024; the end date means 00:00)."""
+def filter_date_range(spark: SparkSession, folder: str, start="2023-03-01", end="2023-06-30") -> DataFrame:
+    """Orders within inclusive time bounds (default March to June 2023; the end date means 00:00)."""
     return listing.filter_date_range(_store(spark, folder), start, end)
 
 
@@ -368,7 +373,7 @@ def ingest_feed_batches(spark: SparkSession, folder: str, files_per_step: int |
 def append_new(spark: SparkSession, folder: str) -> DataFrame:
     """Append cleaned feed orders whose key is new; returns the published table."""
     _, table, _ = _workspace(spark, "append_new", folder)
-    out, _report = mutations.append_new(table.read(), cleaned_feed(spark, folder).drop("updated_at"), _stamp())
+    out, _report = mutations.append_new(table.read(), cleaned_feed(spark, folder, run_time=False))
     return _publish(table, out)
 
 
@@ -377,16 +382,18 @@ def upsert_fields(spark: SparkSession, folder: str) -> DataFrame:
     _, table, _ = _workspace(spark, "upsert_fields", folder)
     feed = etl.as_text_feed(_feed(spark, folder))
     batch = cleaning.parse_lines(feed).where(cleaning.is_valid()).select(
-        "batch_id", "line_no", *cleaning.normalised_columns()
-    ).drop("updated_at")
-    out, _report = mutations.upsert_fields(table.read(), batch, ["batch_id", "line_no"], _stamp())
+        "batch_id", "line_no", *cleaning.normalised_columns(F.col("received_at"))
+    )
+    out, _report = mutations.upsert_fields(table.read(), batch, ["batch_id", "line_no"])
     return _publish(table, out.drop("batch_id", "line_no"))
 
 
 def insert_records(spark: SparkSession, folder: str) -> DataFrame:
     """Insert strictly validated feed records as new orders; returns the published table."""
     _, table, _ = _workspace(spark, "insert_records", folder)
-    out, _outcomes, _rejected = mutations.insert_records(table.read(), _feed(spark, folder).select(*FEED_COLUMNS), updated_at=_stamp())
+    out, _outcomes, _rejected = mutations.insert_records(
+        table.read(), _feed(spark, folder).select(*FEED_WITH_ARRIVAL)
+    )
     return _publish(table, out)
 
 
@@ -399,7 +406,7 @@ def update_records(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the patch table; publishes the patched table and returns the patched rows."""
     root, table, _ = _workspace(spark, "update_records", folder)
     patched, whole, rejected, unknown = mutations.update_records(
-        table.read(), load(spark, folder, "order_patches"), _stamp()
+        table.read(), load(spark, folder, "order_patches")
     )
     path = table.publish(whole)
     rejected.write.parquet(f"{root}/rejected_patches")
