@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import analytics, cleaning, ledger, listing, mutations, quality, validation
+from ordermill.operators import analytics, cleaning, ledger, listing, mutations, quality, uploads, validation
 from ordermill.operators.ordering import attach_row
 from ordermill.plans import etl
-from ordermill.plans.store import Ledger, VersionedTable, as_sales, utc_now
+from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
 from ordermill.schema import RAW_FIELDS
 from ordermill.session import job_folder
+from ordermill.sources import payloads as payload_sources
 from ordermill.sources.tables import load, read_table, table_path
 
 FEED_COLUMNS = ["batch_id", "line_no", *RAW_FIELDS]
@@ -439,3 +440,74 @@ def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
     patches = load(spark, folder, "order_patches").select("patch_id", "order_id", "price")
     return mutations.normalize_nulls(patches, ["price"])
 
+
+
+# ---------------------------------------------------------------- uploads
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "upload_payloads")
+
+
+def parse_csv_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows (as text) of every CSV upload; uploads with over-long lines yield none."""
+    rows, _rejected = payload_sources.parse_csv_payloads(_payloads(spark, folder))
+    return rows
+
+
+def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows of every JSON-array upload."""
+    rows, _rejected = payload_sources.parse_json_payloads(_payloads(spark, folder))
+    return rows
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON upload records projected onto the table columns with defaults for absent fields."""
+    return uploads.conform_schema(_payloads(spark, folder))
+
+
+def synthesize_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """An order date for every CSV upload record, invented from the id when the upload has no dates."""
+    return uploads.synthesize_dates(_payloads(spark, folder))
+
+
+def import_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the CSV uploads into the order table; returns the per-upload report."""
+    root, table, _ = _workspace(spark, "import_csv", folder)
+    new_table, report = uploads.import_csv(table.read(), _payloads(spark, folder))
+    report.write.parquet(f"{root}/report")
+    stored = spark.read.parquet(f"{root}/report")
+    if stored.where(F.col("status") == "imported").isEmpty():
+        return stored
+    table.publish(new_table)
+    return stored
+
+
+def load_json_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the JSON uploads through profiled cleaning and a field upsert; returns the new table."""
+    root, table, runs = _workspace(spark, "load_json_uploads", folder)
+    started = utc_now()
+    new_table, counts, records = uploads.load_json_uploads(table.read(), _payloads(spark, folder))
+    path = table.publish(new_table)
+    profile = uploads.json_profile(records)
+    profile.write.parquet(f"{root}/quality_profile")
+    p = spark.read.parquet(f"{root}/quality_profile").first()
+    runs.append(
+        run_row(
+            spark,
+            new_run_id(started),
+            "completed",
+            "upload",
+            started,
+            utc_now(),
+            extracted=p["total_rows"],
+            transformed=p["valid_rows"],
+            loaded=p["valid_rows"],
+            valid=p["valid_rows"],
+            invalid=p["invalid_rows"],
+            score=p["quality_score"],
+            issues=list(p["issues"]),
+        )
+    )
+    counts.write.parquet(f"{root}/counts")
+    return spark.read.parquet(path)
