@@ -386,6 +386,11 @@ SELECT r.request_id, CASE WHEN len(r.order_ids) = 0 THEN 'rejected' ELSE 'done'
        CAST(CASE WHEN len(r.order_ids) = 0 THEN 0 ELSE coalesce(h.deleted, 0) END AS BIGINT) AS deleted
 FROM {requests} r LEFT JOIN h ON r.request_id = h.request_id""",
         "normalize_nulls": "SELECT patch_id, order_id, CASE WHEN isnan(price) THEN NULL ELSE price END AS price FROM {patches}",
+        "write_csv": f"""
+SELECT {cols} FROM {{sales}} WHERE order_id NOT IN (SELECT order_id FROM ({CLEANED_FEED_SQL}))
+UNION ALL SELECT {fields}, received_at AS updated_at FROM ({CLEANED_FEED_SQL})""",
+        "write_json": f"""
+SELECT {cols} FROM {{sales}} UNION ALL SELECT {fields}, received_at AS updated_at FROM ({CLEANED_FEED_SQL})""",
         "seed_if_empty": f"""
 SELECT {cols} FROM {{sales}}
 UNION ALL
@@ -412,5 +417,9 @@ DELETE_RECORDS_SQL = _SQL["delete_records"]
 BULK_DELETE_SQL = _SQL["bulk_delete"]
 # Reference SQL (DuckDB): patch prices of ``{patches}`` with NaN as null.
 NORMALIZE_NULLS_SQL = _SQL["normalize_nulls"]
+# Reference SQL (DuckDB): a CSV folder after replacing with ``{sales}`` and appending cleaned ``{feed}`` rows.
+WRITE_CSV_SQL = _SQL["write_csv"]
+# Reference SQL (DuckDB): a JSON Lines folder after writing ``{sales}`` and appending cleaned ``{feed}`` rows.
+WRITE_JSON_SQL = _SQL["write_json"]
 # Reference SQL (DuckDB): ``{sales}``, or the cleaned ``{feed}`` when the table is empty.
 SEED_IF_EMPTY_SQL = _SQL["seed_if_empty"]

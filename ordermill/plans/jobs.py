@@ -19,6 +19,10 @@ from ordermill.plans import etl
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
 from ordermill.schema import RAW_FIELDS
 from ordermill.session import job_folder
+from ordermill.sinks import excel as excel_sinks
+from ordermill.sinks import files as file_sinks
+from ordermill.sources import excel as excel_sources
+from ordermill.sources import generate as generator
 from ordermill.sources import payloads as payload_sources
 from ordermill.sources.tables import load, read_table, table_path
 
@@ -511,3 +515,48 @@ def load_json_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts.write.parquet(f"{root}/counts")
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- files
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the order table as a CSV folder in key order; returns the folder read back."""
+    path = f"{job_folder(spark, 'export_csv')}/orders_csv"
+    file_sinks.export_csv(_store(spark, folder), path)
+    return file_sinks.read_csv_folder(spark, path)
+
+
+def write_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace-write the order table, then append the cleaned feed (last row per key wins); read back."""
+    root = f"{job_folder(spark, 'write_csv')}/orders_csv"
+    file_sinks.write_csv(spark, _store(spark, folder), root, "replace")
+    path, _stored = file_sinks.write_csv(spark, cleaned_feed(spark, folder, run_time=False), root, "append")
+    return file_sinks.read_csv_folder(spark, path)
+
+
+def write_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace-write the order table as JSON Lines, then append the cleaned feed; read back."""
+    root = f"{job_folder(spark, 'write_json')}/orders_json"
+    file_sinks.write_json(_store(spark, folder), root, "replace")
+    file_sinks.write_json(cleaned_feed(spark, folder, run_time=False), root, "append")
+    return file_sinks.read_json_folder(spark, root)
+
+
+def write_excel(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
+    """Write the order table as workbooks (typed cells) and read them back as the table."""
+    path = f"{job_folder(spark, 'write_excel')}/orders_xlsx"
+    excel_sinks.write_workbooks(_store(spark, folder), path, "order_id", partitions).collect()
+    return excel_sources.read_order_workbooks(spark, path)
+
+
+def generate_sales(spark: SparkSession, folder: str, n: int = 50, seed: int = 7) -> DataFrame:
+    """Append ``n`` seeded synthetic orders to the order table; returns the generated rows."""
+    root, table, _ = _workspace(spark, "generate_sales", folder)
+    current = table.read()
+    rows = generator.generate_sales(spark, current, load(spark, folder, "product_catalogue"), n, seed)
+    path = f"{root}/generated"
+    rows.write.parquet(path)
+    generated = spark.read.parquet(path)
+    table.publish(as_sales(current).unionByName(generated))
+    return generated

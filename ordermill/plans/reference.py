@@ -127,4 +127,8 @@ def reference_queries() -> dict[str, str]:
         "delete_records": expand(mutations.DELETE_RECORDS_SQL, sales=SALES, requests=REQUESTS),
         "bulk_delete": expand(mutations.BULK_DELETE_SQL, sales=SALES, requests=REQUESTS),
         "normalize_nulls": expand(mutations.NORMALIZE_NULLS_SQL, patches=PATCHES),
+        "export_csv": f"SELECT * FROM {SALES}",
+        "write_excel": f"SELECT * FROM {SALES}",
+        "write_csv": expand(mutations.WRITE_CSV_SQL, sales=SALES, feed=FEED),
+        "write_json": expand(mutations.WRITE_JSON_SQL, sales=SALES, feed=FEED),
     }
