@@ -12,6 +12,7 @@ from __future__ import annotations
 from ordermill.operators import analytics, cleaning, ledger, listing, mutations, quality, validation
 from ordermill.plans import jobs
 from ordermill.reference_sql import expand
+from ordermill.sources import payloads
 
 FEED, SALES, RUNS = "order_feed", "order_store", "etl_runs"
 PATCHES, REQUESTS = "order_patches", "delete_requests"
@@ -127,6 +128,9 @@ def reference_queries() -> dict[str, str]:
         "delete_records": expand(mutations.DELETE_RECORDS_SQL, sales=SALES, requests=REQUESTS),
         "bulk_delete": expand(mutations.BULK_DELETE_SQL, sales=SALES, requests=REQUESTS),
         "normalize_nulls": expand(mutations.NORMALIZE_NULLS_SQL, patches=PATCHES),
+        "parse_json_payloads": expand(
+            payloads.JSON_ARRAY_RECORDS_SQL, payloads="(SELECT * FROM upload_payloads WHERE format = 'json')"
+        ),
         "export_csv": f"SELECT * FROM {SALES}",
         "write_excel": f"SELECT * FROM {SALES}",
         "write_csv": expand(mutations.WRITE_CSV_SQL, sales=SALES, feed=FEED),

@@ -176,3 +176,49 @@ def parse_json_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("payload_id", F.lit("unparseable").alias("reason"))
     )
     return rows, other.unionByName(broken)
+
+
+def _json_typed_sql(rec: str) -> str:
+    ints = "('BIGINT', 'UBIGINT')"
+    nums = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+    def of(name: str, types: str, cast: str) -> str:
+        return (
+            f"CASE WHEN json_type({rec}, '$.\"{name}\"') IN {types} "
+            f"THEN TRY_CAST(json_extract({rec}, '$.\"{name}\"') AS {cast}) END AS {name}"
+        )
+
+    def text(name: str) -> str:
+        return (
+            f"CASE WHEN json_type({rec}, '$.\"{name}\"') = 'VARCHAR' "
+            f"THEN json_extract_string({rec}, '$.\"{name}\"') END AS {name}"
+        )
+
+    return ", ".join(
+        [
+            of("order_id", ints, "BIGINT"),
+            text("product"),
+            text("category"),
+            of("quantity", ints, "BIGINT"),
+            of("price", nums, "DOUBLE"),
+            text("created_at"),
+        ]
+    )
+
+
+# Reference SQL (DuckDB): typed records of JSON-array texts in ``{payloads}``
+# (columns payload_id, content); texts that are not arrays of objects give no rows.
+JSON_ARRAY_RECORDS_SQL = f"""
+WITH p AS (SELECT payload_id, CAST(json_extract(content, '$[*]') AS JSON[]) AS arr FROM {{payloads}}
+           WHERE json_valid(content) AND json_type(content) = 'ARRAY'),
+ok AS (SELECT * FROM p WHERE list_bool_and(list_transform(arr, lambda x: json_type(x) = 'OBJECT')) OR len(arr) = 0),
+r AS (SELECT payload_id, generate_subscripts(arr, 1) AS record_no, unnest(arr) AS rec FROM ok)
+SELECT payload_id, CAST(record_no AS BIGINT) AS record_no, {_json_typed_sql('rec')} FROM r"""
+
+# Reference SQL (DuckDB): typed JSON Lines records of texts in ``{payloads}``; line_no counts every line.
+JSON_LINES_RECORDS_SQL = f"""
+WITH l AS (SELECT payload_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+           FROM (SELECT payload_id, string_split(content, chr(10)) AS lines FROM {{payloads}})),
+c AS (SELECT payload_id, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM l)
+SELECT payload_id, CAST(line_no AS BIGINT) AS line_no, {_json_typed_sql('line')}
+FROM c WHERE json_valid(line) AND json_type(line) = 'OBJECT'"""
