@@ -76,9 +76,41 @@ class VersionedTable:
         if cur is not None:
             return self.spark.read.schema(self.schema).parquet(cur[2])
         if self.base is not None:
-            return self.spark.read.parquet(self.base).select(*[f.name for f in self.schema.fields])
+            base = self.spark.read.parquet(self.base)
+            return base.select(
+                *[
+                    (F.col(f.name) if f.name in base.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in self.schema.fields
+                ]
+            )
         return self.spark.createDataFrame([], self.schema)
 
+    def has_tag(self, tag: str) -> bool:
+        """Whether a published version carries ``tag`` (used to skip a replayed step)."""
+        return any(t == tag for _, t, _ in self.versions())
+
+    def publish_parts(self, parts: dict[str, DataFrame], tag: str = "") -> str:
+        """Write several DataFrames as one version (subfolders), committed together.
+
+        The version's ``_SUCCESS`` marker is created only after every part is
+        written, so readers see all parts or none.
+        """
+        cur = self.current()
+        number = (cur[0] if cur else 0) + 1
+        path = f"{self.root}/v{number:08d}" + (f"_{tag}" if tag else "")
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        fs, p = _fs(self.spark, f"{path}/_SUCCESS")
+        fs.create(p, False).close()
+        return path
+
+    def read_part(self, name: str, schema) -> DataFrame:
+        """One part of the current multi-part version (empty when nothing is published)."""
+        cur = self.current()
+        if cur is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{cur[2]}/{name}")
+
     def publish(self, df: DataFrame, tag: str = "") -> str:
         """Write ``df`` as the next version; it becomes current only when the write commits."""
         cur = self.current()
