@@ -20,7 +20,11 @@ MONTH_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
 def parse_timestamp(c: Column) -> Column:
     """Order-time text to timestamp_ntz, or null when it is not one of the shapes."""
-    s = strip(c)
+    return timestamp_from_stripped(strip(c))
+
+
+def timestamp_from_stripped(s: Column) -> Column:
+    """As parse_timestamp, for text already stripped of white space."""
     canonical = (
         F.when(s.rlike(DATE_ONLY) | s.rlike(DATE_TIME), F.regexp_replace(s, "T", " "))
         .when(s.rlike(MONTH_FIRST), F.regexp_replace(s, MONTH_FIRST, "$3-$1-$2"))

@@ -23,6 +23,21 @@ _MAX_DOUBLE = 1.7976931348623157e308
 _BIGINT_MAX = 9223372036854775807
 
 
+def number_text(stripped: Column) -> Column:
+    """Stripped text when it is decimal or exponent notation, else null."""
+    return F.when(stripped.rlike(NUMBER_PATTERN), stripped)
+
+
+def finite_double(d: Column) -> Column:
+    """A double when finite, else null (NaN sorts above every number, so the range test drops it)."""
+    return F.when(d.between(-_MAX_DOUBLE, _MAX_DOUBLE), d)
+
+
+def truncate_decimal(exact: Column) -> Column:
+    """A decimal truncated toward zero."""
+    return F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact))
+
+
 def _number_text(c: Column) -> Column:
     s = strip(c)
     return F.when(s.rlike(NUMBER_PATTERN), s)

@@ -44,10 +44,15 @@ def na_to_null(c: Column) -> Column:
     return F.when(~c.isin(NA_TOKENS), c)
 
 
+_WHITESPACE_CHARS = list(WHITESPACE)
+
+
 def strip(c: Column) -> Column:
     """Remove white space (as defined by WHITESPACE) from both ends.
 
-    btrim takes a character set, so this stays a codegen'd string function
-    instead of a regular expression per row.
+    Trimming with a character set walks the whole string, so it runs only
+    when the first or last character is white space (a hash-set lookup on
+    one-character substrings); other values pass through unchanged.
     """
-    return F.btrim(c, F.lit(WHITESPACE))
+    edge = F.substring(c, 1, 1).isin(_WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(_WHITESPACE_CHARS)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)

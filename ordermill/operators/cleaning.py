@@ -17,14 +17,14 @@ The cleaning rule, applied in this order:
 4. Ids and quantities are truncated, prices rounded to cents, the total is
    quantity times price rounded to cents, the product is stripped.
 
-Scale notes. Copies are collapsed first by an aggregate on the ordering
-columns, with a count of copies, so a line delivered many times costs one
-row per map task before the shuffle. The first line per key comes from a
-``min`` aggregate, which also combines map-side, so a hot key (for instance
-the single key shared by every unparseable id) never lands whole in one task.
-Lines are then tagged by joining back on the ordering columns, which are
-unique after the collapse and already partition the lines, so only the
-one-row-per-key side moves.
+Scale notes. The first line per key comes from one aggregate on the key:
+``min_by`` of the line's values ordered by file position, plus a line
+count. Copies of a line are identical, so whichever copy wins gives the same
+values, and the aggregate combines rows map-side before the shuffle: a hot
+key (for instance the single key shared by every unparseable id) or a line
+delivered very many times costs one row per map task, never one task's
+worth of raw rows. Only ``quarantine``, which must tag every occurrence,
+joins the lines back to the first positions, on the position columns.
 """
 
 from __future__ import annotations
@@ -35,15 +35,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import (
-    finite_number,
     na_to_null,
     parse_timestamp,
     round_cents,
     strip,
     to_bigint,
-    whole_number,
 )
-from ordermill.functions.numbers import cents_decimal
+from ordermill.functions.dates import timestamp_from_stripped
+from ordermill.functions.numbers import cents_decimal, finite_double, number_text, truncate_decimal
 from ordermill.schema import RAW_FIELDS, SALES_COLUMNS
 
 FILE_ORDER = ("batch_id", "line_no")
@@ -57,25 +56,55 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     p_qty_num, p_qty   quantity before truncation and truncated
     p_price_num        finite double price
     p_product          stripped product, null when missing
+    p_category         category, null when missing
     p_created          parsed order time
+
+    The parse runs as a chain of projections (tokens, stripped text, pattern
+    check, casts, final values) so that each intermediate value is computed
+    once per row; Catalyst keeps the chain because collapsing it would
+    repeat the non-trivial expressions.
     """
-    cols = {c: na_to_null(F.col(c)) for c in RAW_FIELDS if c in raw.columns}
-    for c in RAW_FIELDS:
-        cols.setdefault(c, F.lit(None).cast("string"))
-    id_num = finite_number(cols["order_id"])
-    qty_num = finite_number(cols["quantity"])
-    return raw.withColumns(
+    present = [c for c in RAW_FIELDS if c in raw.columns]
+    df = raw.withColumns(
+        {f"_n_{c}": (na_to_null(F.col(c)) if c in present else F.lit(None).cast("string")) for c in RAW_FIELDS}
+    )
+    df = df.withColumns(
+        {
+            "_s_id": strip(F.col("_n_order_id")),
+            "_s_qty": strip(F.col("_n_quantity")),
+            "_s_price": strip(F.col("_n_price")),
+            "_s_created": strip(F.col("_n_created_at")),
+            "p_product": strip(F.col("_n_product")),
+            "p_category": F.col("_n_category"),
+        }
+    )
+    df = df.withColumns({f"_t_{k}": number_text(F.col(f"_s_{k}")) for k in ("id", "qty", "price")})
+    df = df.withColumns(
+        {
+            "_d_id": F.col("_t_id").try_cast("double"),
+            "_x_id": F.col("_t_id").try_cast("decimal(38,18)"),
+            "_d_qty": F.col("_t_qty").try_cast("double"),
+            "_x_qty": F.col("_t_qty").try_cast("decimal(38,18)"),
+            "_d_price": F.col("_t_price").try_cast("double"),
+            "p_created": timestamp_from_stripped(F.col("_s_created")),
+        }
+    )
+    df = df.withColumns(
         {
-            "p_key": whole_number(cols["order_id"]),
-            "p_id_num": id_num,
-            "p_qty_num": qty_num,
-            "p_qty": whole_number(cols["quantity"]),
-            "p_price_num": finite_number(cols["price"]),
-            "p_product": strip(cols["product"]),
-            "p_category": cols["category"],
-            "p_created": parse_timestamp(cols["created_at"]),
+            "p_id_num": finite_double(F.col("_d_id")),
+            "p_qty_num": finite_double(F.col("_d_qty")),
+            "p_price_num": finite_double(F.col("_d_price")),
+            "_f_id": truncate_decimal(F.col("_x_id")),
+            "_f_qty": truncate_decimal(F.col("_x_qty")),
         }
     )
+    df = df.withColumns(
+        {
+            "p_key": F.coalesce(F.col("_f_id").cast("decimal(38,0)"), F.col("p_id_num").try_cast("decimal(38,0)")),
+            "p_qty": F.coalesce(F.col("_f_qty").cast("decimal(38,0)"), F.col("p_qty_num").try_cast("decimal(38,0)")),
+        }
+    )
+    return df.drop(*[c for c in df.columns if c.startswith(("_n_", "_s_", "_t_", "_d_", "_x_", "_f_"))])
 
 
 def rule_checks() -> dict[str, Column]:
@@ -104,10 +133,14 @@ def is_valid() -> Column:
 
 
 def collapse_copies(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """One row per distinct line (ordering columns), with ``copies`` = how often it was delivered."""
-    others = [c for c in raw.columns if c not in order]
-    return raw.groupBy(*order).agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
+    """One row per distinct line, with ``copies`` = how often it was delivered.
+
+    Copies agree on every column, so grouping on all columns gives one row
+    per delivered line; as a hash aggregate with a partial step before the
+    shuffle, a line delivered very many times is combined map-side.
+    """
+    return raw.groupBy(*order, *[c for c in raw.columns if c not in order]).agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 
@@ -136,6 +169,33 @@ def tag_lines(
     )
 
 
+def first_lines(
+    raw: DataFrame,
+    carry: Sequence[Column],
+    order: Sequence[str] = FILE_ORDER,
+    within: Sequence[str] = (),
+    keep: str = "first",
+) -> DataFrame:
+    """One row per parsed order id (scoped by ``within``): the ``carry`` columns of its first line.
+
+    Also ``is_valid`` (the four rules on that line) and ``lines`` (all lines of
+    the key, copies included). ``keep="last"`` takes the last line instead.
+    ``carry`` columns are evaluated on each parsed line before the aggregate.
+    """
+    parsed = parse_lines(raw)
+    value = F.struct(*carry, is_valid().alias("is_valid"))
+    pick = F.min_by if keep == "first" else F.max_by
+    # Group on the key as bigint (sorts on a primitive prefix); keys outside
+    # the bigint range stay distinct through a second, almost always null, column.
+    narrow = F.col("p_key").try_cast("bigint")
+    keyed = parsed.withColumns({"_k": narrow, "_k_wide": F.when(narrow.isNull(), F.col("p_key"))})
+    agg = keyed.groupBy(*within, "_k", "_k_wide").agg(
+        pick(value, F.struct(*order)).alias("_line"), F.count(F.lit(1)).alias("lines")
+    )
+    p_key = F.coalesce(F.col("_k").cast("decimal(38,0)"), F.col("_k_wide")).alias("p_key")
+    return agg.select(*within, p_key, "_line.*", "lines")
+
+
 def normalised_columns(updated_at: Column | None = None, extra: Sequence[str] = ()) -> list[Column]:
     """Order-table columns from parsed, valid lines (truncate, round, strip)."""
     price = round_cents(F.col("p_price_num"))
@@ -168,9 +228,21 @@ def clean_rows(
     )
 
 
-def clean_feed(raw: DataFrame, updated_at: Column | None = None, **kw) -> DataFrame:
-    """The order rows a full-refresh run builds from a raw batch."""
-    return clean_rows(tag_lines(raw, **kw), updated_at)
+def clean_feed(
+    raw: DataFrame,
+    updated_at: Column | None = None,
+    order: Sequence[str] = FILE_ORDER,
+    within: Sequence[str] = (),
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """The order rows a full-refresh run builds from a raw batch (one shuffle, on the key).
+
+    ``within`` scopes the key (for example per file); ``extra`` names input
+    columns to carry in front of the order columns.
+    """
+    carried = [e for e in extra if e not in within]
+    firsts = first_lines(raw, normalised_columns(updated_at, carried), order, within)
+    return firsts.where("is_valid").select(*within, *carried, *SALES_COLUMNS)
 
 
 def filter_valid(raw: DataFrame) -> DataFrame:
@@ -183,8 +255,8 @@ def filter_valid(raw: DataFrame) -> DataFrame:
 
 def dedup_keep(raw: DataFrame, keep: str = "first", order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """First (or last) line per parsed order id in file order, columns unchanged."""
-    tagged = tag_lines(raw, order=order, keep=keep)
-    return tagged.where("is_kept").select(*raw.columns)
+    firsts = first_lines(raw, [F.col(c) for c in raw.columns], order, keep=keep)
+    return firsts.select(*raw.columns)
 
 
 def quarantine(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:

@@ -23,10 +23,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.cleaning import clean_rows, tag_lines
-from ordermill.operators.quality import quality_report
+from ordermill.operators.cleaning import first_lines, normalised_columns
+from ordermill.operators.quality import quality_report, report_from_firsts
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
-from ordermill.schema import RAW_FIELDS, RUN_COLUMNS
+from ordermill.schema import RAW_FIELDS, RUN_COLUMNS, SALES_COLUMNS
 
 
 @dataclass
@@ -81,15 +81,15 @@ def run_etl(
     run_id = new_run_id(started)
     t0 = time.monotonic()
     try:
-        tagged = tag_lines(as_text_feed(feed))
+        firsts = first_lines(as_text_feed(feed), normalised_columns(F.lit(started).cast("timestamp_ntz")))
         obs = Observation(f"etl_{run_id}")
-        observed = tagged.observe(
+        observed = firsts.observe(
             obs,
-            F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total"),
-            F.count_if(F.col("is_kept")).alias("kept"),
-            F.count_if(F.col("is_kept") & F.col("is_valid")).alias("valid"),
+            F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total"),
+            F.count(F.lit(1)).alias("kept"),
+            F.count_if(F.col("is_valid")).alias("valid"),
         )
-        path = table.publish(clean_rows(observed, F.lit(started).cast("timestamp_ntz")))
+        path = table.publish(observed.where("is_valid").select(*SALES_COLUMNS))
         m = obs.get
         total, kept, valid = int(m["total"]), int(m["kept"]), int(m["valid"])
         duplicates, invalid = total - kept, total - valid
@@ -147,8 +147,7 @@ def seed_if_empty(
 
 def batch_quality_reports(feed: DataFrame, by: str = "batch_id") -> DataFrame:
     """Quality report per delivered file, each file cleaned on its own."""
-    tagged = tag_lines(as_text_feed(feed), within=[by])
-    return quality_report(tagged, by=[by])
+    return quality_report(as_text_feed(feed), by=[by])
 
 
 def ledger_rows_for_files(
@@ -231,10 +230,10 @@ def ingest_feed_batches(
             return table.read()
         step = pending.where(F.col("batch_id") <= F.lit(last))
         started = clock()
-        tagged = tag_lines(as_text_feed(step), within=["batch_id"])
-        cleaned = clean_rows(tagged, F.col("received_at"), extra=["batch_id"])
+        firsts = first_lines(as_text_feed(step), normalised_columns(F.col("received_at")), within=["batch_id"])
+        cleaned = firsts.where("is_valid").select("batch_id", *SALES_COLUMNS)
         table.publish(upsert_whole_rows(table.read(), latest_row_per_key(cleaned)), tag=f"b{last}")
-        reports = quality_report(tagged, by=["batch_id"])
+        reports = report_from_firsts(firsts, by=["batch_id"])
         runs = ledger_rows_for_files(reports, step, started)
         ledger.append(runs.join(ledger.read().select("id"), "id", "left_anti"))
         if files_per_step is None:

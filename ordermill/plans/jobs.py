@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import analytics, cleaning, ledger, listing, mutations, quality, uploads, validation
+from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, mutations, quality, uploads, validation
 from ordermill.operators.ordering import attach_row
-from ordermill.plans import etl
+from ordermill.plans import configurable, etl
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
 from ordermill.schema import RAW_FIELDS
 from ordermill.session import job_folder
@@ -71,7 +71,7 @@ def cleaned_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality report of a full cleaning run over the feed."""
-    return quality.quality_report(cleaning.tag_lines(etl.as_text_feed(_feed(spark, folder))))
+    return quality.quality_report(etl.as_text_feed(_feed(spark, folder)))
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
@@ -560,3 +560,42 @@ def generate_sales(spark: SparkSession, folder: str, n: int = 50, seed: int = 7)
     generated = spark.read.parquet(path)
     table.publish(as_sales(current).unionByName(generated))
     return generated
+
+
+# ---------------------------------------------------------------- maintenance and configurable runs
+
+
+def maintain_order_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Fold feed files, CSV uploads, patches and deletes into one order table in time order.
+
+    Publishes a version tagged with the as-of date (all changes when None) and returns it.
+    """
+    _, table, _ = _workspace(spark, "maintain_order_table", folder)
+    import datetime as dt
+
+    day = dt.date.fromisoformat(as_of) if as_of else None
+    new = maintenance.maintain(
+        _store(spark, folder),
+        _feed(spark, folder),
+        _payloads(spark, folder),
+        load(spark, folder, "order_patches"),
+        load(spark, folder, "delete_requests"),
+        day,
+    )
+    path = table.publish(new, tag=f"d{day.isoformat() if day else 'all'}")
+    return spark.read.parquet(path)
+
+
+def run_configurable_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Three configured runs (feed with full cleaning and replace; JSON uploads profiled with
+    upsert; CSV uploads profiled keeping invalid rows with append), one result row each."""
+    root, table, _ = _workspace(spark, "run_configurable_etl", folder)
+    configs = [
+        configurable.PipelineConfig("feed_replace", "feed_table", table_path(folder, "order_feed"), "clean", "drop", "replace"),
+        configurable.PipelineConfig("json_upsert", "json_uploads", table_path(folder, "upload_payloads"), "profiled", "drop", "upsert"),
+        configurable.PipelineConfig("csv_append", "csv_uploads", table_path(folder, "upload_payloads"), "profiled", "keep", "append"),
+    ]
+    results = [configurable.run_pipeline(spark, c, table) for c in configs]
+    frame = configurable.results_frame(spark, results)
+    frame.write.parquet(f"{root}/results")
+    return spark.read.parquet(f"{root}/results")
