@@ -131,8 +131,6 @@ def reference_queries() -> dict[str, str]:
         "parse_json_payloads": expand(
             payloads.JSON_ARRAY_RECORDS_SQL, payloads="(SELECT * FROM upload_payloads WHERE format = 'json')"
         ),
-        "stream_ingest_feed": expand(mutations.INGEST_FEED_BATCHES_SQL, sales=SALES, feed=FEED),
-        "stream_daily_revenue": expand(analytics.DAILY_TIMESERIES_SQL, sales=cleaned),
         "export_csv": f"SELECT * FROM {SALES}",
         "write_excel": f"SELECT * FROM {SALES}",
         "write_csv": expand(mutations.WRITE_CSV_SQL, sales=SALES, feed=FEED),

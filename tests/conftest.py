@@ -10,6 +10,20 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    """Tables with nulls, repeated rows and repeated keys, when present beside the scales."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ordermill-tests-")
@@ -18,14 +32,15 @@ def spark():
         .appName("ordermill-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
     yield session
     session.stop()
 
