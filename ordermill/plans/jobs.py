@@ -116,11 +116,6 @@ def transform_profiled(spark: SparkSession, folder: str, on_invalid: str = "drop
     return cleaning.transform_profiled(_feed(spark, folder), on_invalid)
 
 
-def transform_profile(spark: SparkSession, folder: str, on_invalid: str = "drop") -> DataFrame:
-    """The quality profile reported alongside transform_profiled."""
-    return quality.quality_profile(_feed(spark, folder), checked=on_invalid != "unchecked")
-
-
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Order-time text of every feed line as timestamp, date and ISO text."""
     return cleaning.parse_timestamps(_feed(spark, folder))
@@ -599,3 +594,13 @@ def run_configurable_etl(spark: SparkSession, folder: str) -> DataFrame:
     frame = configurable.results_frame(spark, results)
     frame.write.parquet(f"{root}/results")
     return spark.read.parquet(f"{root}/results")
+
+
+def transform_profile(spark: SparkSession, folder: str, on_invalid: str = "drop") -> DataFrame:
+    """The quality profile reported with transform_profiled (score 1.0 when unchecked)."""
+    return quality.quality_profile(_feed(spark, folder), checked=on_invalid != "unchecked")
+
+
+def feed_file_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, how late its orders arrive."""
+    return quality.feed_file_latency(_feed(spark, folder))

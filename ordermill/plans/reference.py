@@ -52,6 +52,21 @@ def _query_orders_sql() -> str:
     )
 
 
+def _query_orders_report_sql() -> str:
+    p = jobs.QUERY_DEFAULTS
+    filtered = (
+        f"(SELECT * FROM {SALES} WHERE contains(lower(product), lower({_lit(p['q'].strip())})) "
+        f"AND created_at >= {_ts(p['start'])} AND created_at <= {_ts(p['end'])})"
+    )
+    stats = expand(analytics.SALES_STATS_SQL, sales=filtered)
+    meta = (
+        f"SELECT CAST({p['page']} AS BIGINT) AS page, CAST({p['per_page']} AS BIGINT) AS per_page, count(*) AS total_records, "
+        f"CAST(greatest(1, ceil(count(*) / {p['per_page']})) AS BIGINT) AS total_pages FROM {filtered}"
+    )
+    latest = expand(ledger.LATEST_QUALITY_SQL, runs=RUNS, sales=SALES)
+    return f"SELECT * FROM ({stats}), ({meta}), ({latest})"
+
+
 def _sales_summary_sql() -> str:
     top = expand(analytics.TOP_PRODUCTS_SQL, sales=SALES, top=str(analytics.TOP_DEFAULT))
     stats = expand(analytics.SALES_STATS_SQL, sales=SALES)
@@ -131,6 +146,8 @@ def reference_queries() -> dict[str, str]:
         "parse_json_payloads": expand(
             payloads.JSON_ARRAY_RECORDS_SQL, payloads="(SELECT * FROM upload_payloads WHERE format = 'json')"
         ),
+        "transform_profile": expand(quality.QUALITY_PROFILE_SQL, feed=FEED),
+        "query_orders_report": _query_orders_report_sql(),
         "export_csv": f"SELECT * FROM {SALES}",
         "write_excel": f"SELECT * FROM {SALES}",
         "write_csv": expand(mutations.WRITE_CSV_SQL, sales=SALES, feed=FEED),

@@ -132,3 +132,22 @@ def test_quality_profile_keeps_duplicates(spark):
     assert p["data_types_correct"] is False and p["quality_score"] == 0.4
     v = {r["rule"]: (r["failed"], r["cumulative"]) for r in quality.profile_violations(df).collect()}
     assert v == {"order_id": (1, 1), "product": (1, 2), "quantity": (0, 2), "price": (1, 3)}
+
+
+def test_feed_file_latency_against_brute_force(spark, small_dir):
+    from ordermill.functions import parse_timestamp
+
+    feed = spark.read.parquet(f"{small_dir}/order_feed.parquet")
+    got = {r["batch_id"]: r for r in quality.feed_file_latency(feed).collect()}
+    lines = feed.dropDuplicates(["batch_id", "line_no"]).select("batch_id", "received_at", parse_timestamp(F.col("created_at")).alias("ts")).collect()
+    by = {}
+    for r in lines:
+        by.setdefault(r["batch_id"], []).append(None if r["ts"] is None else (r["received_at"] - r["ts"]).total_seconds() / 3600)
+    for b, hs in by.items():
+        dated = sorted(h for h in hs if h is not None)
+        g = got[b]
+        assert g["lines"] == len(hs) and g["dated_lines"] == len(dated)
+        assert abs(g["min_hours"] - dated[0]) < 1e-6 and abs(g["max_hours"] - dated[-1]) < 1e-6
+        assert g["older_than_30_days"] == sum(h > 720 for h in dated)
+        rank = sum(h <= g["median_hours"] for h in dated)
+        assert abs(rank - len(dated) / 2) <= 1 + len(dated) / 1000
