@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import finite_number, round_exact, strip
-from ordermill.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
+from ordermill.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, finite_double, number_text
 from ordermill.schema import REQUIRED_FIELDS
 
 PRODUCT_MAX = 200
@@ -40,33 +40,50 @@ def integer_text(c: Column) -> Column:
 
 
 def strict_checks(raw: DataFrame) -> DataFrame:
-    """Add the strict-preset parse (``v_`` columns) and ``error`` (first failing rule, null when valid)."""
-    oid = integer_text(F.col("order_id"))
-    qty = integer_text(F.col("quantity"))
-    product = strip(F.col("product"))
-    price = round_exact(finite_number(F.col("price")), 2)
+    """Add the strict-preset parse (``v_`` columns) and ``error`` (first failing rule, null when valid).
+
+    Computed as a chain of projections (stripped text, parsed values, error,
+    accepted values) so each intermediate is evaluated once per row.
+    """
+    df = raw.withColumns(
+        {
+            "_s_oid": strip(F.col("order_id")),
+            "_s_qty": strip(F.col("quantity")),
+            "_s_price": strip(F.col("price")),
+            "_prod": strip(F.col("product")),
+        }
+    )
+    df = df.withColumns(
+        {
+            "_oid": F.when(F.col("_s_oid").rlike(INTEGER_PATTERN), F.col("_s_oid").try_cast("decimal(38,0)")),
+            "_qty": F.when(F.col("_s_qty").rlike(INTEGER_PATTERN), F.col("_s_qty").try_cast("decimal(38,0)")),
+            "_pdbl": finite_double(number_text(F.col("_s_price")).try_cast("double")),
+            "_plen": F.length(F.col("_prod")),
+        }
+    )
+    df = df.withColumn("_price", round_exact(F.col("_pdbl"), 2))
     missing = [F.when(F.col(f).isNull(), F.lit(MSG_MISSING.format(f))) for f in REQUIRED_FIELDS]
-    error = F.coalesce(
-        *missing,
-        F.when(~F.coalesce(oid.between(1, _BIGINT_MAX), F.lit(False)), F.lit(MSG_ORDER_ID)),
-        F.when(
-            ~F.coalesce(F.length(product).between(1, PRODUCT_MAX), F.lit(False)), F.lit(MSG_PRODUCT)
-        ),
-        F.when(~F.coalesce(qty.between(1, QUANTITY_MAX), F.lit(False)), F.lit(MSG_QUANTITY)),
-        F.when(
-            ~F.coalesce((price > 0) & (price <= PRICE_MAX), F.lit(False)), F.lit(MSG_PRICE)
+    price = F.col("_price")
+    df = df.withColumn(
+        "error",
+        F.coalesce(
+            *missing,
+            F.when(~F.coalesce(F.col("_oid").between(1, _BIGINT_MAX), F.lit(False)), F.lit(MSG_ORDER_ID)),
+            F.when(~F.coalesce(F.col("_plen").between(1, PRODUCT_MAX), F.lit(False)), F.lit(MSG_PRODUCT)),
+            F.when(~F.coalesce(F.col("_qty").between(1, QUANTITY_MAX), F.lit(False)), F.lit(MSG_QUANTITY)),
+            F.when(~F.coalesce((price > 0) & (price <= PRICE_MAX), F.lit(False)), F.lit(MSG_PRICE)),
         ),
     )
-    ok = error.isNull()
-    return raw.withColumns(
+    ok = F.col("error").isNull()
+    df = df.withColumns(
         {
-            "v_order_id": F.when(ok, oid.cast("bigint")),
-            "v_product": F.when(ok, product),
-            "v_quantity": F.when(ok, qty.cast("bigint")),
+            "v_order_id": F.when(ok, F.col("_oid").cast("bigint")),
+            "v_product": F.when(ok, F.col("_prod")),
+            "v_quantity": F.when(ok, F.col("_qty").cast("bigint")),
             "v_price": F.when(ok, price),
-            "error": error,
         }
     )
+    return df.drop("_s_oid", "_s_qty", "_s_price", "_prod", "_oid", "_qty", "_pdbl", "_plen", "_price")
 
 
 def validate_records(raw: DataFrame, key: Sequence[str] = ("batch_id", "line_no")) -> DataFrame:

@@ -20,6 +20,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,10 +232,16 @@ def ingest_feed_batches(
         step = pending.where(F.col("batch_id") <= F.lit(last))
         started = clock()
         firsts = first_lines(as_text_feed(step), normalised_columns(F.col("received_at")), within=["batch_id"])
-        cleaned = firsts.where("is_valid").select("batch_id", *SALES_COLUMNS)
-        table.publish(upsert_whole_rows(table.read(), latest_row_per_key(cleaned)), tag=f"b{last}")
-        reports = report_from_firsts(firsts, by=["batch_id"])
-        runs = ledger_rows_for_files(reports, step, started)
-        ledger.append(runs.join(ledger.read().select("id"), "id", "left_anti"))
+        # Both the table and the per-file reports come from the same first lines;
+        # keep them (spilling to disk) for this step instead of parsing twice.
+        firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cleaned = firsts.where("is_valid").select("batch_id", *SALES_COLUMNS)
+            table.publish(upsert_whole_rows(table.read(), latest_row_per_key(cleaned)), tag=f"b{last}")
+            reports = report_from_firsts(firsts, by=["batch_id"])
+            runs = ledger_rows_for_files(reports, step, started)
+            ledger.append(runs.join(ledger.read().select("id"), "id", "left_anti"))
+        finally:
+            firsts.unpersist()
         if files_per_step is None:
             return table.read()

@@ -152,9 +152,9 @@ def validate_records(spark: SparkSession, folder: str, write: bool = True) -> Da
     if not write:
         return checked
     root = job_folder(spark, "validate_records")
-    checked.where(F.col("error").isNull()).write.parquet(f"{root}/accepted")
-    checked.where(F.col("error").isNotNull()).write.parquet(f"{root}/rejected")
-    return spark.read.parquet(f"{root}/accepted").unionByName(spark.read.parquet(f"{root}/rejected"))
+    outcome = F.when(F.col("error").isNull(), "accepted").otherwise("rejected")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{root}/lines")
+    return spark.read.parquet(f"{root}/lines").drop("outcome")
 
 
 def validate_all_errors(spark: SparkSession, folder: str) -> DataFrame:
