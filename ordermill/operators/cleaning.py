@@ -259,27 +259,49 @@ def dedup_keep(raw: DataFrame, keep: str = "first", order: Sequence[str] = FILE_
     return firsts.select(*raw.columns)
 
 
+# Lines delivered more often than this are expanded in chunks spread across tasks.
+EXPAND_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Each row ``count`` times (the column is dropped).
+
+    Counts up to ``chunk`` are expanded in place. Larger counts are first cut
+    into chunks of at most ``chunk`` rows, the chunk rows are spread over the
+    cluster, and each task expands its own chunks, so one huge count is never
+    produced by a single task.
+    """
+    others = [c for c in df.columns if c != count]
+    small = df.where(F.col(count) <= chunk).select(
+        *others, F.explode(F.array_repeat(F.lit(0), F.col(count).cast("int"))).alias("_r")
+    )
+    pieces = df.where(F.col(count) > chunk).select(
+        *others, F.col(count), F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / chunk))).alias("_c")
+    )
+    size = F.least(F.lit(chunk), F.col(count) - F.col("_c") * chunk)
+    large = pieces.repartition("_c", *others[:2]).select(
+        *others, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r")
+    )
+    return small.unionByName(large).drop("_r")
+
+
 def quarantine(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Every line occurrence that cleaning drops, with reason ``duplicate`` or ``invalid``.
 
     A line delivered n times yields n rows. The first copy of a kept-but-invalid
     line is ``invalid``; all other occurrences that are not kept are
-    ``duplicate``. Occurrences are re-expanded from the copy count with
-    ``explode``; each output row is a copy of one line.
+    ``duplicate``. Occurrences are re-expanded from the copy count.
     """
     tagged = tag_lines(raw, order=order)
-    dup = F.col("copies") - F.when(F.col("is_kept"), 1).otherwise(0)
-    inv = F.when(F.col("is_kept") & ~F.col("is_valid"), 1).otherwise(0)
-    reasons = F.concat(
-        F.array_repeat(F.lit("invalid"), inv.cast("int")),
-        F.array_repeat(F.lit("duplicate"), dup.cast("int")),
-    )
     cols = [c for c in raw.columns if c not in order]
-    return (
-        tagged.where((dup > 0) | (inv > 0))
-        .select(*order, F.explode(reasons).alias("reason"), *cols)
-        .select(*order, "reason", *cols)
+    dup = tagged.select(
+        *order, F.lit("duplicate").alias("reason"), *cols,
+        (F.col("copies") - F.when(F.col("is_kept"), 1).otherwise(0)).alias("_n"),
+    )
+    inv = tagged.where(F.col("is_kept") & ~F.col("is_valid")).select(
+        *order, F.lit("invalid").alias("reason"), *cols, F.lit(1).cast("bigint").alias("_n")
     )
+    return repeat_rows(dup.where(F.col("_n") > 0).unionByName(inv), "_n")
 
 
 def _parsed_feed_sql() -> str:

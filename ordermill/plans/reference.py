@@ -9,13 +9,14 @@ DuckDB over the same files and compare the rows.
 
 from __future__ import annotations
 
-from ordermill.operators import analytics, cleaning, ledger, listing, mutations, quality, validation
+from ordermill.operators import analytics, cleaning, ledger, listing, mutations, quality, uploads, validation
 from ordermill.plans import jobs
 from ordermill.reference_sql import expand
 from ordermill.sources import payloads
 
 FEED, SALES, RUNS = "order_feed", "order_store", "etl_runs"
 PATCHES, REQUESTS = "order_patches", "delete_requests"
+JSON_UPLOADS = "(SELECT * FROM upload_payloads WHERE format = 'json')"
 
 
 def _lit(v) -> str:
@@ -147,6 +148,8 @@ def reference_queries() -> dict[str, str]:
             payloads.JSON_ARRAY_RECORDS_SQL, payloads="(SELECT * FROM upload_payloads WHERE format = 'json')"
         ),
         "transform_profile": expand(quality.QUALITY_PROFILE_SQL, feed=FEED),
+        "conform_schema": expand(uploads.CONFORM_SCHEMA_SQL, payloads=JSON_UPLOADS),
+        "load_json_uploads": expand(uploads.LOAD_JSON_UPLOADS_SQL, payloads=JSON_UPLOADS, sales=SALES),
         "query_orders_report": _query_orders_report_sql(),
         "export_csv": f"SELECT * FROM {SALES}",
         "write_excel": f"SELECT * FROM {SALES}",

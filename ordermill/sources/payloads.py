@@ -206,14 +206,27 @@ def _json_typed_sql(rec: str) -> str:
     )
 
 
-# Reference SQL (DuckDB): typed records of JSON-array texts in ``{payloads}``
-# (columns payload_id, content); texts that are not arrays of objects give no rows.
-JSON_ARRAY_RECORDS_SQL = f"""
-WITH p AS (SELECT payload_id, CAST(json_extract(content, '$[*]') AS JSON[]) AS arr FROM {{payloads}}
+# Reference SQL (DuckDB): the objects of JSON-array texts in ``{payloads}``
+# (payload_id, received_at, content), one row each as ``rec``; texts that are
+# not arrays of objects give no rows.
+JSON_ARRAY_OBJECTS_SQL = """
+WITH p AS (SELECT payload_id, received_at, CAST(json_extract(content, '$[*]') AS JSON[]) AS arr FROM {payloads}
            WHERE json_valid(content) AND json_type(content) = 'ARRAY'),
-ok AS (SELECT * FROM p WHERE list_bool_and(list_transform(arr, lambda x: json_type(x) = 'OBJECT')) OR len(arr) = 0),
-r AS (SELECT payload_id, generate_subscripts(arr, 1) AS record_no, unnest(arr) AS rec FROM ok)
-SELECT payload_id, CAST(record_no AS BIGINT) AS record_no, {_json_typed_sql('rec')} FROM r"""
+ok AS (SELECT * FROM p WHERE list_bool_and(list_transform(arr, lambda x: json_type(x) = 'OBJECT')) OR len(arr) = 0)
+SELECT payload_id, received_at, CAST(generate_subscripts(arr, 1) AS BIGINT) AS record_no, unnest(arr) AS rec FROM ok"""
+
+# Reference SQL (DuckDB): typed records of JSON-array texts in ``{payloads}``.
+JSON_ARRAY_RECORDS_SQL = f"""
+SELECT payload_id, record_no, {_json_typed_sql('rec')} FROM ({JSON_ARRAY_OBJECTS_SQL})"""
+
+
+def _json_typed_with_presence_sql() -> str:
+    present = ", ".join(f"json_extract(rec, '$.\"{c}\"') IS NOT NULL AS h_{c}" for c in RAW_FIELDS)
+    return f"SELECT payload_id, received_at, record_no, {_json_typed_sql('rec')}, {present} FROM ({JSON_ARRAY_OBJECTS_SQL})"
+
+
+# Reference SQL (DuckDB): typed records plus ``h_<field>`` flags for keys the object carries.
+JSON_TYPED_PRESENCE_SQL = _json_typed_with_presence_sql()
 
 # Reference SQL (DuckDB): typed JSON Lines records of texts in ``{payloads}``; line_no counts every line.
 JSON_LINES_RECORDS_SQL = f"""
