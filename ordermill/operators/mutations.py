@@ -109,17 +109,28 @@ def accepted_lines(raw: DataFrame, order: Sequence[str] = ("batch_id", "line_no"
     return checked.where(F.col("error").isNull())
 
 
+def check_lines(raw: DataFrame, order: Sequence[str] = ("batch_id", "line_no")) -> DataFrame:
+    """Distinct lines with the strict-preset parse and error (input of ``insert_records``)."""
+    return strict_checks(raw.dropDuplicates(list(order)))
+
+
 def insert_records(
-    table: DataFrame, raw: DataFrame, order: Sequence[str] = ("batch_id", "line_no"), updated_at: Column | None = None
+    table: DataFrame,
+    raw: DataFrame,
+    order: Sequence[str] = ("batch_id", "line_no"),
+    updated_at: Column | None = None,
+    checked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Insert strictly validated records as new orders; existing keys are conflicts.
 
     Per key only the first accepted line (by ``order``) is inserted; later
     ones are conflicts. New rows are stamped with the line's ``received_at``
-    when the input has it, else with ``updated_at``. Returns (new table, per-line outcomes, rejected lines with error).
-    Outcomes: ``inserted`` or ``conflict``.
+    when the input has it, else with ``updated_at``. ``checked`` may pass in
+    ``check_lines(raw)`` computed (and kept) by the caller. Returns (new
+    table, per-line outcomes, rejected lines with error). Outcomes:
+    ``inserted`` or ``conflict``.
     """
-    checked = strict_checks(raw.dropDuplicates(list(order)))
+    checked = checked if checked is not None else check_lines(raw, order)
     ok = checked.where(F.col("error").isNull())
     rejected = checked.where(F.col("error").isNotNull()).select(*order, *[c for c in raw.columns if c not in order], "error")
     first = ok.groupBy("v_order_id").agg(F.min(F.struct(*order)).alias("_first"))

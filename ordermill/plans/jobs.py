@@ -10,6 +10,7 @@ Keyword parameters have the documented defaults.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,11 @@ def _stamp() -> F.Column:
     return F.lit(utc_now()).cast("timestamp_ntz")
 
 
+def _save_report(df: DataFrame, path: str) -> None:
+    """Write a side report (counts, rejects, metadata) next to a job's results."""
+    df.write.mode("errorifexists").parquet(path)
+
+
 # ---------------------------------------------------------------- feed cleaning
 
 
@@ -261,8 +267,10 @@ def sort_orders_ci(spark: SparkSession, folder: str, sort_by: str = "product", s
 
 
 def paginate(spark: SparkSession, folder: str, page: int = 2, per_page: int = 50) -> DataFrame:
-    """One page of the table in key order (default page 2 of 50 rows)."""
-    return listing.paginate(_store(spark, folder), page, per_page)
+    """One page of the table in key order (default page 2 of 50 rows); page metadata is written beside it."""
+    store = _store(spark, folder)
+    _save_report(listing.page_metadata(store, page, per_page), f"{job_folder(spark, 'paginate')}/metadata")
+    return listing.paginate(store, page, per_page)
 
 
 # Listing parameters used when none are given: product text, time bounds, sort and page.
@@ -278,8 +286,13 @@ QUERY_DEFAULTS = {
 
 
 def query_orders(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """The order listing: rows of the requested page (see QUERY_DEFAULTS)."""
+    """The order listing: rows of the requested page (see QUERY_DEFAULTS).
+
+    Headline stats over all filtered rows, the page metadata and the latest
+    run quality are written beside it as one row.
+    """
     rows, _, _ = listing.query_orders(_store(spark, folder), **{**QUERY_DEFAULTS, **params})
+    _save_report(query_orders_report(spark, folder, **params), f"{job_folder(spark, 'query_orders')}/report")
     return rows
 
 
@@ -372,29 +385,41 @@ def ingest_feed_batches(spark: SparkSession, folder: str, files_per_step: int |
 
 def append_new(spark: SparkSession, folder: str) -> DataFrame:
     """Append cleaned feed orders whose key is new; returns the published table."""
-    _, table, _ = _workspace(spark, "append_new", folder)
-    out, _report = mutations.append_new(table.read(), cleaned_feed(spark, folder, run_time=False))
-    return _publish(table, out)
+    root, table, _ = _workspace(spark, "append_new", folder)
+    out, report = mutations.append_new(table.read(), cleaned_feed(spark, folder, run_time=False))
+    published = _publish(table, out)
+    _save_report(report, f"{root}/report")
+    return published
 
 
 def upsert_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Merge valid feed lines (last per key) into the table; returns the published table."""
-    _, table, _ = _workspace(spark, "upsert_fields", folder)
+    root, table, _ = _workspace(spark, "upsert_fields", folder)
     feed = etl.as_text_feed(_feed(spark, folder))
     batch = cleaning.parse_lines(feed).where(cleaning.is_valid()).select(
         "batch_id", "line_no", *cleaning.normalised_columns(F.col("received_at"))
     )
-    out, _report = mutations.upsert_fields(table.read(), batch, ["batch_id", "line_no"])
-    return _publish(table, out.drop("batch_id", "line_no"))
+    out, report = mutations.upsert_fields(table.read(), batch, ["batch_id", "line_no"])
+    published = _publish(table, out.drop("batch_id", "line_no"))
+    _save_report(report, f"{root}/report")
+    return published
 
 
 def insert_records(spark: SparkSession, folder: str) -> DataFrame:
     """Insert strictly validated feed records as new orders; returns the published table."""
-    _, table, _ = _workspace(spark, "insert_records", folder)
-    out, _outcomes, _rejected = mutations.insert_records(
-        table.read(), _feed(spark, folder).select(*FEED_WITH_ARRIVAL)
-    )
-    return _publish(table, out)
+    root, table, _ = _workspace(spark, "insert_records", folder)
+    raw = _feed(spark, folder).select(*FEED_WITH_ARRIVAL)
+    # The table, the outcomes and the rejects all come from the same checked
+    # lines; keep them (spilling to disk) while the three outputs are written.
+    checked = mutations.check_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out, outcomes, rejected = mutations.insert_records(table.read(), raw, checked=checked)
+        published = _publish(table, out)
+        _save_report(outcomes, f"{root}/outcomes")
+        _save_report(rejected, f"{root}/rejected")
+    finally:
+        checked.unpersist()
+    return published
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,14 +474,16 @@ def _payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_csv_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Order rows (as text) of every CSV upload; uploads with over-long lines yield none."""
-    rows, _rejected = payload_sources.parse_csv_payloads(_payloads(spark, folder))
+    """Order rows (as text) of every CSV upload; uploads with over-long lines yield none and are reported."""
+    rows, rejected = payload_sources.parse_csv_payloads(_payloads(spark, folder))
+    _save_report(rejected, f"{job_folder(spark, 'parse_csv_payloads')}/rejected")
     return rows
 
 
 def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed order rows of every JSON-array upload."""
-    rows, _rejected = payload_sources.parse_json_payloads(_payloads(spark, folder))
+    """Typed order rows of every JSON-array upload; other formats and unparseable uploads are reported."""
+    rows, rejected = payload_sources.parse_json_payloads(_payloads(spark, folder))
+    _save_report(rejected, f"{job_folder(spark, 'parse_json_payloads')}/rejected")
     return rows
 
 
