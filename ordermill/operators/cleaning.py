@@ -196,24 +196,32 @@ def first_lines(
     return agg.select(*within, p_key, "_line.*", "lines")
 
 
-def normalised_columns(updated_at: Column | None = None, extra: Sequence[str] = ()) -> list[Column]:
-    """Order-table columns from parsed, valid lines (truncate, round, strip)."""
+def normalised_fields(updated_at: Column | None = None, extra: Sequence[str] = ()) -> dict[str, Column]:
+    """Order-table columns from parsed, valid lines (truncate, round, strip), by name."""
     price = round_cents(F.col("p_price_num"))
     qty = F.col("p_qty").cast("bigint")
     total = round_cents(qty * price)
-    return [
-        *[F.col(c) for c in extra],
-        F.col("p_key").cast("bigint").alias("order_id"),
-        F.col("p_product").alias("product"),
-        F.col("p_category").alias("category"),
-        qty.alias("quantity"),
-        cents_decimal(price, 18).alias("price"),
-        cents_decimal(total, 28).alias("total_price"),
-        F.col("p_created").alias("created_at"),
-        (updated_at if updated_at is not None else F.lit(None).cast("timestamp_ntz")).alias(
-            "updated_at"
-        ),
-    ]
+    fields = {c: F.col(c) for c in extra}
+    fields.update(
+        {
+            "order_id": F.col("p_key").cast("bigint").alias("order_id"),
+            "product": F.col("p_product").alias("product"),
+            "category": F.col("p_category").alias("category"),
+            "quantity": qty.alias("quantity"),
+            "price": cents_decimal(price, 18).alias("price"),
+            "total_price": cents_decimal(total, 28).alias("total_price"),
+            "created_at": F.col("p_created").alias("created_at"),
+            "updated_at": (updated_at if updated_at is not None else F.lit(None).cast("timestamp_ntz")).alias(
+                "updated_at"
+            ),
+        }
+    )
+    return fields
+
+
+def normalised_columns(updated_at: Column | None = None, extra: Sequence[str] = ()) -> list[Column]:
+    """Order-table columns from parsed, valid lines (truncate, round, strip)."""
+    return list(normalised_fields(updated_at, extra).values())
 
 
 def clean_rows(
@@ -234,15 +242,20 @@ def clean_feed(
     order: Sequence[str] = FILE_ORDER,
     within: Sequence[str] = (),
     extra: Sequence[str] = (),
+    columns: Sequence[str] = SALES_COLUMNS,
 ) -> DataFrame:
     """The order rows a full-refresh run builds from a raw batch (one shuffle, on the key).
 
     ``within`` scopes the key (for example per file); ``extra`` names input
-    columns to carry in front of the order columns.
+    columns to carry in front of the order columns; ``columns`` limits the
+    order columns produced (fields inside the aggregate are not pruned by
+    the optimizer, so a report that needs fewer columns should say so).
     """
     carried = [e for e in extra if e not in within]
-    firsts = first_lines(raw, normalised_columns(updated_at, carried), order, within)
-    return firsts.where("is_valid").select(*within, *carried, *SALES_COLUMNS)
+    fields = normalised_fields(updated_at, carried)
+    wanted = [col for name, col in fields.items() if name in set(carried) | set(columns)]
+    firsts = first_lines(raw, wanted, order, within)
+    return firsts.where("is_valid").select(*within, *carried, *[c for c in SALES_COLUMNS if c in columns])
 
 
 def filter_valid(raw: DataFrame) -> DataFrame:

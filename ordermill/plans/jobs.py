@@ -72,7 +72,10 @@ def cleaned_feed(spark: SparkSession, folder: str, run_time: bool = True) -> Dat
 
 def cleaned_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Which products earn the most once the raw feed is cleaned."""
-    return analytics.product_analytics(cleaned_feed(spark, folder))
+    clean = cleaning.clean_feed(
+        etl.as_text_feed(_feed(spark, folder)), columns=["product", "quantity", "price", "total_price"]
+    )
+    return analytics.product_analytics(clean)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
