@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from ordermill.operators.quality import quality_profile
 from ordermill.plans.etl import as_text_feed
 from ordermill.plans.store import VersionedTable, as_sales
 from ordermill.sources import payloads as payload_sources
-from ordermill.sources.files import read_csv_text
+from ordermill.sources.files import read_csv_raw
 
 SOURCES = ("feed_table", "csv_files", "json_uploads", "csv_uploads")
 TRANSFORMS = ("clean", "profiled")
@@ -57,8 +57,10 @@ def _extract(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     if cfg.source == "feed_table":
         return as_text_feed(spark.read.parquet(cfg.path))
     if cfg.source == "csv_files":
-        text = read_csv_text(spark, cfg.path)
-        return text.withColumns({"batch_id": F.lit(0).cast("bigint"), "line_no": F.monotonically_increasing_id()})
+        raw = read_csv_raw(spark, cfg.path)
+        return raw.withColumn("batch_id", F.dense_rank().over(Window.orderBy("source_file")).cast("bigint")).drop(
+            "source_file"
+        )
     payloads = spark.read.parquet(cfg.path)
     if cfg.source == "json_uploads":
         rows, _ = payload_sources.parse_json_payloads(payloads)

@@ -76,3 +76,30 @@ def test_read_or_empty_skips_missing_paths(spark, scratch):
     assert rows.count() == 4
     empty = file_sources.read_or_empty(spark, [f"{scratch}/missing"])
     assert empty.count() == 0 and empty.columns == ["order_id", "product", "quantity", "price", "source_path"]
+
+
+def test_read_csv_raw_keeps_file_order_and_skips_long_lines(spark, scratch):
+    import csv
+    import io
+
+    # Made-up delivered files: quoting, a long line, a short line, CR LF, a byte-order mark.
+    texts = {
+        "a.csv": '\ufefforder_id,product,quantity,price\r\n1,"Mug, ""big""",2,3.50\r\n2,x,1,1,EXTRA\r\n3,short\r\n',
+        "b.csv": 'price,order_id,product,quantity,created_at,note\n1.5,9,"two\nlines",1,2024-01-01,n\n\n',
+    }
+    os.makedirs(f"{scratch}/raw")
+    for name, text in texts.items():
+        with open(f"{scratch}/raw/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    got = sorted((os.path.basename(r["source_file"]), *tuple(r)[1:]) for r in file_sources.read_csv_raw(spark, f"{scratch}/raw").collect())
+    expected = []
+    for name, text in texts.items():
+        recs = [r for r in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if r != []]
+        header, n = recs[0], 0
+        for rec in recs[1:]:
+            n += 1
+            if len(rec) > len(header):
+                continue
+            m = dict(zip(header, rec + [None] * (len(header) - len(rec))))
+            expected.append((name, n, *[m.get(c) for c in ["order_id", "product", "category", "quantity", "price", "created_at"]]))
+    assert got == sorted(expected)
