@@ -480,3 +480,19 @@ FROM ({{parsed}}) WHERE {VALID_LINE_SQL}"""
 
 # Reference SQL (DuckDB): valid lines of parsed input ``{parsed}``, normalised, no deduplication.
 NORMALISED_LINES_SQL = _normalised_lines_sql()
+
+
+DEFAULT_CATEGORY = "General"
+
+
+def fill_defaults(df: DataFrame, now: Column | None = None) -> DataFrame:
+    """Add ``category`` = General and ``created_at`` = ``now`` only when the column is absent.
+
+    Null cells of an existing column are left as they are.
+    """
+    added = {}
+    if "category" not in df.columns:
+        added["category"] = F.lit(DEFAULT_CATEGORY)
+    if "created_at" not in df.columns:
+        added["created_at"] = (now if now is not None else F.current_timestamp()).cast("timestamp_ntz")
+    return df.withColumns(added) if added else df

@@ -74,3 +74,26 @@ def test_generator_is_seeded_and_in_range(spark, small_dir):
         assert lo - 0.005 <= float(r["price"]) <= hi + 0.005 and r["category"] == cat
         assert 1 <= r["quantity"] <= 10 and r["created_at"] == r["updated_at"]
     assert a.count() == 200 and isinstance(rows[0][6], dt.datetime)
+
+
+def test_fill_defaults_only_for_absent_columns(spark):
+    from ordermill.operators.cleaning import fill_defaults
+
+    df = spark.createDataFrame([(1, None)], "order_id long, category string")
+    out = fill_defaults(df, F.lit(dt.datetime(2024, 1, 1)))
+    r = out.first()
+    assert r["category"] is None and r["created_at"] == dt.datetime(2024, 1, 1)
+    assert fill_defaults(spark.createDataFrame([(1,)], "order_id long")).first()["category"] == "General"
+
+
+def test_write_table_and_record_run(spark, small_dir, scratch):
+    from ordermill.plans.store import Ledger, VersionedTable
+    from ordermill.sinks.tables import record_run, write_table
+
+    store = spark.read.parquet(f"{small_dir}/order_store.parquet")
+    write_table(spark, store, f"{scratch}/t")
+    write_table(spark, store.limit(3), f"{scratch}/t")
+    assert VersionedTable(spark, f"{scratch}/t").read().count() == 3
+    record_run(spark, f"{scratch}/l", "job_20240101000000_abcdef", "failed", "manual", dt.datetime(2024, 1, 1), error="boom")
+    r = Ledger(spark, f"{scratch}/l").read().first()
+    assert r["status"] == "failed" and r["records_extracted"] == 0 and r["error_message"] == "boom"
