@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions import parse_timestamp, round_exact, strip
@@ -34,27 +34,38 @@ def last_per_key(rows: DataFrame, order: Sequence[str], key: str = "order_id", f
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def append_new(table: DataFrame, batch: DataFrame, updated_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def append_new(
+    table: DataFrame, batch: DataFrame, updated_at: Column | None = None, observation: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Insert batch rows whose key is absent; existing keys are silently skipped.
 
     ``batch`` holds one row per key; its ``updated_at`` is kept when present,
     else ``updated_at`` is stamped. Returns (new table, counts with
-    rows_loaded and keys_skipped).
+    rows_loaded and keys_skipped). With ``observation`` the same counts are
+    also collected while the new table is written.
     """
-    new = batch.join(table.select("order_id"), "order_id", "left_anti")
-    if "updated_at" not in batch.columns or updated_at is not None:
-        new = new.withColumn("updated_at", _stamp(updated_at))
-    out = as_sales(table).unionByName(as_sales(new))
     stored = table.select("order_id", F.lit(True).alias("_stored"))
-    report = batch.join(stored, "order_id", "left").agg(
+    tagged = batch.join(stored, "order_id", "left")
+    counts = [
         F.count_if(F.col("_stored").isNull()).alias("rows_loaded"),
         F.count_if(F.col("_stored")).alias("keys_skipped"),
-    )
+    ]
+    report = tagged.agg(*counts)
+    if observation is not None:
+        tagged = tagged.observe(observation, *counts)
+    new = tagged.where(F.col("_stored").isNull()).drop("_stored")
+    if "updated_at" not in batch.columns or updated_at is not None:
+        new = new.withColumn("updated_at", _stamp(updated_at))
+    out = as_sales(table).unionByName(as_sales(new))
     return out, report
 
 
 def upsert_fields(
-    table: DataFrame, batch: DataFrame, order: Sequence[str], updated_at: Column | None = None
+    table: DataFrame,
+    batch: DataFrame,
+    order: Sequence[str],
+    updated_at: Column | None = None,
+    observation: Observation | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of order rows: the last row per key (by ``order``) wins.
 
@@ -62,7 +73,9 @@ def upsert_fields(
     keep category and created_at; new keys are inserted whole; other stored
     rows are unchanged. Touched rows take the batch row's ``updated_at`` when
     the batch has one, else ``updated_at``. Returns (new table, counts:
-    keys_loaded, keys_updated, total_rows).
+    keys_loaded, keys_updated, total_rows). With ``observation`` the same
+    counts are also collected while the new table is written, so a caller
+    that writes the table need not compute them a second time.
     """
     latest = last_per_key(batch, order)
     t = table.alias("t")
@@ -88,11 +101,14 @@ def upsert_fields(
         (in_b & ~in_t).alias("_loaded"),
         (in_b & in_t).alias("_updated"),
     )
-    report = out.agg(
+    counts = [
         F.count_if("_loaded").alias("keys_loaded"),
         F.count_if("_updated").alias("keys_updated"),
         F.count(F.lit(1)).alias("total_rows"),
-    )
+    ]
+    report = out.agg(*counts)
+    if observation is not None:
+        out = out.observe(observation, *counts)
     return as_sales(out), report
 
 

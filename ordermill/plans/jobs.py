@@ -11,7 +11,7 @@ Keyword parameters have the documented defaults.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, mutations, quality, uploads, validation
@@ -389,9 +389,10 @@ def ingest_feed_batches(spark: SparkSession, folder: str, files_per_step: int |
 def append_new(spark: SparkSession, folder: str) -> DataFrame:
     """Append cleaned feed orders whose key is new; returns the published table."""
     root, table, _ = _workspace(spark, "append_new", folder)
-    out, report = mutations.append_new(table.read(), cleaned_feed(spark, folder, run_time=False))
+    obs = Observation("append_new")
+    out, _ = mutations.append_new(table.read(), cleaned_feed(spark, folder, run_time=False), observation=obs)
     published = _publish(table, out)
-    _save_report(report, f"{root}/report")
+    _save_report(spark.createDataFrame([obs.get]), f"{root}/report")
     return published
 
 
@@ -402,9 +403,10 @@ def upsert_fields(spark: SparkSession, folder: str) -> DataFrame:
     batch = cleaning.parse_lines(feed).where(cleaning.is_valid()).select(
         "batch_id", "line_no", *cleaning.normalised_columns(F.col("received_at"))
     )
-    out, report = mutations.upsert_fields(table.read(), batch, ["batch_id", "line_no"])
+    obs = Observation("upsert_fields")
+    out, _ = mutations.upsert_fields(table.read(), batch, ["batch_id", "line_no"], observation=obs)
     published = _publish(table, out.drop("batch_id", "line_no"))
-    _save_report(report, f"{root}/report")
+    _save_report(spark.createDataFrame([obs.get]), f"{root}/report")
     return published
 
 
