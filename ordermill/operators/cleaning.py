@@ -43,6 +43,7 @@ from ordermill.functions import (
 )
 from ordermill.functions.dates import timestamp_from_stripped
 from ordermill.functions.numbers import cents_decimal, finite_double, number_text, truncate_decimal
+from ordermill.operators.ordering import counted
 from ordermill.schema import RAW_FIELDS, SALES_COLUMNS
 
 FILE_ORDER = ("batch_id", "line_no")
@@ -263,7 +264,7 @@ def filter_valid(raw: DataFrame) -> DataFrame:
 
     No deduplication: repeated lines stay. Output columns are the input columns unchanged.
     """
-    return parse_lines(raw).where(is_valid()).select(*raw.columns)
+    return counted(parse_lines(raw), "parsed_lines").where(is_valid()).select(*raw.columns)
 
 
 def dedup_keep(raw: DataFrame, keep: str = "first", order: Sequence[str] = FILE_ORDER) -> DataFrame:
@@ -383,7 +384,7 @@ def transform_profiled(raw: DataFrame, on_invalid: str = "drop", order: Sequence
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
-    parsed = parse_lines(raw)
+    parsed = counted(parse_lines(raw), "parsed_lines")
     if on_invalid == "drop":
         parsed = parsed.where(is_valid())
     qty = to_bigint(F.col("p_qty"))

@@ -59,3 +59,16 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
         .drop("_one")
     )
+
+
+def counted(df: DataFrame, label: str = "rows") -> DataFrame:
+    """Observe the row count of ``df`` (a metric), keeping later filters out of its projections.
+
+    The optimizer does not push filters through an observation. Filters on
+    parsed values therefore run on the computed columns instead of being
+    rewritten in terms of every intermediate parse expression, which would
+    repeat the parse inside the filter for each reference.
+    """
+    import uuid
+
+    return df.observe(f"{label}_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))

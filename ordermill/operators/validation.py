@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import finite_number, round_exact, strip
 from ordermill.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, finite_double, number_text
+from ordermill.operators.ordering import counted
 from ordermill.schema import REQUIRED_FIELDS
 
 PRODUCT_MAX = 200
@@ -83,7 +84,8 @@ def strict_checks(raw: DataFrame) -> DataFrame:
             "v_price": F.when(ok, price),
         }
     )
-    return df.drop("_s_oid", "_s_qty", "_s_price", "_prod", "_oid", "_qty", "_pdbl", "_plen", "_price")
+    checked = df.drop("_s_oid", "_s_qty", "_s_price", "_prod", "_oid", "_qty", "_pdbl", "_plen", "_price")
+    return counted(checked, "checked_lines")
 
 
 def validate_records(raw: DataFrame, key: Sequence[str] = ("batch_id", "line_no")) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, mutations, quality, uploads, validation
-from ordermill.operators.ordering import attach_row
+from ordermill.operators.ordering import attach_row, counted
 from ordermill.plans import configurable, etl
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
 from ordermill.schema import RAW_FIELDS
@@ -400,7 +400,7 @@ def upsert_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Merge valid feed lines (last per key) into the table; returns the published table."""
     root, table, _ = _workspace(spark, "upsert_fields", folder)
     feed = etl.as_text_feed(_feed(spark, folder))
-    batch = cleaning.parse_lines(feed).where(cleaning.is_valid()).select(
+    batch = counted(cleaning.parse_lines(feed), "parsed_lines").where(cleaning.is_valid()).select(
         "batch_id", "line_no", *cleaning.normalised_columns(F.col("received_at"))
     )
     obs = Observation("upsert_fields")
