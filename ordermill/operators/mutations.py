@@ -331,7 +331,7 @@ def normalize_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _mutation_sqls() -> dict[str, str]:
     from ordermill import reference_sql as q
-    from ordermill.operators.cleaning import CLEANED_FEED_SQL, NORMALISED_LINES_SQL, PARSED_FEED_SQL, VALID_LINE_SQL
+    from ordermill.operators.cleaning import CLEANED_FEED_SQL, NORMALISED_LINES_SQL, PARSED_FEED_SQL
     from ordermill.operators.validation import STRICT_CHECKED_SQL
 
     cols = ", ".join(SALES_COLUMNS)

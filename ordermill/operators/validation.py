@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import finite_number, round_exact, strip
+from ordermill.functions import round_exact, strip
 from ordermill.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, finite_double, number_text
 from ordermill.operators.ordering import counted
 from ordermill.schema import REQUIRED_FIELDS

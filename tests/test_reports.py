@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from ordermill.operators import analytics
 from ordermill.plans import configurable, jobs
