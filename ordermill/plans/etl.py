@@ -223,10 +223,11 @@ def ingest_feed_batches(
         cur = table.current()
         done = _applied_through(cur[1]) if cur else None
         pending = feed if done is None else feed.where(F.col("batch_id") > F.lit(done))
-        ids = pending.select("batch_id").distinct().orderBy("batch_id")
-        if files_per_step is not None:
-            ids = ids.limit(files_per_step)
-        last = ids.agg(F.max("batch_id").alias("m")).first()["m"]
+        if files_per_step is None:
+            last = pending.agg(F.max("batch_id").alias("m")).first()["m"]
+        else:
+            ids = pending.select("batch_id").distinct().orderBy("batch_id").limit(files_per_step)
+            last = ids.agg(F.max("batch_id").alias("m")).first()["m"]
         if last is None:
             return table.read()
         step = pending.where(F.col("batch_id") <= F.lit(last))
