@@ -240,7 +240,8 @@ def ingest_feed_batches(
             cleaned = firsts.where("is_valid").select("batch_id", *SALES_COLUMNS)
             table.publish(upsert_whole_rows(table.read(), latest_row_per_key(cleaned)), tag=f"b{last}")
             reports = report_from_firsts(firsts, by=["batch_id"])
-            runs = ledger_rows_for_files(reports, step, started)
+            arrivals = firsts.select("batch_id", F.col("updated_at").alias("received_at"))
+            runs = ledger_rows_for_files(reports, arrivals, started)
             ledger.append(runs.join(ledger.read().select("id"), "id", "left_anti"))
         finally:
             firsts.unpersist()
