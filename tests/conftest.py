@@ -40,7 +40,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     yield session
     session.stop()
 
