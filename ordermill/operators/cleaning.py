@@ -59,6 +59,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     p_product          stripped product, null when missing
     p_category         category, null when missing
     p_created          parsed order time
+    p_id_whole         whether the id parses to a whole number
 
     The parse runs as a chain of projections (tokens, stripped text, pattern
     check, casts, final values) so that each intermediate value is computed
@@ -103,6 +104,11 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         {
             "p_key": F.coalesce(F.col("_f_id").cast("decimal(38,0)"), F.col("p_id_num").try_cast("decimal(38,0)")),
             "p_qty": F.coalesce(F.col("_f_qty").cast("decimal(38,0)"), F.col("p_qty_num").try_cast("decimal(38,0)")),
+            # Whole-number id: no fractional part (ids beyond the exact range are whole doubles).
+            "p_id_whole": F.coalesce(
+                F.when(F.col("_x_id").isNotNull(), F.col("_x_id") == F.col("_f_id")),
+                F.col("p_id_num").isNotNull(),
+            ),
         }
     )
     return df.drop(*[c for c in df.columns if c.startswith(("_n_", "_s_", "_t_", "_d_", "_x_", "_f_"))])
