@@ -570,10 +570,17 @@ def write_json(spark: SparkSession, folder: str) -> DataFrame:
     return file_sinks.read_json_folder(spark, root)
 
 
-def write_excel(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
-    """Write the order table as workbooks (typed cells) and read them back as the table."""
+def write_excel(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Write the order table as workbooks (typed cells) and read them back as the table.
+
+    Without ``partitions`` the write uses one workbook per ``ROWS_PER_WORKBOOK``
+    rows, so the number of writing tasks grows with the table.
+    """
     path = f"{job_folder(spark, 'write_excel')}/orders_xlsx"
-    excel_sinks.write_workbooks(_store(spark, folder), path, "order_id", partitions).collect()
+    store = _store(spark, folder)
+    if partitions is None:
+        partitions = max(1, -(-store.count() // excel_sinks.ROWS_PER_WORKBOOK))
+    excel_sinks.write_workbooks(store, path, "order_id", partitions).collect()
     return excel_sources.read_order_workbooks(spark, path)
 
 

@@ -20,6 +20,9 @@ from ordermill.functions.xlsx import SHEET_ROW_LIMIT, write_workbook
 
 MANIFEST = "file string, rows long"
 DATA_ROWS_PER_SHEET = SHEET_ROW_LIMIT - 1
+# Target rows per workbook when sizing a write: well under a sheet, so a
+# range partition that comes out larger than planned still fits one sheet.
+ROWS_PER_WORKBOOK = 500_000
 
 
 def _writer(folder: str, header: Sequence[str], prefix: str):
