@@ -69,3 +69,12 @@ def test_top_limits(spark, small_dir):
     with pytest.raises(ValueError):
         jobs.top_products(spark, small_dir, -1)
     assert jobs.run_history(spark, small_dir, 500).count() <= 50
+
+
+def test_command_line_lists_jobs():
+    from ordermill.__main__ import available_jobs
+
+    found = available_jobs()
+    for name in ["run_etl", "cleaned_product_revenue", "read_table", "maintain_order_table", "feed_file_latency"]:
+        assert name in found
+    assert "query_orders_report" in found and "_store" not in found
