@@ -379,14 +379,17 @@ CLEANED_FEED_SQL = _cleaned_feed_sql()
 ON_INVALID = ("drop", "keep", "unchecked")
 
 
-def transform_profiled(raw: DataFrame, on_invalid: str = "drop", order: Sequence[str] = FILE_ORDER) -> DataFrame:
+def transform_profiled(
+    raw: DataFrame, on_invalid: str = "drop", order: Sequence[str] = FILE_ORDER, now: Column | None = None
+) -> DataFrame:
     """Cleaning without deduplication or stripping.
 
     ``on_invalid``: ``drop`` keeps only lines passing the four rules; ``keep``
     and ``unchecked`` keep every line. Ids and quantities are truncated, the
     price is the parsed double, the product and category are kept exactly as
     given, the total is quantity times price rounded to cents (numpy style),
-    null when an input is null; order times are parsed.
+    null when an input is null; order times are parsed, and stamped with
+    ``now`` (default: the current time) when the input has no order-time column.
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
@@ -397,12 +400,15 @@ def transform_profiled(raw: DataFrame, on_invalid: str = "drop", order: Sequence
     return parsed.select(
         *order,
         to_bigint(F.col("p_key")).alias("order_id"),
-        F.col("product"),
-        F.col("category"),
+        *[(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(c) for c in ("product", "category")],
         qty.alias("quantity"),
         F.col("p_price_num").alias("price"),
         round_cents(qty * F.col("p_price_num")).alias("total_price"),
-        F.col("p_created").alias("created_at"),
+        (
+            F.col("p_created")
+            if "created_at" in raw.columns
+            else (now if now is not None else F.current_timestamp()).cast("timestamp_ntz")
+        ).alias("created_at"),
     )
 
 

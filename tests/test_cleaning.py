@@ -151,3 +151,11 @@ def test_feed_file_latency_against_brute_force(spark, small_dir):
         assert g["older_than_30_days"] == sum(h > 720 for h in dated)
         rank = sum(h <= g["median_hours"] for h in dated)
         assert abs(rank - len(dated) / 2) <= 1 + len(dated) / 1000
+
+
+def test_profiled_transform_stamps_only_an_absent_time_column(spark):
+    stamp = dt.datetime(2024, 6, 1, 12, 0)
+    # Made-up lines without any order-time column.
+    df = spark.createDataFrame([(1, 1, "5", " Mug ", "2", "1.005")], "batch_id long, line_no long, order_id string, product string, quantity string, price string")
+    r = cleaning.transform_profiled(df, now=F.lit(stamp)).first()
+    assert r["created_at"] == stamp and r["product"] == " Mug " and r["total_price"] == 2.01 and r["category"] is None
