@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import round_cents, round_exact
-from ordermill.operators.ordering import attach_row, with_position
+from ordermill.operators.ordering import Key, attach_row, with_position
 
 # First day of synthesized order dates: an order without any time gets this
 # date plus its id in days.
@@ -125,7 +125,7 @@ def revenue_share(report: DataFrame) -> DataFrame:
 
 def product_rank(report: DataFrame) -> DataFrame:
     """Rank 1..n by revenue, then product by code point; ties get different ranks."""
-    ranked = with_position(report, [F.desc("total_revenue"), F.asc("product")], "rank")
+    ranked = with_position(report, [Key(F.col("total_revenue"), descending=True), F.col("product")], "rank")
     return ranked.select(F.col("rank").cast("int"), "product", "total_revenue")
 
 

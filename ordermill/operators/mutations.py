@@ -196,10 +196,10 @@ def union_batches(table: DataFrame, raw: DataFrame, order: Sequence[str] = ("bat
 
     Columns absent on one side are null; every row of both sides is kept.
     """
-    existing = with_position(as_sales(table), [F.col("order_id").asc()], "seq").withColumn(
+    existing = with_position(as_sales(table), [F.col("order_id")], "seq").withColumn(
         "batch", F.lit(0)
     )
-    new = with_position(accepted_lines(raw, order), [F.col(c).asc() for c in order], "seq").select(
+    new = with_position(accepted_lines(raw, order), [F.col(c) for c in order], "seq").select(
         F.lit(1).alias("batch"),
         "seq",
         F.col("v_order_id").alias("order_id"),

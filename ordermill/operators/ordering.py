@@ -1,47 +1,123 @@
 """Global positions over ordered rows without funnelling them through one task.
 
 A ``row_number()`` over an unpartitioned window moves every row into a single
-partition. Instead the rows are range-partitioned and sorted on the order
-keys; each partition numbers its own rows, and a per-partition row count
-(one row per partition, so its size is bounded by the partition count) gives
-each partition its starting offset.
+partition. Instead, bounds taken once from a sample of the sort keys cut the
+order into ranges. Every row finds its range with an expression on its own
+sort keys, so numbering the rows and counting them per range always agree,
+however Spark partitions, coalesces or repeats either side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_RANGE = 250_000
+MAX_RANGES = 1024
+SAMPLE_PER_RANGE = 20
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1-based place of each row in ``order`` (which must be a total order)."""
+
+@dataclass(frozen=True)
+class Key:
+    """One sort key; nulls come first in ascending and last in descending order unless told otherwise."""
+
+    column: Column
+    descending: bool = False
+    nulls_last: bool | None = None
+
+    @property
+    def last(self) -> bool:
+        return self.descending if self.nulls_last is None else self.nulls_last
+
+    def sort(self) -> Column:
+        if self.descending:
+            return self.column.desc_nulls_last() if self.last else self.column.desc_nulls_first()
+        return self.column.asc_nulls_last() if self.last else self.column.asc_nulls_first()
+
+    def after(self, value: Column, bound: Column) -> Column:
+        """Whether ``value`` sorts strictly after ``bound``."""
+        beyond = value < bound if self.descending else value > bound
+        one_null = value.isNull() if self.last else bound.isNull()
+        return F.when(value.isNull() | bound.isNull(), one_null & ~value.eqNullSafe(bound)).otherwise(beyond)
+
+
+def keys(*columns: Column | Key) -> list[Key]:
+    return [c if isinstance(c, Key) else Key(c) for c in columns]
+
+
+def range_number(
+    df: DataFrame, order: Sequence[Key], rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES
+) -> Column:
+    """An expression on the sort keys: the range 0, 1, ... of the order that a row falls into.
+
+    Only ranges' sizes depend on the sample; any bounds give correct ranges.
+    """
     order = list(order)
-    ranged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    names = [f"_k{i}" for i in range(len(order))]
+    values = df.select(*[k.column.alias(n) for k, n in zip(order, names, strict=True)])
+    rows = values.count()
+    ranges = min(max_ranges, rows // rows_per_range + 1)
+    if ranges == 1:
+        return F.lit(0)
+    share = min(1.0, SAMPLE_PER_RANGE * ranges / rows)
+    sorts = [Key(F.col(n), k.descending, k.nulls_last).sort() for k, n in zip(order, names, strict=True)]
+    sample = values.sample(share, seed=7).orderBy(*sorts).collect()
+    bounds = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
+    if not bounds:
+        return F.lit(0)
+    types = [f.dataType for f in values.schema.fields]
+    arrays = [F.array(*[F.lit(b[i]).cast(t) for b in bounds]) for i, t in enumerate(types)]
+
+    def reached(place: Column) -> Column:
+        """Whether the row sorts at or after the bound at ``place`` (from 1)."""
+        result = F.lit(True)
+        for k, a in reversed(list(zip(order, arrays, strict=True))):
+            bound = F.element_at(a, place)
+            result = k.after(k.column, bound) | (k.column.eqNullSafe(bound) & result)
+        return result
+
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    last = F.lit(len(bounds))
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda low, step: F.when(
+            (low + step <= last) & reached(F.least(low + step, last)), low + step
+        ).otherwise(low),
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
+
+
+def with_position(
+    df: DataFrame, order: Sequence[Column | Key], name: str = "position", rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """Add ``name`` = 1-based place of each row in ``order`` (which must be a total order)."""
+    order = keys(*order)
+    ranged = df.withColumn("_range", range_number(df, order, rows_per_range))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*[k.sort() for k in order]))
+    return (
+        ranged.withColumn("_local", place)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_range", "_local", "_offset")
     )
-    return out.drop("_pid", "_local", "_offset")
 
 
-def top_rows(df: DataFrame, order: Sequence[Column], n: int, offset: int = 0, name: str = "position") -> DataFrame:
+def top_rows(df: DataFrame, order: Sequence[Column | Key], n: int, offset: int = 0, name: str = "position") -> DataFrame:
     """Rows ``offset+1 .. offset+n`` in ``order`` with their position.
 
     Planned as a top-k (each partition keeps its best ``offset + n`` rows), so
     nothing but those rows is shuffled; the numbering runs on at most ``n`` rows.
     """
-    order = list(order)
+    order = [k.sort() if isinstance(k, Key) else k for k in order]
     page = df.orderBy(*order).offset(offset).limit(n) if offset else df.orderBy(*order).limit(n)
     return page.withColumn(
         name, (F.lit(offset) + F.row_number().over(Window.orderBy(*order))).cast("bigint")

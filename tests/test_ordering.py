@@ -1,13 +1,13 @@
 from pyspark.sql import functions as F
 
 from ordermill.operators.listing import page_metadata, paginate, sort_orders
-from ordermill.operators.ordering import top_rows, with_position
+from ordermill.operators.ordering import Key, top_rows, with_position
 
 
 def test_with_position_matches_brute_force(spark):
     # Many partitions and repeated sort values; the order id breaks ties.
     df = spark.range(0, 5000, numPartitions=13).select(F.col("id").alias("order_id"), (F.col("id") % 7).alias("v"))
-    ranked = with_position(df, [F.col("v").desc(), F.col("order_id").asc()])
+    ranked = with_position(df, [Key(F.col("v"), descending=True), F.col("order_id")])
     got = [r["order_id"] for r in ranked.orderBy("position").collect()]
     expected = [r["order_id"] for r in sorted(df.collect(), key=lambda r: (-r["v"], r["order_id"]))]
     assert got == expected
@@ -41,3 +41,23 @@ def test_page_past_the_end(spark):
     m = page_metadata(df, page=0, per_page=5).first()
     assert (m["page"], m["per_page"], m["total_records"], m["total_pages"]) == (1, 5, 7, 2)
     assert page_metadata(df.limit(0), 1, 50).first()["total_pages"] == 1
+
+
+def test_positions_are_complete_over_many_ranges_with_every_column_written(spark, scratch):
+    n = 60_000
+    df = spark.range(0, n, numPartitions=9).select(
+        F.when(F.col("id") % 11 > 0, F.col("id") % 97).alias("v"), F.col("id").alias("order_id"),
+        F.repeat(F.col("id").cast("string"), 40).alias("wide"),
+    )
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            for k in (Key(F.col("v"), descending=True), Key(F.col("v"), nulls_last=True), Key(F.col("v"))):
+                path = f"{scratch}/{adaptive}-{k.descending}-{k.nulls_last}"
+                with_position(df, [k, F.col("order_id")], rows_per_range=2_000).write.parquet(path)
+                got = spark.read.parquet(path).select("position", "v", "order_id").toPandas().sort_values("position")
+                assert list(got["position"]) == list(range(1, n + 1))
+                expected = df.drop("wide").orderBy(k.sort(), "order_id").toPandas()
+                assert list(got["order_id"]) == list(expected["order_id"])
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
