@@ -10,6 +10,8 @@ from ordermill.session import job_folder
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+TEXTS_AT_ONCE = 1_000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
@@ -23,6 +25,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table.
+
+    Texts can be long, so the session passes them to Python in batches of
+    ``TEXTS_AT_ONCE`` at most; a smaller setting is left as it is.
+    """
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(batch)) <= TEXTS_AT_ONCE:
+        spark.conf.set(batch, TEXTS_AT_ONCE)
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import bpe, covertree, langid, mixing, neardup, pii, quality, syncmers
+from ordermill.llm import bpe, covertree, langid, mixing, neardup, pii, quality, substrings, syncmers
 from ordermill.llm.common import documents, id_remainder
 
 
@@ -91,3 +91,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, and which one to keep."""
     return neardup.near_duplicates(documents(spark, folder), words=4, threshold=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    return substrings.without_repeats(documents(spark, folder), size=20)

@@ -29,16 +29,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import saved
-from ordermill.llm.packed import deal, joined, mixed, ranges_for, runs, split_words, window_hashes, word_hashes
+from ordermill.llm.packed import deal, filter_of, joined, pack, mixed, ranges_for, runs, split_words, window_hashes, word_hashes
 
 CHUNKS = 16
 SYMBOLS = 5
 PLACES = CHUNKS * SYMBOLS
 #: Largest signature distance at which a common key is certain; a similarity of 0.8 gives 16 on average.
 FARTHEST = 2 * CHUNKS - 1
-#: Bits of the filter for open keys and for ids whose texts are needed: a fixed 4 MB.
-FILTER_BITS = 25
-PAIRS_AT_ONCE = 1_000_000
+#: Bits of the filter for open keys and for ids whose texts are needed: a fixed 2 MB.
+FILTER_BITS = 24
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,13 +107,13 @@ def _centre_pairs(classes: DataFrame, ranges: int) -> DataFrame:
             keys = index_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, PLACES)).ravel()
             ids = np.repeat(batch["doc_id"].to_numpy(np.int64), PLACES)
             firsts, a, b = _star(keys, ids)
-            yield deal(keys[firsts], ranges, ids=ids[firsts], others=np.zeros(0, np.int64))
+            yield deal(keys[firsts], ranges, ids=ids[firsts]).assign(others=None)
             if len(a):  # known pairs go to any range: they only pass through
                 part = int(a[0]) % ranges
-                yield pd.DataFrame({"part": [part], "keys": [b""], "ids": [a.tobytes()], "others": [b.tobytes()]})
+                yield pd.DataFrame({"part": [part], "keys": [None], "ids": [pack(a)], "others": [pack(b)]})
 
     def pair(rows: pd.DataFrame) -> pd.DataFrame:
-        known = rows["others"].str.len() > 0
+        known = rows["others"].notna()
         _, a, b = _star(joined(rows.loc[~known, "keys"], np.uint64), joined(rows.loc[~known, "ids"], np.int64))
         a = np.r_[a, joined(rows.loc[known, "ids"], np.int64)]
         b = np.r_[b, joined(rows.loc[known, "others"], np.int64)]
@@ -124,27 +123,6 @@ def _centre_pairs(classes: DataFrame, ranges: int) -> DataFrame:
     return sent.groupBy("part").applyInPandas(pair, "a bigint, b bigint").distinct()
 
 
-def _bitmap(rows: DataFrame, column: str) -> np.ndarray:
-    """Fixed-size filter that has a bit for each number (a bigint) in the column."""
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(1 << FILTER_BITS, bool)
-        for batch in batches:
-            bits[_bit(batch[column].to_numpy(np.int64))] = True
-        places = np.flatnonzero(bits)
-        yield pd.DataFrame({"word": places >> 6, "bit": places & 63})
-
-    marks = rows.select(column).mapInPandas(mark, "word bigint, bit int")
-    words = marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
-
-
-def _bit(numbers: np.ndarray) -> np.ndarray:
-    return (mixed(numbers.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def _open_pairs(classes: DataFrame, ranges: int) -> DataFrame:
     """All pairs of documents that share a key but not a component (``classes`` has component)."""
 
@@ -171,14 +149,13 @@ def _open_pairs(classes: DataFrame, ranges: int) -> DataFrame:
 
     source = classes.select("doc_id", "component", "signature")
     ends = source.mapInPandas(send_ends, "part int, keys binary, low binary, high binary")
-    is_open = _bitmap(ends.groupBy("part").applyInPandas(find_open, "key bigint"), "key")
-    shared = classes.sparkSession.sparkContext.broadcast(np.packbits(is_open))
+    is_open = filter_of(ends.groupBy("part").applyInPandas(find_open, "key bigint"), FILTER_BITS)
+    shared = classes.sparkSession.sparkContext.broadcast(is_open)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             keys, ids, parts = keyed(batch)
-            use = np.flatnonzero(bits[_bit(keys.view(np.int64))])
+            use = np.flatnonzero(shared.value.has(keys))
             yield pd.DataFrame({"key": keys[use].view(np.int64), "doc_id": ids[use], "component": parts[use]})
 
     members = saved(source.mapInPandas(send, "key bigint, doc_id bigint, component bigint"), "neardup_open")
@@ -217,14 +194,13 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
     fitting = 100 * F.least("_a.n_shingles", "_b.n_shingles") >= threshold * F.greatest("_a.n_shingles", "_b.n_shingles")
     close = sides(pairs, sizes, "s").where(fitting).where(near("_a.signature", "_b.signature")).select("a", "b")
     close = saved(close, "neardup_pairs")
-    needed = _bitmap(close.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    shared = classes.sparkSession.sparkContext.broadcast(np.packbits(needed))
+    needed = filter_of(close.select(F.explode(F.array("a", "b")).alias("id")), FILTER_BITS)
+    shared = classes.sparkSession.sparkContext.broadcast(needed)
 
     @F.pandas_udf("boolean")
     def is_needed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bits = np.unpackbits(shared.value).view(bool)
         for ids in batches:
-            yield pd.Series(bits[_bit(ids.fillna(0).to_numpy(np.int64))])
+            yield pd.Series(shared.value.has(ids.to_numpy(np.int64)))
 
     texts = docs.where("doc_id is not null").select("doc_id", "text").where(is_needed("doc_id"))
     return saved(sides(close, texts, "text").where(alike("_a", "_b")).select("a", "b").distinct(), "neardup_links")

@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 
 #: Keys that one range should hold at most, about.
 KEYS_PER_RANGE = 3_000_000
@@ -57,21 +58,75 @@ def ranges_for(spark: SparkSession, keys: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_RANGE + 1)
 
 
+def pack(column: np.ndarray) -> bytes:
+    """An array as compressed bytes, first bytes of all numbers first, which packs small and sorted numbers well."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def deal(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pd.DataFrame:
-    """One row per range that has keys: part, keys and columns as bytes. ``keys`` must be sorted."""
+    """One row per range that has keys: part, keys and columns packed. ``keys`` must be sorted."""
     width = (1 << 64) // ranges
     cuts = np.searchsorted(keys, np.array([i * width for i in range(1, ranges)], np.uint64))
     edges = [0, *cuts.tolist(), len(keys)]
     parts = [i for i in range(ranges) if edges[i] < edges[i + 1]]
     rows = {"part": np.array(parts, np.int32)}
     for name, column in {"keys": keys, **columns}.items():
-        rows[name] = [column[edges[i] : edges[i + 1]].tobytes() for i in parts]
+        rows[name] = [pack(column[edges[i] : edges[i + 1]]) for i in parts]
     return pd.DataFrame(rows)
 
 
 def joined(column: pd.Series, kind: type) -> np.ndarray:
     """The packed arrays of several rows as one."""
-    return np.frombuffer(b"".join(column), dtype=kind)
+    return np.concatenate([unpack(data, kind) for data in column] or [np.zeros(0, kind)])
+
+
+class Filter:
+    """A set of 64-bit numbers in a fixed number of bits; it may also say yes to some others."""
+
+    def __init__(self, bits: int, packed: np.ndarray | None = None):
+        self.bits = bits
+        self.packed = np.zeros(1 << (bits - 3), np.uint8) if packed is None else packed
+
+    def _places(self, numbers: np.ndarray) -> np.ndarray:
+        return mixed(numbers.view(np.uint64)) >> np.uint64(64 - self.bits)
+
+    def add(self, numbers: np.ndarray) -> None:
+        places = self._places(numbers)
+        np.bitwise_or.at(self.packed, places >> np.uint64(3), np.left_shift(1, places & np.uint64(7)).astype(np.uint8))
+
+    def has(self, numbers: np.ndarray) -> np.ndarray:
+        places = self._places(numbers)
+        return (self.packed[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def filter_of(numbers: DataFrame, bits: int) -> Filter:
+    """Filter with every number of a one-column table of bigints; the tasks' filters are merged by 4-KB pages."""
+    name, page = numbers.columns[0], 4096
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Filter(bits)
+        for batch in batches:
+            own.add(batch[name].to_numpy(np.int64))
+        pages = own.packed.reshape(-1, min(page, len(own.packed)))
+        used = np.flatnonzero(pages.any(axis=1))
+        yield pd.DataFrame({"page": used, "bits": [pages[i].tobytes() for i in used]})
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in rows["bits"]])
+        return pd.DataFrame({"page": rows["page"].iloc[:1], "bits": [whole.tobytes()]})
+
+    schema = "page bigint, bits binary"
+    merged = Filter(bits)
+    pages = merged.packed.reshape(-1, min(page, len(merged.packed)))
+    for row in numbers.mapInPandas(mark, schema).groupBy("page").applyInPandas(merge, schema).toLocalIterator():
+        pages[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return merged
 
 
 def runs(sorted_keys: np.ndarray) -> np.ndarray:
@@ -79,11 +134,3 @@ def runs(sorted_keys: np.ndarray) -> np.ndarray:
     if not len(sorted_keys):
         return np.zeros(1, np.int64)
     return np.r_[0, np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1, len(sorted_keys)]
-
-
-def batches_of(batches: Iterator[pd.DataFrame], weight: str, most: int) -> Iterator[pd.DataFrame]:
-    """Cut batches so that the texts of each hold about ``most`` characters (one long text may hold more)."""
-    for batch in batches:
-        size = batch[weight].str.len().fillna(0).cumsum() // most
-        for _, rows in batch.groupby(size.to_numpy(), sort=False):
-            yield rows
