@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import bpe, covertree, langid, mixing, neardup, pii, quality, substrings, syncmers
+from ordermill.llm import backoff, bpe, covertree, langid, mixing, neardup, pii, quality, substrings, syncmers
 from ordermill.llm.common import documents, id_remainder
 
 
@@ -96,3 +96,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur earlier."""
     return substrings.without_repeats(documents(spark, folder), size=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a backoff model of nine tenths of them."""
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scored = backoff.score_texts(documents(spark, folder).select("doc_id", "text", held_out.alias("held_out")))
+    return scored.withColumn("held_out", id_remainder(F.col("doc_id"), 10) == 0)

@@ -10,7 +10,9 @@ each place left out, and such pairs always meet under a common key.
 Pairs that meet are confirmed on the full sets. First every document is
 compared with one centre per key, which connects most groups without forming
 their pairs. Then the keys that still hold documents of different components
-are opened, and all pairs across components are compared, so no link is lost.
+are opened: their documents are lined up by other minhashes, and neighbours of
+different components are compared, in a new order each turn, until a turn finds
+no link. A key with up to ``NEIGHBOURS`` + 1 documents is compared in full.
 
 Documents without words (or text) have an empty set and are linked with
 nothing. Rows that repeat an id count as one document. A null id is never
@@ -25,7 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import saved
@@ -36,6 +38,9 @@ SYMBOLS = 5
 PLACES = CHUNKS * SYMBOLS
 #: Largest signature distance at which a common key is certain; a similarity of 0.8 gives 16 on average.
 FARTHEST = 2 * CHUNKS - 1
+#: Following documents compared with each one in an open key, and turns at most.
+NEIGHBOURS = 4
+TURNS = 4
 #: Bits of the filter for open keys and for ids whose texts are needed: a fixed 2 MB.
 FILTER_BITS = 24
 
@@ -123,8 +128,8 @@ def _centre_pairs(classes: DataFrame, ranges: int) -> DataFrame:
     return sent.groupBy("part").applyInPandas(pair, "a bigint, b bigint").distinct()
 
 
-def _open_pairs(classes: DataFrame, ranges: int) -> DataFrame:
-    """All pairs of documents that share a key but not a component (``classes`` has component)."""
+def _open_pairs(classes: DataFrame, ranges: int, turn: int) -> DataFrame:
+    """Neighbours among the documents that share a key but not a component (``classes`` has component)."""
 
     def keyed(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = index_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, PLACES)).ravel()
@@ -156,12 +161,19 @@ def _open_pairs(classes: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             keys, ids, parts = keyed(batch)
             use = np.flatnonzero(shared.value.has(keys))
-            yield pd.DataFrame({"key": keys[use].view(np.int64), "doc_id": ids[use], "component": parts[use]})
+            # The order in a key's group: four minhashes of another chunk, so that like documents stand together.
+            symbols = np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, CHUNKS, SYMBOLS)
+            order = np.ascontiguousarray(np.roll(symbols, -1 - turn, axis=1)[:, :, :4]).view(np.int64).reshape(-1, CHUNKS)
+            order = np.repeat(order.ravel(), SYMBOLS)
+            yield pd.DataFrame({"key": keys[use].view(np.int64), "order": order[use], "id": ids[use], "part": parts[use]})
 
-    members = saved(source.mapInPandas(send, "key bigint, doc_id bigint, component bigint"), "neardup_open")
-    a = members.select("key", F.col("doc_id").alias("a"), F.col("component").alias("_ca"))
-    b = members.select("key", F.col("doc_id").alias("b"), F.col("component").alias("_cb"))
-    return a.join(b, "key").where("_ca < _cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    members = source.mapInPandas(send, "key bigint, order bigint, id bigint, part bigint")
+    group = Window.partitionBy("key").orderBy("order", "part", "id")
+    after = [F.struct(F.lead("id", i).over(group).alias("id"), F.lead("part", i).over(group).alias("part")) for i in range(1, NEIGHBOURS + 1)]
+    met = members.withColumn("others", F.array(*after))
+    met = met.withColumn("others", F.filter("others", lambda o: o["id"].isNotNull() & (o["part"] != F.col("part"))))
+    pairs = met.select("id", F.explode("others.id").alias("other"))
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
@@ -233,10 +245,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     ranges = ranges_for(spark, classes.count() * PLACES)
     links = _confirmed(_centre_pairs(classes, ranges), classes, docs, words, threshold)
     found = components(links)
-    labelled = classes.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    late = _confirmed(_open_pairs(labelled, ranges), classes, docs, words, threshold)
-    if late.limit(1).count():
-        found = components(links.union(late))
+    for turn in range(TURNS):
+        labelled = classes.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        late = _confirmed(_open_pairs(labelled, ranges, turn), classes, docs, words, threshold)
+        if not late.limit(1).count():
+            break
+        links = links.union(late)
+        found = components(links)
     return _spread(signed, classes, found)
 
 

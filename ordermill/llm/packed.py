@@ -60,13 +60,14 @@ def ranges_for(spark: SparkSession, keys: int) -> int:
 
 def pack(column: np.ndarray) -> bytes:
     """An array as compressed bytes, first bytes of all numbers first, which packs small and sorted numbers well."""
-    planes = np.ascontiguousarray(np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    rows = np.ascontiguousarray(column).reshape(len(column), int(np.prod(column.shape[1:])))
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(rows.view(np.uint8).T).tobytes())
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
+def unpack(data: bytes, kind: type, width: int = 1) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    rows = np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize * width, -1).T).view(kind)
+    return rows if width > 1 else rows.ravel()
 
 
 def deal(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pd.DataFrame:
@@ -81,9 +82,10 @@ def deal(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(rows)
 
 
-def joined(column: pd.Series, kind: type) -> np.ndarray:
-    """The packed arrays of several rows as one."""
-    return np.concatenate([unpack(data, kind) for data in column] or [np.zeros(0, kind)])
+def joined(column: pd.Series, kind: type, width: int = 1) -> np.ndarray:
+    """The packed arrays of several rows as one (two-dimensional if ``width`` numbers belong together)."""
+    empty = np.zeros((0, width) if width > 1 else 0, kind)
+    return np.concatenate([unpack(data, kind, width) for data in column] or [empty])
 
 
 class Filter:

@@ -182,5 +182,6 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
             rows.append((len(words), len(words) - len(kept), sha256(b" ".join(kept)).hexdigest()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
 
-    cleaned = docs.join(spans, "_id", "left").select("doc_id", remove("text", "spans").alias("r"))
+    # The spans grow with the corpus, so they are merged with the texts, never broadcast.
+    cleaned = docs.join(spans.hint("merge"), "_id", "left").select("doc_id", remove("text", "spans").alias("r"))
     return cleaned.select("doc_id", "r.n_words", "r.n_removed", "r.kept_sha256")
