@@ -38,6 +38,8 @@ SYMBOLS = 5
 PLACES = CHUNKS * SYMBOLS
 #: Largest signature distance at which a common key is certain; a similarity of 0.8 gives 16 on average.
 FARTHEST = 2 * CHUNKS - 1
+#: Centres that a document is compared with at first.
+CENTRES = 8
 #: Following documents compared with each one in an open key, and turns at most.
 NEIGHBOURS = 4
 TURNS = 4
@@ -125,7 +127,10 @@ def _centre_pairs(classes: DataFrame, ranges: int) -> DataFrame:
         return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
     sent = classes.select("doc_id", "signature").mapInPandas(send, "part int, keys binary, ids binary, others binary")
-    return sent.groupBy("part").applyInPandas(pair, "a bigint, b bigint").distinct()
+    met = sent.groupBy("part").applyInPandas(pair, "a bigint, b bigint").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    # In a large group every key can have another centre; the likeliest few are tried, open keys take the rest.
+    likeliest = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))
+    return met.withColumn("_place", likeliest).where(F.col("_place") <= CENTRES).select("a", "b")
 
 
 def _open_pairs(classes: DataFrame, ranges: int, turn: int) -> DataFrame:
