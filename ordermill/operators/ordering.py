@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 250_000
 MAX_RANGES = 1024
+#: Small tables are cut as well, so that they are sorted in parallel.
+LEAST_RANGES = 8
 SAMPLE_PER_RANGE = 20
 
 
@@ -59,7 +61,7 @@ def range_number(
     names = [f"_k{i}" for i in range(len(order))]
     values = df.select(*[k.column.alias(n) for k, n in zip(order, names, strict=True)])
     rows = values.count()
-    ranges = min(max_ranges, rows // rows_per_range + 1)
+    ranges = min(max_ranges, max(rows // rows_per_range + 1, min(LEAST_RANGES, rows)))
     if ranges == 1:
         return F.lit(0)
     share = min(1.0, SAMPLE_PER_RANGE * ranges / rows)

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import RUN_COLUMNS, RUNS, SALES, SALES_COLUMNS
 
-_VERSION = re.compile(r"^v(\d{8})(?:_(.*))?$")
+_VERSION = re.compile(r"^v(\d{8})(?:_(.*?))?(?:\.[0-9a-f]{8})?$")
+
+
+def version_name(number: int, tag: str = "") -> str:
+    """Folder name for one attempt to publish a version.
+
+    Every attempt has a name of its own, so what a failed one left behind
+    never stands in the way of the next; readers skip folders without marker.
+    """
+    return f"v{number:08d}" + (f"_{tag}" if tag else "") + f".{secrets.token_hex(4)}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,7 +106,7 @@ class VersionedTable:
         """
         cur = self.current()
         number = (cur[0] if cur else 0) + 1
-        path = f"{self.root}/v{number:08d}" + (f"_{tag}" if tag else "")
+        path = f"{self.root}/{version_name(number, tag)}"
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
         fs, p = _fs(self.spark, f"{path}/_SUCCESS")
@@ -115,8 +124,7 @@ class VersionedTable:
         """Write ``df`` as the next version; it becomes current only when the write commits."""
         cur = self.current()
         number = (cur[0] if cur else 0) + 1
-        name = f"v{number:08d}" + (f"_{tag}" if tag else "")
-        path = f"{self.root}/{name}"
+        path = f"{self.root}/{version_name(number, tag)}"
         df.write.mode("errorifexists").parquet(path)
         return path
 

@@ -97,3 +97,23 @@ def test_write_table_and_record_run(spark, small_dir, scratch):
     record_run(spark, f"{scratch}/l", "job_20240101000000_abcdef", "failed", "manual", dt.datetime(2024, 1, 1), error="boom")
     r = Ledger(spark, f"{scratch}/l").read().first()
     assert r["status"] == "failed" and r["records_extracted"] == 0 and r["error_message"] == "boom"
+
+
+def test_publishing_works_again_after_failed_writes(spark, scratch):
+    from ordermill.plans.store import VersionedTable
+    from ordermill.schema import SALES
+    from ordermill.sinks.files import CsvFolder
+
+    good = spark.createDataFrame([(1, "p", None, 1, None, None, None, None)], SALES)
+    broken = good.withColumn("product", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+    for table in (VersionedTable(spark, f"{scratch}/t"), CsvFolder(spark, f"{scratch}/c", SALES)):
+        for expected in (1, 2):
+            with pytest.raises(Exception, match="stopped on purpose"):
+                table.publish(broken, tag="step-1")
+            table.publish(good, tag="step-1")
+            assert table.current()[:2] == (expected, "step-1") and table.read().count() == 1
+    parts = VersionedTable(spark, f"{scratch}/p")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        parts.publish_parts({"a": good, "b": broken})
+    parts.publish_parts({"a": good, "b": good})
+    assert len(parts.versions()) == 1 and parts.read_part("b", SALES).count() == 1

@@ -57,6 +57,6 @@ def test_sorted_listing_has_no_window_over_all_rows(no_aqe, small_dir):
     windows = re.findall(r"Window \[.*\], \[(.*?)\], \[(.*?)\]\s*$", text, flags=re.M)
     assert windows
     for partition, order in windows:
-        # A window without a partition may only run over the per-partition row counts.
-        assert partition.strip() or order.startswith("_pid"), (partition, order)
-    assert "rangepartitioning" in text
+        # A window without a partition may only run over the per-range row counts.
+        assert partition.strip() or order.startswith("_range"), (partition, order)
+    assert re.search(r"hashpartitioning\(_range", text)
