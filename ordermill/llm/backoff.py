@@ -258,9 +258,19 @@ def _count_pairs(rows: pd.DataFrame, words: Words, asked: Filter, ranges: int) -
 
     log_c = np.log10(np.maximum(c, 1))
     unseen = c == 0
-    features = [n, n * (c_w > 0), n * np.log10(c_w + 0.1), n * np.log10(np.maximum(c_w, 1)), n * unseen * np.log10(p_w)]
-    features += [n * (c == r) for r in range(1, DISCOUNTED + 1)] + [n * (c > DISCOUNTED), n * log_c * (c > DISCOUNTED)]
-    per_row = np.stack([np.bincount(at, weights=x, minlength=len(ids)) for x in features], axis=1)
+
+    def features() -> Iterator[np.ndarray]:  # one at a time, as a range can hold millions of pairs
+        yield n
+        yield n * (c_w > 0)
+        yield n * np.log10(c_w + 0.1)
+        yield n * np.log10(np.maximum(c_w, 1))
+        yield n * unseen * np.log10(p_w)
+        for r in range(1, DISCOUNTED + 1):
+            yield n * (c == r)
+        yield n * (c > DISCOUNTED)
+        yield n * log_c * (c > DISCOUNTED)
+
+    per_row = np.stack([np.bincount(at, weights=x, minlength=len(ids)) for x in features()], axis=1)
     used = per_row[:, 0] > 0
     out = [_sums("doc", ids[used].view(np.uint64), per_row[used], ranges)]
 
