@@ -9,7 +9,7 @@ from ordermill.functions.numbers import (
     to_bigint,
     whole_number,
 )
-from ordermill.functions.dates import iso_text, parse_timestamp
+from ordermill.functions.dates import iso_text, now_utc, parse_timestamp, time_literal
 
 __all__ = [
     "NA_TOKENS",
@@ -24,4 +24,6 @@ __all__ = [
     "round_exact",
     "parse_timestamp",
     "iso_text",
+    "now_utc",
+    "time_literal",
 ]

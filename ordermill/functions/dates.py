@@ -8,6 +8,8 @@ including impossible calendar dates such as 2024-02-30, is null.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def timestamp_from_stripped(s: Column) -> Column:
 
 def iso_text(ts: Column) -> Column:
     """ISO 8601 text ``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+    text = F.replace(ts.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+    micros = F.split_part(text, F.lit("."), F.lit(2))
+    return F.when(micros == "", text).otherwise(F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(micros, 6, "0")))
+
+
+def time_literal(value: _dt.datetime) -> Column:
+    """A constant timestamp_ntz that no session or machine time zone shifts; an aware time is taken in UTC."""
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def now_utc() -> Column:
+    """The time at which the query is defined, in UTC."""
+    return time_literal(_dt.datetime.now(_dt.timezone.utc))

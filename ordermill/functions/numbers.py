@@ -17,7 +17,7 @@ from ordermill.functions.text import strip
 # Decimal or exponent notation with an optional sign, ASCII digits only.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Whole-number text with an optional sign (no point, no exponent).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 _BIGINT_MAX = 9223372036854775807

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import (
+    now_utc,
     na_to_null,
     parse_timestamp,
     round_cents,
@@ -407,7 +408,7 @@ def transform_profiled(
         (
             F.col("p_created")
             if "created_at" in raw.columns
-            else (now if now is not None else F.current_timestamp()).cast("timestamp_ntz")
+            else (now if now is not None else now_utc()).cast("timestamp_ntz")
         ).alias("created_at"),
     )
 
@@ -507,5 +508,5 @@ def fill_defaults(df: DataFrame, now: Column | None = None) -> DataFrame:
     if "category" not in df.columns:
         added["category"] = F.lit(DEFAULT_CATEGORY)
     if "created_at" not in df.columns:
-        added["created_at"] = (now if now is not None else F.current_timestamp()).cast("timestamp_ntz")
+        added["created_at"] = (now if now is not None else now_utc()).cast("timestamp_ntz")
     return df.withColumns(added) if added else df

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.functions import parse_timestamp, round_exact, strip
+from ordermill.functions import now_utc, parse_timestamp, round_exact, strip
 from ordermill.operators.ordering import with_position
 from ordermill.operators.validation import patch_error, strict_checks
 from ordermill.plans.store import as_sales
@@ -23,7 +23,7 @@ from ordermill.schema import SALES_COLUMNS
 
 
 def _stamp(updated_at: Column | None) -> Column:
-    return (updated_at if updated_at is not None else F.current_timestamp()).cast("timestamp_ntz")
+    return (updated_at if updated_at is not None else now_utc()).cast("timestamp_ntz")
 
 
 def last_per_key(rows: DataFrame, order: Sequence[str], key: str = "order_id", first: bool = False) -> DataFrame:
@@ -249,15 +249,16 @@ def update_records(
     folded = fold_patches(patches)
     t, p = table.alias("t"), folded.alias("p")
     matched = t.join(p, "order_id", "inner")
-    price = F.coalesce(round_exact(F.col("p.price"), 2), F.col("t.price").cast("double"))
+    new_price = round_exact(F.col("p.price"), 2).try_cast("decimal(18,2)")
+    price = F.when(F.col("p.price").isNotNull(), new_price).otherwise(F.col("t.price").cast("decimal(18,2)"))
     qty = F.coalesce(F.col("p.quantity"), F.col("t.quantity"))
     patched = matched.select(
         "order_id",
         F.coalesce(strip(F.col("p.product")), F.col("t.product")).alias("product"),
         F.col("t.category").alias("category"),
         qty.cast("bigint").alias("quantity"),
-        price.try_cast("decimal(18,2)").alias("price"),
-        round_exact(qty * price, 2).try_cast("decimal(28,2)").alias("total_price"),
+        price.alias("price"),
+        (qty.cast("decimal(19,0)") * price).try_cast("decimal(28,2)").alias("total_price"),
         F.col("t.created_at").alias("created_at"),
         (F.col("p.requested_at") if updated_at is None else _stamp(updated_at))
         .cast("timestamp_ntz")

@@ -9,12 +9,13 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.operators.cleaning import ON_INVALID, clean_feed, transform_profiled
-from ordermill.operators.mutations import upsert_fields
+from ordermill.functions import now_utc
+from ordermill.operators.cleaning import FILE_ORDER, ON_INVALID, clean_feed, transform_profiled
+from ordermill.operators.mutations import append_new, last_per_key, upsert_fields
 from ordermill.operators.quality import quality_profile
 from ordermill.plans.etl import as_text_feed
 from ordermill.plans.store import VersionedTable, as_sales
@@ -57,10 +58,8 @@ def _extract(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
     if cfg.source == "feed_table":
         return as_text_feed(spark.read.parquet(cfg.path))
     if cfg.source == "csv_files":
-        raw = read_csv_raw(spark, cfg.path)
-        return raw.withColumn("batch_id", F.dense_rank().over(Window.orderBy("source_file")).cast("bigint")).drop(
-            "source_file"
-        )
+        # Files count in the order of their names.
+        return read_csv_raw(spark, cfg.path).withColumnRenamed("source_file", "batch_id")
     payloads = spark.read.parquet(cfg.path)
     if cfg.source == "json_uploads":
         rows, _ = payload_sources.parse_json_payloads(payloads)
@@ -78,13 +77,13 @@ def _extract(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
 
 def _transform(raw: DataFrame, cfg: PipelineConfig) -> tuple[DataFrame, float]:
     if cfg.transform == "clean":
-        rows = clean_feed(raw, F.current_timestamp().cast("timestamp_ntz"))
+        rows = clean_feed(raw, now_utc())
         return rows, None
     if cfg.transform == "profiled":
         if cfg.on_invalid not in ON_INVALID:
             raise ValueError(f"on_invalid must be one of {ON_INVALID}")
         rows = transform_profiled(raw, cfg.on_invalid).withColumn(
-            "updated_at", F.current_timestamp().cast("timestamp_ntz")
+            "updated_at", now_utc()
         )
         score = quality_profile(raw, checked=cfg.on_invalid != "unchecked").first()["quality_score"]
         return rows, score
@@ -92,7 +91,12 @@ def _transform(raw: DataFrame, cfg: PipelineConfig) -> tuple[DataFrame, float]:
 
 
 def run_pipeline(spark: SparkSession, cfg: PipelineConfig, table: VersionedTable) -> dict:
-    """Extract, transform and load; returns the stage-labelled result instead of raising."""
+    """Extract, transform and load; returns the stage-labelled result instead of raising.
+
+    Rows without a key are never loaded. Of rows with the same key the first in
+    file order is appended, and the last one updates the table; ``replace``
+    loads them all. ``records_loaded`` counts the rows that reached the table.
+    """
     t0 = time.monotonic()
     out = {f: None for f in RESULT.fieldNames()}
     out.update(name=cfg.name, status="completed")
@@ -102,25 +106,27 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig, table: VersionedTable
         out["records_extracted"] = raw.count()
         stage = "transform"
         rows, score = _transform(raw, cfg)
-        rows = as_sales(rows)
+        order = [c for c in FILE_ORDER if c in rows.columns]
         out["records_transformed"] = rows.count()
         out["quality_score"] = score
         stage = "load"
         if cfg.load_mode not in LOAD_MODES:
             raise ValueError(f"load_mode must be one of {LOAD_MODES}, got {cfg.load_mode!r}")
-        current = table.read()
+        current, counts = table.read(), Observation()
+        rows = rows.where(F.col("order_id").isNotNull())
         if cfg.load_mode == "replace":
-            new = rows
+            new = as_sales(rows).observe(counts, F.count(F.lit(1)).alias("rows_loaded"))
         elif cfg.load_mode == "append":
-            new = current.unionByName(rows.join(current.select("order_id"), "order_id", "left_anti").dropDuplicates(["order_id"]))
+            batch = last_per_key(rows, order, first=True) if order else rows
+            new, _ = append_new(current, batch, observation=counts)
         else:
-            batch = rows.withColumn("_seq", F.monotonically_increasing_id())
-            new, _ = upsert_fields(current, batch, ["_seq"])
+            new, _ = upsert_fields(current, rows, order or ["order_id"], observation=counts)
         path = table.publish(new)
         out["table_path"] = path
-        out["records_loaded"] = out["records_transformed"]
+        loaded = counts.get
+        out["records_loaded"] = loaded["rows_loaded"] if "rows_loaded" in loaded else loaded["keys_loaded"] + loaded["keys_updated"]
     except Exception as exc:
-        out.update(status="failed", failed_stage=stage, error=f"{stage}: {exc}"[:2000])
+        out.update(status="failed", failed_stage=stage, error=f"{stage}: {exc}")
     out["duration_seconds"] = round(time.monotonic() - t0, 3)
     return out
 

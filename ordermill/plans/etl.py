@@ -21,9 +21,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions import time_literal
 from ordermill.operators.cleaning import first_lines, normalised_columns
 from ordermill.operators.quality import quality_report, report_from_firsts
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
@@ -82,7 +83,7 @@ def run_etl(
     run_id = new_run_id(started)
     t0 = time.monotonic()
     try:
-        firsts = first_lines(as_text_feed(feed), normalised_columns(F.lit(started).cast("timestamp_ntz")))
+        firsts = first_lines(as_text_feed(feed), normalised_columns(time_literal(started)))
         obs = Observation(f"etl_{run_id}")
         observed = firsts.observe(
             obs,
@@ -104,33 +105,34 @@ def run_etl(
             "quality_percentage": round(valid / total * 100, 1) if total else 0.0,
             "issues": _issues(duplicates, invalid - duplicates),
         }
-        ledger.append(
-            run_row(
-                spark,
-                run_id,
-                "completed",
-                triggered_by,
-                started,
-                clock(),
-                extracted=total,
-                transformed=valid,
-                loaded=valid,
-                valid=valid,
-                invalid=invalid,
-                score=counts["quality_score"],
-                duration=duration,
-                issues=counts["issues"],
-            )
-        )
-        return RunResult(run_id, "completed", path, counts, duration)
     except Exception as exc:
         duration = round(time.monotonic() - t0, 3)
         ledger.append(
             run_row(
-                spark, run_id, "failed", triggered_by, started, clock(), duration=duration, error=str(exc)[:2000]
+                spark, run_id, "failed", triggered_by, started, clock(), duration=duration, error=str(exc)
             )
         )
         raise
+    # The new table is live from here on, so trouble with the ledger is not logged as a failed run.
+    ledger.append(
+        run_row(
+            spark,
+            run_id,
+            "completed",
+            triggered_by,
+            started,
+            clock(),
+            extracted=total,
+            transformed=valid,
+            loaded=valid,
+            valid=valid,
+            invalid=invalid,
+            score=counts["quality_score"],
+            duration=duration,
+            issues=counts["issues"],
+        )
+    )
+    return RunResult(run_id, "completed", path, counts, duration)
 
 
 def seed_if_empty(
@@ -151,6 +153,21 @@ def batch_quality_reports(feed: DataFrame, by: str = "batch_id") -> DataFrame:
     return quality_report(as_text_feed(feed), by=[by])
 
 
+def digits_of(ts: Column) -> Column:
+    """YYYYMMDDHHMMSS of a zone-less time."""
+    return F.regexp_replace(F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19), "[^0-9]", "")
+
+
+def file_run_id() -> Column:
+    """Run id of a file, from its arrival time and id."""
+    return F.concat(
+        F.lit("job_"),
+        F.coalesce(digits_of(F.col("received_at")), F.lit("00000000000000")),
+        F.lit("_"),
+        F.lower(F.substring(F.hex(F.xxhash64("batch_id")), -6, 6)),
+    )
+
+
 def ledger_rows_for_files(
     reports: DataFrame, files: DataFrame, started: _dt.datetime, triggered_by: str = "schedule"
 ) -> DataFrame:
@@ -161,15 +178,9 @@ def ledger_rows_for_files(
     """
     first_arrival = files.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
     r = reports.join(first_arrival, "batch_id", "left")
-    run_id = F.concat(
-        F.lit("job_"),
-        F.coalesce(F.date_format("received_at", "yyyyMMddHHmmss"), F.lit("00000000000000")),
-        F.lit("_"),
-        F.lower(F.substring(F.hex(F.xxhash64("batch_id")), -6, 6)),
-    )
-    ts = F.lit(started).cast("timestamp_ntz")
+    ts = time_literal(started)
     return r.select(
-        run_id.alias("id"),
+        file_run_id().alias("id"),
         F.lit("completed").alias("status"),
         F.lit(triggered_by).alias("triggered_by"),
         ts.alias("started_at"),
@@ -205,6 +216,16 @@ def _applied_through(tag: str) -> int | None:
     return int(tag[1:]) if tag.startswith("b") and tag[1:].lstrip("-").isdigit() else None
 
 
+def log_missing_files(feed: DataFrame, ledger: Ledger, started: _dt.datetime) -> None:
+    """Append ledger rows for files of ``feed`` that have none: a run may stop after publishing and before logging."""
+    arrivals = feed.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    missing = arrivals.withColumn("id", file_run_id()).join(ledger.read().select("id"), "id", "left_anti").drop("id")
+    if missing.isEmpty():
+        return
+    lines = feed.join(missing.select("batch_id"), "batch_id", "left_semi")
+    ledger.append(ledger_rows_for_files(batch_quality_reports(lines), missing, started))
+
+
 def ingest_feed_batches(
     spark: SparkSession,
     feed: DataFrame,
@@ -217,8 +238,13 @@ def ingest_feed_batches(
 
     Each step takes up to ``files_per_step`` pending files (all when None),
     publishes one new table version tagged with its last file, then appends
-    one ledger row per file. Returns the current table.
+    one ledger row per file. Rows that a stopped run did not append are made up
+    for first. Returns the current table.
     """
+    before = table.current()
+    applied = _applied_through(before[1]) if before else None
+    if applied is not None:
+        log_missing_files(feed.where(F.col("batch_id") <= F.lit(applied)), ledger, clock())
     while True:
         cur = table.current()
         done = _applied_through(cur[1]) if cur else None

@@ -3,48 +3,49 @@
 Each payload is one row, so decoding is a per-row expression that Spark runs
 in parallel across payloads; records are then exploded. No Python runs.
 
-CSV (RFC 4180): the text is split on double quotes, which alternates
-outside/inside segments. Outside a quoted field, commas and line breaks
-(CR LF, LF or CR) are separators; inside, everything is literal; an empty
-segment between two quoted segments is an escaped quote (``""``). Separators
-are marked with two private-use characters, then split into records and fields.
-
-JSON: the text is parsed into a VARIANT; JSON value types (integer, number,
-string) are read from the variant's own type, so ``"12"`` is not an integer
-and ``12`` is not a string.
+CSV: fields are separated by commas and records by line breaks (CR LF, LF or
+CR). A field that starts with a double quote runs to its closing quote, holds
+separators literally and doubles its quotes; a quote anywhere else is plain
+text. Any character may occur in a field.
+
+JSON: records are parsed into VARIANTs one by one, so only a single record is
+bound by that type's size. JSON value types (integer, number, string) are read
+from the variant's own type, so ``"12"`` is not an integer and ``12`` is not a
+string. Of a key that an object repeats, the last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import na_to_null
 from ordermill.schema import RAW_FIELDS
 
-# Private-use code points that mark field and record breaks while splitting CSV text.
-FIELD_MARK = "\ue000"
-RECORD_MARK = "\ue001"
 BOM = "\ufeff"
 
+# A quoted field (its closing quote may be missing at the end of the text, and text may follow it) or a plain one.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\r\n]*+|\z)|[^,\r\n]*+)'
+CSV_RECORD = rf"(?:\r\n|[\r\n])({CSV_FIELD}(?:,{CSV_FIELD})*+)"
+CSV_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)'
+
 
 def csv_records(content: Column, drop_bom: bool = True) -> Column:
     """CSV text -> array of records, each an array of field texts; blank lines are dropped."""
     text = F.regexp_replace(content, f"^{BOM}", "") if drop_bom else content
-    parts = F.split(text, '"', -1)
-    last = F.size(parts) - 1
+    # Every record then follows a line break, and every field a comma.
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(CSV_RECORD), F.lit(1))
 
-    def segment(p: Column, i: Column) -> Column:
-        outside = F.regexp_replace(F.regexp_replace(p, "\r\n|\r|\n", RECORD_MARK), ",", FIELD_MARK)
-        return (
-            F.when(i % 2 == 1, p)
-            .when((p == "") & (i > 0) & (i < last), F.lit('"'))
-            .otherwise(outside)
-        )
+    def value(field: Column) -> Column:
+        quoted = F.regexp_extract(field, CSV_QUOTED, 1)
+        after = F.substring(field, F.length(quoted) + F.lit(3), F.length(field))
+        return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
-    joined = F.array_join(F.transform(parts, segment), "")
-    records = F.filter(F.split(joined, RECORD_MARK, -1), lambda r: r != "")
-    return F.transform(records, lambda r: F.split(r, FIELD_MARK, -1))
+    def fields(record: Column) -> Column:
+        found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CSV_FIELD})"), F.lit(1))
+        return F.transform(found, value)
+
+    return F.transform(F.filter(records, lambda r: r != ""), fields)
 
 
 def csv_payload_records(
@@ -99,20 +100,48 @@ def parse_csv_payloads(payloads: DataFrame, na_tokens: bool = True) -> tuple[Dat
     return bound, rejected
 
 
+# Strict JSON, with strings of any length.
+JSON_READ = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def _whole_json(spark: SparkSession, text: Column, kind: str, end: str) -> Column:
+    """``text`` as one JSON value of type ``kind``, or null.
+
+    The parser stops after the first value it has read, so the text is put in
+    an array before an end mark: anything after the value then breaks the
+    array or adds to it.
+    """
+    # Without this setting an object that repeats a key is an error.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f", {end}]")), f"array<{kind}>", JSON_READ)
+    return F.get(F.get(F.filter(F.array(both), lambda x: F.size(x) == 2), F.lit(0)), F.lit(0))
+
+
+def json_array(spark: SparkSession, text: Column) -> Column:
+    """The elements of a JSON array as VARIANTs; null when ``text`` is no valid array."""
+    return _whole_json(spark, text, "array<variant>", '["end"]')
+
+
+def json_value(spark: SparkSession, text: Column) -> Column:
+    """A JSON text as VARIANT; null when it is not valid."""
+    return _whole_json(spark, text, "variant", '"end"')
+
+
+def are_objects(elements: Column) -> Column:
+    """Whether an array of VARIANTs is there and holds objects only."""
+    return F.coalesce(
+        F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))), F.lit(False)
+    )
+
+
 def json_records(payloads: DataFrame, keep: tuple[str, ...] = ("payload_id",), text: str = "content") -> DataFrame:
     """Objects of JSON-array texts, one row each, with ``record_no`` from 1.
 
     A text that is not valid JSON or not an array of objects yields no rows.
     Column ``record`` holds each object as a VARIANT.
     """
-    parsed = payloads.select(
-        *keep, F.expr(f"try_variant_get(try_parse_json({text}), '$', 'array<variant>')").alias("_arr")
-    )
-    valid = parsed.where(
-        F.col("_arr").isNotNull()
-        & F.forall("_arr", lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
-    )
-    return valid.select(*keep, F.posexplode("_arr").alias("_i", "record")).select(
+    parsed = payloads.select(*keep, json_array(payloads.sparkSession, F.col(text)).alias("_arr"))
+    return parsed.where(are_objects(F.col("_arr"))).select(*keep, F.posexplode("_arr").alias("_i", "record")).select(
         *keep, (F.col("_i") + 1).cast("bigint").alias("record_no"), "record"
     )
 
@@ -170,11 +199,8 @@ def parse_json_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     other = payloads.where(~F.coalesce(F.col("format") == "json", F.lit(False))).select(
         "payload_id", F.lit("format").alias("reason")
     )
-    broken = (
-        json_payloads.select("payload_id", F.expr("try_variant_get(try_parse_json(content), '$', 'array<variant>')").alias("_a"))
-        .where(F.col("_a").isNull() | ~F.forall("_a", lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))))
-        .select("payload_id", F.lit("unparseable").alias("reason"))
-    )
+    parsed = json_payloads.select("payload_id", json_array(payloads.sparkSession, F.col("content")).alias("_arr"))
+    broken = parsed.where(~are_objects(F.col("_arr"))).select("payload_id", F.lit("unparseable").alias("reason"))
     return rows, other.unionByName(broken)
 
 

@@ -1,10 +1,13 @@
 import csv
 import io
 import json
+import random
+
+from pyspark.sql import functions as F
 
 from ordermill.functions.text import NA_TOKENS
 from ordermill.operators.uploads import conform_schema, import_rows, synthesize_dates
-from ordermill.sources.payloads import parse_csv_payloads, parse_json_payloads
+from ordermill.sources.payloads import csv_records, json_records, parse_csv_payloads, parse_json_payloads, typed_order_fields
 
 UPLOADS = "payload_id long, received_at timestamp_ntz, file_name string, format string, content string"
 FIELDS = ["order_id", "product", "category", "quantity", "price", "created_at"]
@@ -107,3 +110,26 @@ def test_synthesize_dates(spark):
     df = spark.createDataFrame([(i, None, "f.csv", "csv", t) for i, t in enumerate(texts)], UPLOADS)
     got = sorted(tuple(r) for r in synthesize_dates(df).collect())
     assert got == [(0, 1, dt.date(2024, 1, 2)), (0, 2, None), (1, 1, dt.date(2024, 3, 1)), (1, 2, None)]
+
+
+def test_csv_keeps_any_character_and_stray_quotes(spark):
+    pieces = ["a", '"', ",", "\n", "\r\n", chr(0xE000), chr(0xE001), '27" monitor', "é", " ", '""', '"x,y"', "\\"]
+    rng = random.Random(3)
+    texts = ["order_id,product\n" + "".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    for row in df.select("id", csv_records(F.col("t")).alias("r")).collect():
+        expected = [r for r in csv.reader(io.StringIO(texts[row["id"]], newline="")) if r]
+        assert row["r"] == expected, texts[row["id"]]
+
+
+def test_json_records_of_any_size_and_with_repeated_keys(spark):
+    long = F.repeat(F.lit("x"), 70_000_000)
+    texts = spark.range(1).select(
+        F.lit(1).alias("payload_id"),
+        F.concat(F.lit('[{"product":"'), long, F.lit('"},{"product":"'), long, F.lit('"}]')).alias("content"),
+    )
+    odd = ['[{"order_id":1,"order_id":2},{}]', '[{"order_id":1}] x', '[{"order_id":1}],[{"order_id":2}]', "[1]", None]
+    texts = texts.unionByName(spark.createDataFrame([(i + 2, t) for i, t in enumerate(odd)], "payload_id int, content string"))
+    rows = json_records(texts).select("payload_id", "record_no", *typed_order_fields(F.col("record")))
+    got = rows.select("payload_id", "record_no", "order_id", F.length("product")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, None, 70_000_000), (1, 2, None, 70_000_000), (2, 1, 2, None), (2, 2, None, None)]

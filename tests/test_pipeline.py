@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.plans import etl
+from ordermill.plans.configurable import PipelineConfig, run_pipeline
 from ordermill.plans.store import Ledger, VersionedTable
 from ordermill.sources.generate import generate_sales
 
@@ -117,3 +118,36 @@ def test_publishing_works_again_after_failed_writes(spark, scratch):
         parts.publish_parts({"a": good, "b": broken})
     parts.publish_parts({"a": good, "b": good})
     assert len(parts.versions()) == 1 and parts.read_part("b", SALES).count() == 1
+
+
+def test_ingest_logs_files_that_a_stopped_run_did_not(spark, small_dir, scratch):
+    feed = spark.read.parquet(f"{small_dir}/order_feed.parquet")
+    table, ledger = VersionedTable(spark, f"{scratch}/t"), Ledger(spark, f"{scratch}/l")
+
+    class Stopped(Ledger):
+        def append(self, rows):
+            raise RuntimeError("stopped between publishing and logging")
+
+    with pytest.raises(RuntimeError):
+        etl.ingest_feed_batches(spark, feed, table, Stopped(spark, f"{scratch}/l"))
+    etl.ingest_feed_batches(spark, feed, table, ledger)
+    etl.ingest_feed_batches(spark, feed, table, ledger)
+    full = Ledger(spark, f"{scratch}/l2")
+    etl.ingest_feed_batches(spark, feed, VersionedTable(spark, f"{scratch}/t2"), full)
+    columns = ["id", "records_extracted", "records_valid", "quality_score"]
+    assert sorted(ledger.read().select(*columns).collect()) == sorted(full.read().select(*columns).collect())
+
+
+def test_configured_runs_count_what_they_load(spark, scratch):
+    uploads = [(1, "csv", "order_id,product,quantity,price\n7,mug,1,2\n7,cup,3,4\nx,jar,1,1\n8,pan,1,5\n")]
+    spark.createDataFrame(uploads, "payload_id long, format string, content string").write.parquet(f"{scratch}/u")
+    table = VersionedTable(spark, f"{scratch}/t")
+    expected = {"append": (2, "mug"), "upsert": (2, "cup"), "replace": (3, None)}
+    for mode, (loaded, product) in expected.items():
+        config = PipelineConfig(mode, "csv_uploads", f"{scratch}/u", "profiled", "keep", mode)
+        result = run_pipeline(spark, config, table)
+        assert (result["error"], result["records_transformed"], result["records_loaded"]) == (None, 4, loaded)
+        rows = table.read()
+        assert rows.where("order_id is null").isEmpty()
+        if product:
+            assert rows.where("order_id = 7").first()["product"] == product
