@@ -7,12 +7,14 @@ differ in fewer than 2 x ``CHUNKS`` places, then by the pigeonhole principle
 some chunk differs in one place at most; so every chunk is indexed once for
 each place left out, and such pairs always meet under a common key.
 
-Pairs that meet are confirmed on the full sets. First every document is
-compared with one centre per key, which connects most groups without forming
-their pairs. Then the keys that still hold documents of different components
-are opened: their documents are lined up by other minhashes, and neighbours of
-different components are compared, in a new order each turn, until a turn finds
-no link. A key with up to ``NEIGHBOURS`` + 1 documents is compared in full.
+Pairs that meet are confirmed on the full sets, in two steps. First every
+document is compared with a few centres (the smallest ids of its keys), which
+connects most groups without forming their pairs. Keys that then still hold
+documents of different components are open. Their signatures are compared in
+full, block by block; documents that are near another component's form
+clusters, and within a cluster all full sets are compared, again by blocks. Both
+comparisons return connections, one row per document at most, never the pairs.
+So every link between signatures within ``FARTHEST`` counts.
 
 Documents without words (or text) have an empty set and are linked with
 nothing. Rows that repeat an id count as one document. A null id is never
@@ -40,9 +42,11 @@ PLACES = CHUNKS * SYMBOLS
 FARTHEST = 2 * CHUNKS - 1
 #: Centres that a document is compared with at first.
 CENTRES = 8
-#: Following documents compared with each one in an open key, and turns at most.
-NEIGHBOURS = 4
-TURNS = 4
+#: Documents (and shingles) of a group that one task holds at a time, about; larger groups are cut into blocks.
+BLOCK = 1024
+BLOCK_SHINGLES = 1_000_000
+#: Tasks for open keys, for each range of keys.
+PARTS = 8
 #: Bits of the filter for open keys and for ids whose texts are needed: a fixed 2 MB.
 FILTER_BITS = 24
 
@@ -133,52 +137,174 @@ def _centre_pairs(classes: DataFrame, ranges: int) -> DataFrame:
     return met.withColumn("_place", likeliest).where(F.col("_place") <= CENTRES).select("a", "b")
 
 
-def _open_pairs(classes: DataFrame, ranges: int, turn: int) -> DataFrame:
-    """Neighbours among the documents that share a key but not a component (``classes`` has component)."""
+def _open_members(classes: DataFrame, ranges: int) -> DataFrame:
+    """Documents under every key that holds different components, with the key's number of documents (``classes`` has component)."""
 
-    def keyed(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def keyed(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         keys = index_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, PLACES)).ravel()
-        ids = np.repeat(batch["doc_id"].to_numpy(np.int64), PLACES)
-        return keys, ids, np.repeat(batch["component"].to_numpy(np.int64), PLACES)
+        return keys, np.repeat(batch["component"].to_numpy(np.int64), PLACES)
 
     def send_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, _, parts = keyed(batch)
+            keys, parts = keyed(batch)
             order = np.lexsort((parts, keys))
             keys, parts = keys[order], parts[order]
             starts = runs(keys)
-            yield deal(keys[starts[:-1]], ranges, low=parts[starts[:-1]], high=parts[starts[1:] - 1])
+            first = starts[:-1]
+            yield deal(keys[first], ranges, low=parts[first], high=parts[starts[1:] - 1], members=np.diff(starts))
 
     def find_open(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, low, high = joined(rows["keys"], np.uint64), joined(rows["low"], np.int64), joined(rows["high"], np.int64)
+        keys = joined(rows["keys"], np.uint64)
+        low, high, members = (joined(rows[name], np.int64) for name in ("low", "high", "members"))
         order = np.argsort(keys)
-        keys, low, high = keys[order], low[order], high[order]
+        keys, low, high, members = keys[order], low[order], high[order], members[order]
         starts = runs(keys)[:-1]
         several = np.minimum.reduceat(low, starts) < np.maximum.reduceat(high, starts)
-        return pd.DataFrame({"key": keys[starts][several].view(np.int64)})
+        return pd.DataFrame({"key": keys[starts][several].view(np.int64), "members": np.add.reduceat(members, starts)[several]})
 
     source = classes.select("doc_id", "component", "signature")
-    ends = source.mapInPandas(send_ends, "part int, keys binary, low binary, high binary")
-    is_open = filter_of(ends.groupBy("part").applyInPandas(find_open, "key bigint"), FILTER_BITS)
-    shared = classes.sparkSession.sparkContext.broadcast(is_open)
+    ends = source.mapInPandas(send_ends, "part int, keys binary, low binary, high binary, members binary")
+    opened = saved(ends.groupBy("part").applyInPandas(find_open, "key bigint, members bigint"), "neardup_open")
+    shared = classes.sparkSession.sparkContext.broadcast(filter_of(opened.select("key"), FILTER_BITS))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, ids, parts = keyed(batch)
+            keys, parts = keyed(batch)
             use = np.flatnonzero(shared.value.has(keys))
-            # The order in a key's group: four minhashes of another chunk, so that like documents stand together.
-            symbols = np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, CHUNKS, SYMBOLS)
-            order = np.ascontiguousarray(np.roll(symbols, -1 - turn, axis=1)[:, :, :4]).view(np.int64).reshape(-1, CHUNKS)
-            order = np.repeat(order.ravel(), SYMBOLS)
-            yield pd.DataFrame({"key": keys[use].view(np.int64), "order": order[use], "id": ids[use], "part": parts[use]})
+            rows = use // PLACES
+            yield pd.DataFrame({
+                "key": keys[use].view(np.int64), "doc_id": batch["doc_id"].to_numpy(np.int64)[rows],
+                "component": parts[use], "signature": batch["signature"].to_numpy()[rows],
+            })
+
+    return source.mapInPandas(send, "key bigint, doc_id bigint, component bigint, signature binary").join(opened, "key")
+
+
+def _meetings(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Deal each group's documents into blocks, and let every two blocks (and each with itself) meet.
+
+    Adds ``meeting`` and ``side``: -1 and 1 for the two blocks, 0 where a block meets itself.
+    """
+    members = members.withColumn("_own", F.pmod(F.xxhash64("doc_id"), blocks))
+    members = members.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    meeting = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    side = F.signum(F.col("_own") - F.col("_other")).cast("int")
+    return members.withColumn("meeting", meeting).withColumn("side", side).drop("_own", "_other")
+
+
+def _sides(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
+    """The two blocks of every meeting in ``rows``."""
+    rows = rows.sort_values(["meeting", "side"], ignore_index=True)
+    starts = runs(rows["meeting"].to_numpy())
+    for begin, end in zip(starts[:-1], starts[1:], strict=True):
+        met = rows.iloc[begin:end]
+        side = met["side"].to_numpy()
+        yield met[side <= 0], met[side >= 0]
+
+
+def reach(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id in the pairs (a, b), and the smallest one that the pairs connect it with."""
+    ids, places = np.unique(np.r_[a, b], return_inverse=True)
+    x, y = places[: len(a)], places[len(a) :]
+    lowest = np.arange(len(ids))
+    while True:
+        least = np.minimum(lowest[x], lowest[y])
+        fresh = lowest.copy()
+        np.minimum.at(fresh, x, least)
+        np.minimum.at(fresh, y, least)
+        fresh = fresh[fresh]
+        if np.array_equal(fresh, lowest):
+            return ids, ids[lowest]
+        lowest = fresh
+
+
+def _connected(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """The pairs' connections with one row per document at most, instead of the pairs."""
+    a, b = (np.concatenate([p[i] for p in pairs] or [np.zeros(0, np.int64)]) for i in (0, 1))
+    ids, lowest = reach(a, b)
+    return pd.DataFrame({"a": lowest, "b": ids})[ids != lowest]
+
+
+def _near_clusters(classes: DataFrame, ranges: int) -> DataFrame:
+    """doc_id, cluster: documents connected by signatures within ``FARTHEST`` of another component's."""
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = []
+        for left, right in _sides(rows):
+            x, y = (np.frombuffer(b"".join(side["signature"]), np.uint16).reshape(-1, PLACES) for side in (left, right))
+            parts, others = left["component"].to_numpy(), right["component"].to_numpy()
+            ids, other_ids = left["doc_id"].to_numpy(), right["doc_id"].to_numpy()
+            for i in range(0, len(x), 64):
+                distance = np.count_nonzero(x[i : i + 64, None] != y, axis=2)
+                one, two = np.nonzero((distance <= FARTHEST) & (parts[i : i + 64, None] != others))
+                found = _connected([(ids[i + one], other_ids[two])])
+                pairs.append((found["a"].to_numpy(), found["b"].to_numpy()))
+        return _connected(pairs)
+
+    met = _meetings(_open_members(classes, ranges), "key", F.ceil(F.col("members") / BLOCK))
+    met = met.select("meeting", "side", "doc_id", "component", "signature")
+    part = F.pmod("meeting", F.lit(ranges * PARTS)).alias("part")
+    links = saved(met.groupBy(part).applyInPandas(near, "a bigint, b bigint").distinct(), "neardup_near")
+    return components(links).withColumnRenamed("component", "cluster")
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``left`` shares with each set of ``right``."""
+    sets = left + right
+    members = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(members, return_inverse=True, return_counts=True)
+    # What one set has alone is shared with none; the others become columns of a 0/1 matrix, some at a time.
+    column, owner = (np.cumsum(times > 1) - 1)[column][times[column] > 1], owner[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        low, high = np.searchsorted(column, (begin, begin + 1024))
+        has = np.zeros((len(sets), int(column[high - 1]) + 1 - begin), np.float32)
+        has[owner[low:high], column[low:high] - begin] = 1
+        counts += has[: len(left)] @ has[len(left) :].T
+    return counts.astype(np.int64)
+
+
+def _links_in_clusters(clusters: DataFrame, classes: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
+    """Links between different components, from comparing the full sets of each cluster's documents."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = []
+        for left, right in _sides(rows):
+            x, y = ([shingle_set(text, words) for text in side["text"]] for side in (left, right))
+            if not x or not y:
+                continue
+            common = shared_counts(x, y)
+            either = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - common
+            apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+            one, two = np.nonzero((100 * common >= threshold * either) & apart)
+            pairs.append((left["doc_id"].to_numpy()[one], right["doc_id"].to_numpy()[two]))
+        return _connected(pairs)
+
+    members = saved(clusters.join(classes.select("doc_id", "component", "n_shingles"), "doc_id"), "neardup_clusters")
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"), F.sum("n_shingles").alias("_shingles"))
+    blocks = F.ceil(F.greatest(F.col("_n") / BLOCK, F.col("_shingles") / BLOCK_SHINGLES))
+    met = _meetings(members.join(sizes.select("cluster", blocks.alias("_blocks")), "cluster"), "cluster", F.col("_blocks"))
+    met = met.select("meeting", "side", "doc_id", "component").join(_texts_of(docs, members.select("doc_id")), "doc_id")
+    spark = classes.sparkSession
+    shingles = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // BLOCK_SHINGLES + 1)
+    found = met.groupBy(F.pmod("meeting", F.lit(parts)).alias("part")).applyInPandas(compare, "a bigint, b bigint")
+    return saved(found.distinct(), "neardup_late_links")
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``ids``, and of some others."""
+    shared = docs.sparkSession.sparkContext.broadcast(filter_of(ids, FILTER_BITS))
+
+    @F.pandas_udf("boolean")
+    def is_needed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(shared.value.has(batch.to_numpy(np.int64)))
 
-    members = source.mapInPandas(send, "key bigint, order bigint, id bigint, part bigint")
-    group = Window.partitionBy("key").orderBy("order", "part", "id")
-    after = [F.struct(F.lead("id", i).over(group).alias("id"), F.lead("part", i).over(group).alias("part")) for i in range(1, NEIGHBOURS + 1)]
-    met = members.withColumn("others", F.array(*after))
-    met = met.withColumn("others", F.filter("others", lambda o: o["id"].isNotNull() & (o["part"] != F.col("part"))))
-    pairs = met.select("id", F.explode("others.id").alias("other"))
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return docs.where("doc_id is not null").select("doc_id", "text").where(is_needed("doc_id"))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
@@ -211,15 +337,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
     fitting = 100 * F.least("_a.n_shingles", "_b.n_shingles") >= threshold * F.greatest("_a.n_shingles", "_b.n_shingles")
     close = sides(pairs, sizes, "s").where(fitting).where(near("_a.signature", "_b.signature")).select("a", "b")
     close = saved(close, "neardup_pairs")
-    needed = filter_of(close.select(F.explode(F.array("a", "b")).alias("id")), FILTER_BITS)
-    shared = classes.sparkSession.sparkContext.broadcast(needed)
-
-    @F.pandas_udf("boolean")
-    def is_needed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series(shared.value.has(ids.to_numpy(np.int64)))
-
-    texts = docs.where("doc_id is not null").select("doc_id", "text").where(is_needed("doc_id"))
+    texts = _texts_of(docs, close.select(F.explode(F.array("a", "b")).alias("id")))
     return saved(sides(close, texts, "text").where(alike("_a", "_b")).select("a", "b").distinct(), "neardup_links")
 
 
@@ -250,13 +368,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     ranges = ranges_for(spark, classes.count() * PLACES)
     links = _confirmed(_centre_pairs(classes, ranges), classes, docs, words, threshold)
     found = components(links)
-    for turn in range(TURNS):
-        labelled = classes.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        late = _confirmed(_open_pairs(labelled, ranges, turn), classes, docs, words, threshold)
-        if not late.limit(1).count():
-            break
-        links = links.union(late)
-        found = components(links)
+    labelled = classes.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = saved(labelled, "neardup_labelled")
+    late = _links_in_clusters(_near_clusters(labelled, ranges), labelled, docs, words, threshold)
+    found = components(links.union(late))
     return _spread(signed, classes, found)
 
 

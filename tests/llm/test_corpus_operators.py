@@ -106,6 +106,26 @@ def test_near_duplicates(spark):
     assert neardup.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_near_duplicates_at_the_threshold(spark, monkeypatch):
+    """Copies about as like each other as a link needs: every link counts, also between blocks of one group."""
+    monkeypatch.setattr(neardup, "CENTRES", 1)
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    r, base, texts = random.Random(7), words(1, 300).split(), []
+    for _ in range(150):
+        changed = set(r.sample(range(300), r.randint(4, 14)))
+        texts.append(" ".join(f"x{r.random()}" if i in changed else w for i, w in enumerate(base)))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert 10 < len(set(expected)) < 140
+    found = {row["doc_id"]: row["component_id"] for row in neardup.near_duplicates(documents(spark, texts), 4, 80).collect()}
+    assert found == dict(enumerate(expected))
+
+
 def test_fingerprints(spark):
     texts = [words(1, 60), words(1, 60), words(2, 60), None, "", "one"]
     docs = syncmers.with_next_text(documents(spark, texts))
