@@ -192,14 +192,14 @@ def _meetings(members: DataFrame, group: str, blocks: Column) -> DataFrame:
     return members.withColumn("meeting", meeting).withColumn("side", side).drop("_own", "_other")
 
 
-def _sides(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
-    """The two blocks of every meeting in ``rows``."""
-    rows = rows.sort_values(["meeting", "side"], ignore_index=True)
-    starts = runs(rows["meeting"].to_numpy())
+def _sides(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``rows`` of the two blocks of every meeting."""
+    meeting, side = rows["meeting"].to_numpy(), rows["side"].to_numpy()
+    order = np.lexsort((side, meeting))
+    starts = runs(meeting[order])
     for begin, end in zip(starts[:-1], starts[1:], strict=True):
-        met = rows.iloc[begin:end]
-        side = met["side"].to_numpy()
-        yield met[side <= 0], met[side >= 0]
+        met = order[begin:end]
+        yield met[side[met] <= 0], met[side[met] >= 0]
 
 
 def reach(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,16 +229,19 @@ def _near_clusters(classes: DataFrame, ranges: int) -> DataFrame:
     """doc_id, cluster: documents connected by signatures within ``FARTHEST`` of another component's."""
 
     def near(rows: pd.DataFrame) -> pd.DataFrame:
+        signed = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, PLACES)
+        ids, parts = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         pairs = []
         for left, right in _sides(rows):
-            x, y = (np.frombuffer(b"".join(side["signature"]), np.uint16).reshape(-1, PLACES) for side in (left, right))
-            parts, others = left["component"].to_numpy(), right["component"].to_numpy()
-            ids, other_ids = left["doc_id"].to_numpy(), right["doc_id"].to_numpy()
-            for i in range(0, len(x), 64):
-                distance = np.count_nonzero(x[i : i + 64, None] != y, axis=2)
-                one, two = np.nonzero((distance <= FARTHEST) & (parts[i : i + 64, None] != others))
-                found = _connected([(ids[i + one], other_ids[two])])
-                pairs.append((found["a"].to_numpy(), found["b"].to_numpy()))
+            for i in range(0, len(left), 64):
+                some = left[i : i + 64]
+                distance = np.count_nonzero(signed[some, None] != signed[right], axis=2)
+                one, two = np.nonzero((distance <= FARTHEST) & (parts[some, None] != parts[right]))
+                if len(one) > len(some) + len(right):  # keep connections only, so that pairs never pile up
+                    found = _connected([(ids[some[one]], ids[right[two]])])
+                    pairs.append((found["a"].to_numpy(), found["b"].to_numpy()))
+                elif len(one):
+                    pairs.append((ids[some[one]], ids[right[two]]))
         return _connected(pairs)
 
     met = _meetings(_open_members(classes, ranges), "key", F.ceil(F.col("members") / BLOCK))
@@ -271,16 +274,16 @@ def _links_in_clusters(clusters: DataFrame, classes: DataFrame, docs: DataFrame,
     """Links between different components, from comparing the full sets of each cluster's documents."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        texts, ids, parts = rows["text"].to_numpy(), rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         pairs = []
         for left, right in _sides(rows):
-            x, y = ([shingle_set(text, words) for text in side["text"]] for side in (left, right))
-            if not x or not y:
+            if not len(left) or not len(right):
                 continue
+            x, y = ([shingle_set(text, words) for text in texts[side]] for side in (left, right))
             common = shared_counts(x, y)
             either = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - common
-            apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
-            one, two = np.nonzero((100 * common >= threshold * either) & apart)
-            pairs.append((left["doc_id"].to_numpy()[one], right["doc_id"].to_numpy()[two]))
+            one, two = np.nonzero((100 * common >= threshold * either) & (parts[left, None] != parts[right]))
+            pairs.append((ids[left[one]], ids[right[two]]))
         return _connected(pairs)
 
     members = saved(clusters.join(classes.select("doc_id", "component", "n_shingles"), "doc_id"), "neardup_clusters")
