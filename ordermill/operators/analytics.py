@@ -93,6 +93,11 @@ def product_analytics(sales: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.desc("total_revenue"), "product") if ordered else out
 
 
+def _summed_money(c: str) -> Column:
+    """Sum of rounded money as a double; added as decimals, so that it does not depend on the order of rows."""
+    return F.sum(F.col(c).cast("decimal(38,2)")).cast("double")
+
+
 def product_kpis(report: DataFrame) -> DataFrame:
     """Re-aggregate the per-product report: top product, revenue, units, revenue per order.
 
@@ -100,7 +105,7 @@ def product_kpis(report: DataFrame) -> DataFrame:
     """
     agg = report.agg(
         F.min_by("product", F.struct(-F.col("total_revenue"), F.col("product"))).alias("top_product"),
-        F.sum("total_revenue").alias("total_revenue"),
+        _summed_money("total_revenue").alias("total_revenue"),
         F.sum("total_quantity").alias("total_units"),
         F.sum("order_count").alias("_orders"),
         F.count(F.lit(1)).alias("_n"),
@@ -115,7 +120,7 @@ def product_kpis(report: DataFrame) -> DataFrame:
 
 def revenue_share(report: DataFrame) -> DataFrame:
     """Each product's share of the summed revenue in percent, 1 place (exact value, ties to even)."""
-    total = report.agg(F.sum("total_revenue").alias("_total"))
+    total = report.agg(_summed_money("total_revenue").alias("_total"))
     joined = attach_row(report, total)
     share = F.when(
         F.col("_total") != 0, round_exact(F.col("total_revenue") / F.col("_total") * 100.0, 1)
@@ -123,6 +128,39 @@ def revenue_share(report: DataFrame) -> DataFrame:
     return joined.select("product", "total_revenue", share.alias("share"))
 
 
+def monthly_category_trends(sales: DataFrame) -> DataFrame:
+    """Revenue, orders and units per category and month, and the change in revenue from the month before in percent.
+
+    Orders without a time are left out; a null category counts as General.
+    The change is null when the month before has no orders or no revenue.
+    """
+    monthly = (
+        sales.where("created_at is not null")
+        .groupBy(
+            F.coalesce("category", F.lit("General")).alias("category"), F.trunc("created_at", "month").alias("month")
+        )
+        .agg(
+            F.sum("total_price").cast("decimal(38,2)").alias("revenue"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("quantity").cast("bigint").alias("units"),
+        )
+    )
+    by_month = Window.partitionBy("category").orderBy("month")
+    follows = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
+    before = F.when(follows, F.lag("revenue").over(by_month))
+    change = F.try_divide((F.col("revenue") - before).cast("double"), before.cast("double")) * 100.0
+    return monthly.withColumn("change_pct", change)
+
+
+# Reference SQL (DuckDB) over ``{sales}``: monthly revenue per category and its change.
+MONTHLY_CATEGORY_TRENDS_SQL = """
+WITH m AS (SELECT coalesce(category, 'General') AS category, CAST(date_trunc('month', created_at) AS DATE) AS month,
+                  CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units
+           FROM {sales} WHERE created_at IS NOT NULL GROUP BY ALL)
+SELECT m.*, CAST(m.revenue - p.revenue AS DOUBLE) / nullif(CAST(p.revenue AS DOUBLE), 0) * 100.0 AS change_pct
+FROM m LEFT JOIN m p ON p.category = m.category AND p.month = m.month - INTERVAL 1 MONTH"""
+
+
 def product_rank(report: DataFrame) -> DataFrame:
     """Rank 1..n by revenue, then product by code point; ties get different ranks."""
     ranked = with_position(report, [Key(F.col("total_revenue"), descending=True), F.col("product")], "rank")

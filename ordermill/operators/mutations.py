@@ -172,20 +172,14 @@ def insert_records(
             else _stamp(updated_at)
         ).alias("updated_at"),
     )
-    inserted_keys = new_rows.select(F.col("order_id").alias("v_order_id"), F.lit(True).alias("_ins"))
+    # Joined on whole line positions, so that a key with many lines is spread out.
+    inserted_lines = fresh.select("v_order_id", *order, F.lit("inserted").alias("_outcome"))
     outcomes = (
-        ok.join(first.select("v_order_id", "_first"), "v_order_id")
-        .join(inserted_keys, "v_order_id", "left")
+        ok.join(inserted_lines, ["v_order_id", *order], "left")
         .select(
             *order,
             F.col("v_order_id").alias("order_id"),
-            F.when(
-                F.coalesce(F.col("_ins"), F.lit(False))
-                & (F.struct(*order) == F.col("_first")),
-                F.lit("inserted"),
-            )
-            .otherwise(F.lit("conflict"))
-            .alias("outcome"),
+            F.coalesce("_outcome", F.lit("conflict")).alias("outcome"),
         )
     )
     return as_sales(table).unionByName(as_sales(new_rows)), outcomes, rejected

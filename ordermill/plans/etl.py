@@ -29,6 +29,7 @@ from ordermill.operators.cleaning import first_lines, normalised_columns
 from ordermill.operators.quality import quality_report, report_from_firsts
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
 from ordermill.schema import RAW_FIELDS, RUN_COLUMNS, SALES_COLUMNS
+from ordermill.sources.files import read_csv_raw
 
 
 @dataclass
@@ -74,12 +75,14 @@ def run_etl(
     ledger: Ledger,
     triggered_by: str = "manual",
     clock: Callable[[], _dt.datetime] = utc_now,
+    started: _dt.datetime | None = None,
 ) -> RunResult:
     """Full refresh of ``table`` from ``feed``; a failure is logged to the ledger and re-raised.
 
-    The old table stays current unless the new version commits.
+    The old table stays current unless the new version commits. ``started``
+    is the run time when the caller has already used it.
     """
-    started = clock()
+    started = started or clock()
     run_id = new_run_id(started)
     t0 = time.monotonic()
     try:
@@ -135,6 +138,29 @@ def run_etl(
     return RunResult(run_id, "completed", path, counts, duration)
 
 
+def refresh_from_csv_folder(
+    spark: SparkSession,
+    path: str,
+    table: VersionedTable,
+    ledger: Ledger,
+    file_order: Column | None = None,
+    clock: Callable[[], _dt.datetime] = utc_now,
+) -> RunResult:
+    """Full refresh of ``table`` from a folder of raw CSV files whose headers may differ.
+
+    Files count in ``file_order`` (a column over ``source_file``; default: the
+    leading digits of the file name, then the path). Where a header lacks the
+    category it is General, and where it lacks the order time it is the run time.
+    """
+    started = clock()
+    absent = {"category": "General", "created_at": started.strftime("%Y-%m-%d %H:%M:%S.%f")}
+    lines = read_csv_raw(spark, path, absent)
+    name = F.element_at(F.split("source_file", "/"), -1)
+    place = file_order if file_order is not None else F.regexp_extract(name, "^([0-9]+)", 1).try_cast("bigint")
+    feed = lines.withColumn("batch_id", F.struct(place.alias("place"), "source_file"))
+    return run_etl(spark, feed, table, ledger, clock=clock, started=started)
+
+
 def seed_if_empty(
     spark: SparkSession,
     feed: DataFrame,

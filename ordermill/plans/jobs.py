@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, mutations, quality, uploads, validation
+from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, mutations, preview, quality, uploads, validation
 from ordermill.operators.ordering import attach_row, counted
 from ordermill.plans import configurable, etl
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
@@ -373,6 +373,16 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full refresh from the feed would insert, change and delete."""
+    return preview.preview_refresh(_store(spark, folder), as_sales(cleaned_feed(spark, folder)))
+
+
+def monthly_category_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category, with its change from the month before."""
+    return analytics.monthly_category_trends(_store(spark, folder))
+
+
 def seed_if_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Seed the order table from the feed only when it is empty; returns the resulting table."""
     _, table, runs = _workspace(spark, "seed_if_empty", folder)

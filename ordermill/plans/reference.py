@@ -107,6 +107,7 @@ def reference_queries() -> dict[str, str]:
         "revenue_share": expand(analytics.REVENUE_SHARE_SQL, report=_report()),
         "product_rank": expand(analytics.PRODUCT_RANK_SQL, report=_report()),
         "percent_of_leader": expand(analytics.PERCENT_OF_LEADER_SQL, sales=SALES),
+        "monthly_category_trends": expand(analytics.MONTHLY_CATEGORY_TRENDS_SQL, sales=SALES),
         "top_products": expand(analytics.TOP_PRODUCTS_SQL, sales=SALES, top=str(analytics.TOP_DEFAULT)),
         "recent_orders": expand(listing.RECENT_ORDERS_SQL, sales=SALES),
         "read_table": f"SELECT * FROM {SALES}",
