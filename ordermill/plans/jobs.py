@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, mutations, preview, quality, uploads, validation
+from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, matching, mutations, preview, quality, uploads, validation
 from ordermill.operators.ordering import attach_row, counted
 from ordermill.plans import configurable, etl
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
@@ -378,6 +378,11 @@ def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return preview.preview_refresh(_store(spark, folder), as_sales(cleaned_feed(spark, folder)))
 
 
+def match_orders_to_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored order with its catalogue product, category and price check."""
+    return matching.match_orders_to_catalogue(_store(spark, folder), load(spark, folder, "product_catalogue"))
+
+
 def monthly_category_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per category, with its change from the month before."""
     return analytics.monthly_category_trends(_store(spark, folder))
