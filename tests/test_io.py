@@ -40,6 +40,8 @@ def test_json_lines_append_keeps_both(spark, scratch):
     file_sinks.write_json(df.limit(1), f"{scratch}/j", "append")
     back = file_sinks.read_json_folder(spark, f"{scratch}/j").collect()
     assert len(back) == 5 and sorted(tuple(r) for r in back)[:2] == [ROWS[0], ROWS[0]]
+    file_sinks.write_json(df.limit(1), f"{scratch}/j", "replace")
+    assert file_sinks.read_json_folder(spark, f"{scratch}/j").count() == 1
 
 
 def test_export_is_in_key_order_across_files(spark, scratch):
