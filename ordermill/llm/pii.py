@@ -30,8 +30,14 @@ FORMATS = {
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,128}+)(?![A-Za-z0-9])",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
-#: A label, its separator, and the value after it.
-LABELLED = r"""(?<![A-Za-z_])([A-Za-z_]{2,32}+\x20?[=:#]\x20?["']?)([A-Za-z0-9+][A-Za-z0-9@.+/_-]*+)"""
+#: A label with its separator and the quote that may open its value.
+LABEL = r"""(?<![A-Za-z_])[A-Za-z_]{2,32}+\x20?[=:#]\x20?["']?"""
+#: In quotes a value reaches to the closing one, unless blanks and further labels stand between.
+QUOTED = "|".join(rf"(?<={q})(?:[^{q}\s]{{1,128}}+|[^{q}\r\n=:#]{{1,128}}+)(?={q})" for q in "\"'")
+WORD = r"[\p{L}\p{M}\p{N}@+/_-]++(?:\.++[\p{L}\p{M}\p{N}@+/_-]++)*+"
+#: Other values are one word, and go on over blanks and brackets between digits: "(555) 123 4567".
+PLAIN = rf"(?:\(\+?(?=[0-9]))?(?=[\p{{L}}\p{{N}}+]){WORD}(?:(?<=[0-9])[\x20()-]{{1,3}}+(?=[0-9]){WORD})*+"
+LABELLED = f"{LABEL}(?:{QUOTED}|{PLAIN})"
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 CONFIDENT = 0.5
@@ -111,7 +117,7 @@ def with_labelled(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = _fold_spans("", F.split(F.col(text), LABELLED, -1), F.col("_hits"))
 
     def value_span(s: Column) -> Column:
-        label = F.regexp_extract(s["value"], LABELLED, 1)
+        label = F.regexp_extract(s["value"], LABEL, 0)
         value = F.substring(s["value"], F.length(label) + 1, F.length(s["value"]))
         plain = F.lower(F.regexp_replace(label, r"""[\x20"']""", ""))
         return F.struct(
@@ -119,13 +125,47 @@ def with_labelled(docs: DataFrame, text: str = "text") -> DataFrame:
         )
 
     found = F.when(F.size("_hits") > 0, F.transform(whole, value_span)).otherwise(F.array().cast(SPAN))
-    return docs.withColumn("_labelled", F.filter(found, lambda s: s["value"].rlike("[0-9]"))).drop("_hits")
+    return docs.withColumn("_labelled", F.filter(found, lambda s: s["value"].rlike(r"[\p{L}\p{N}]"))).drop("_hits")
 
 
 def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def _first_word(span: Column) -> Column:
+    return span.withField("end", span["start"] + F.length(F.substring_index(span["value"], " ", 1)))
+
+
+def _whole_value(span: Column, others: Column) -> Column:
+    """The text of the longest of ``others`` that starts where ``span`` does, else the span's own."""
+    same = F.filter(others, lambda o: o["start"] == span["start"])
+    longest = F.array_max(F.transform(same, lambda o: F.struct(o["end"].alias("end"), o["value"].alias("value"))))
+    return F.coalesce(longest["value"], span["value"])
+
+
+def _outside(span: Column, others: Column) -> Column:
+    """The parts of a labelled value that none of ``others`` covers; what touches the end of one belongs to it."""
+    inside = F.filter(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+
+    def part(start: Column) -> Column:
+        later = F.filter(inside, lambda o: o["start"] >= start)
+        end = F.least(F.array_min(F.transform(later, lambda o: o["start"])), span["end"])
+        text = F.substring(span["value"], start - span["start"] + 1, end - start)
+        begin = start + F.length(text) - F.length(F.ltrim(text))
+        value = F.trim(text)
+        return F.struct(
+            span["kind"].alias("kind"), begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"),
+            ((start == span["start"]) | (begin > start)).alias("apart"),
+        )
+
+    starts = F.array_distinct(F.concat(F.array(span["start"]), F.transform(inside, lambda o: o["end"])))
+    parts = F.filter(
+        F.transform(F.filter(starts, lambda x: x < span["end"]), part),
+        lambda p: p["apart"] & p["value"].rlike(r"[\p{L}\p{N}]") & ~_overlaps(p, inside),
+    )
+    return F.transform(parts, lambda p: p.dropFields("apart"))
+
+
 def learn_patterns(docs: DataFrame) -> list[str]:
     """Labels that announce personal data, from the whole corpus.
 
@@ -135,8 +175,8 @@ def learn_patterns(docs: DataFrame) -> list[str]:
     found = with_format_spans(with_labelled(docs.select("text")).where(F.size("_labelled") > 0))
     pairs = found.select("_spans", F.explode("_labelled").alias("s")).select(
         F.col("s.kind").alias("label"),
-        F.xxhash64("s.value").alias("value"),
-        _overlaps(F.col("s"), F.col("_spans")).cast("double").alias("seed"),
+        F.xxhash64(_whole_value(F.col("s"), F.col("_spans"))).alias("value"),
+        _overlaps(_first_word(F.col("s")), F.col("_spans")).cast("double").alias("seed"),
     )
     edges = saved(pairs.groupBy("label", "value").agg(F.max("seed").alias("seed")), "pii_patterns")
     support = edges.groupBy("label").agg(F.sum("seed").alias("seeds"), F.count(F.lit(1)).alias("n"))
@@ -169,10 +209,9 @@ def find_pii(docs: DataFrame) -> DataFrame:
     if not patterns:
         return found.withColumnRenamed("_spans", "spans")
     known = F.array(*[F.lit(p) for p in patterns])
-    extra = F.filter(
-        F.col("_labelled"), lambda s: F.array_contains(known, s["kind"]) & ~_overlaps(s, F.col("_spans"))
-    )
-    renamed = F.transform(extra, lambda s: s.withField("kind", F.lit("labelled")))
+    extra = F.filter(F.col("_labelled"), lambda s: F.array_contains(known, s["kind"]))
+    parts = F.flatten(F.transform(extra, lambda s: _outside(s, F.col("_spans"))))
+    renamed = F.transform(parts, lambda s: s.withField("kind", F.lit("labelled")))
     return with_labelled(found).withColumn("spans", F.concat("_spans", renamed)).drop("_spans", "_labelled")
 
 

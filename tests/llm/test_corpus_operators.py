@@ -36,6 +36,22 @@ def test_personal_data(spark):
     assert all(rows[i]["s"] == "" for i in (2, 3, 4, 16)) and rows[2]["r"] is None
 
 
+def labelled(spark, texts):
+    """What only its label gives away, by document."""
+    found = pii.find_pii(documents(spark, texts)).select("doc_id", "text", "spans").collect()
+    return {r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "labelled"] for r in found}
+
+
+def test_labelled_values_are_whole(spark):
+    # Made-up numbers and names.
+    texts = [f"phone: +1 (555) 010-{i}" for i in range(2000, 2020)]
+    values = ["(555) 123-4567", "555 123 4567", "hunter", "José", '"Jane Doe"', "555 123 4567 10.0.0.1"]
+    found = labelled(spark, texts + [f"phone: {v}. Thanks, 2 of us" for v in values])
+    assert [found[20 + i] for i in range(5)] == [[v.strip('"')] for v in values[:5]]
+    assert found[25] == ["555 123 4567"]
+    assert not any(found[i] for i in range(20))
+
+
 def test_quality(spark):
     r = random.Random(4)
     plain = words(0, 40).split()
