@@ -42,9 +42,8 @@ LABELLED = f"{LABEL}(?:{QUOTED}|{PLAIN})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 CONFIDENT = 0.5
 ROUNDS = 3
-#: A pattern needs this many different seed values, and this share of them all: at most 1 / MIN_SHARE patterns exist.
+#: A pattern needs this many different seed values.
 MIN_SEEDS = 3
-MIN_SHARE = 1e-4
 
 
 def _fold_spans(kind: str, gaps: Column, hits: Column) -> Column:
@@ -166,23 +165,24 @@ def _outside(span: Column, others: Column) -> Column:
     return F.transform(parts, lambda p: p.dropFields("apart"))
 
 
-def learn_patterns(docs: DataFrame) -> list[str]:
-    """Labels that announce personal data, from the whole corpus.
-
-    Label and value score each other: a label by the mean score of its
-    different values, a value by its best label; seeds keep the score 1.
-    """
+def labelled_values(docs: DataFrame) -> DataFrame:
+    """_text (a hash), label, value (a hash), seed (1 if its format gives it away) for all labelled values."""
     found = with_format_spans(with_labelled(docs.select("text")).where(F.size("_labelled") > 0))
-    pairs = found.select("_spans", F.explode("_labelled").alias("s")).select(
+    return found.select(F.xxhash64("text").alias("_text"), "_spans", F.explode("_labelled").alias("s")).select(
+        "_text",
         F.col("s.kind").alias("label"),
         F.xxhash64(_whole_value(F.col("s"), F.col("_spans"))).alias("value"),
         _overlaps(_first_word(F.col("s")), F.col("_spans")).cast("double").alias("seed"),
     )
+
+
+def trusted_labels(pairs: DataFrame) -> DataFrame:
+    """Labels that announce personal data, from all labelled values of the corpus.
+
+    Label and value score each other: a label by the mean score of its
+    different values, a value by its best label; seeds keep the score 1.
+    """
     edges = saved(pairs.groupBy("label", "value").agg(F.max("seed").alias("seed")), "pii_patterns")
-    support = edges.groupBy("label").agg(F.sum("seed").alias("seeds"), F.count(F.lit(1)).alias("n"))
-    seeds = support.agg(F.sum("seeds")).first()[0] or 0.0
-    if seeds < MIN_SEEDS:
-        return []
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
         labels = scored.groupBy("label").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
@@ -190,12 +190,10 @@ def learn_patterns(docs: DataFrame) -> list[str]:
         scored = edges.join(values, "value").select(
             "label", "value", "seed", F.greatest("seed", F.col("best") * F.col("best")).alias("score")
         )
-    trusted = (
-        scored.groupBy("label")
-        .agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum("seed").alias("seeds"))
-        .where((F.col("trust") >= CONFIDENT) & (F.col("seeds") >= max(MIN_SEEDS, seeds * MIN_SHARE)))
+    trusted = scored.groupBy("label").agg(
+        (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum("seed").alias("seeds")
     )
-    return sorted(r["label"] for r in trusted.select("label").collect())
+    return trusted.where((F.col("trust") >= CONFIDENT) & (F.col("seeds") >= MIN_SEEDS)).select("label")
 
 
 def find_pii(docs: DataFrame) -> DataFrame:
@@ -204,15 +202,16 @@ def find_pii(docs: DataFrame) -> DataFrame:
     Base kinds come first in their order, then ``secret``, then ``labelled``
     for what only the learned labels reveal (never overlapping the others).
     """
-    patterns = learn_patterns(docs)
-    found = with_format_spans(docs)
-    if not patterns:
-        return found.withColumnRenamed("_spans", "spans")
-    known = F.array(*[F.lit(p) for p in patterns])
-    extra = F.filter(F.col("_labelled"), lambda s: F.array_contains(known, s["kind"]))
+    pairs = saved(labelled_values(docs), "pii_labelled")
+    trusted = saved(trusted_labels(pairs), "pii_labels")
+    # Which trusted labels a text has depends on the text only, so its hash is the key.
+    known = saved(pairs.join(trusted, "label").groupBy("_text").agg(F.collect_set("label").alias("_known")), "pii_known")
+    found = with_format_spans(docs).withColumn("_text", F.xxhash64("text")).join(known, "_text", "left")
+    extra = F.filter(F.col("_labelled"), lambda s: F.array_contains("_known", s["kind"]))
     parts = F.flatten(F.transform(extra, lambda s: _outside(s, F.col("_spans"))))
     renamed = F.transform(parts, lambda s: s.withField("kind", F.lit("labelled")))
-    return with_labelled(found).withColumn("spans", F.concat("_spans", renamed)).drop("_spans", "_labelled")
+    spans = F.when(F.col("_known").isNull(), F.col("_spans")).otherwise(F.concat("_spans", renamed))
+    return with_labelled(found).withColumn("spans", spans).drop("_spans", "_labelled", "_known", "_text")
 
 
 def is_kind(kind: str) -> Callable[[Column], Column]:

@@ -52,6 +52,13 @@ def test_labelled_values_are_whole(spark):
     assert not any(found[i] for i in range(20))
 
 
+def test_rare_labels_count_in_a_large_corpus(spark):
+    # Made-up addresses and a made-up password.
+    many = [" ".join(f"host: 10.{i // 250}.{i % 250}.{j}" for j in range(50)) for i in range(1000)]
+    few = [f"badge: u{i}@example.com" for i in range(4)]
+    assert labelled(spark, [*many, *few, "badge: hunter"])[1004] == ["hunter"]
+
+
 def test_quality(spark):
     r = random.Random(4)
     plain = words(0, 40).split()
