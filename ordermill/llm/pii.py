@@ -42,8 +42,8 @@ LABELLED = f"{LABEL}(?:{QUOTED}|{PLAIN})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 CONFIDENT = 0.5
 ROUNDS = 3
-#: A pattern needs this many different seed values.
-MIN_SEEDS = 3
+#: A pattern needs this many different values that are seeds or known from other patterns.
+MIN_KNOWN = 3
 
 
 def _fold_spans(kind: str, gaps: Column, hits: Column) -> Column:
@@ -191,9 +191,9 @@ def trusted_labels(pairs: DataFrame) -> DataFrame:
             "label", "value", "seed", F.greatest("seed", F.col("best") * F.col("best")).alias("score")
         )
     trusted = scored.groupBy("label").agg(
-        (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum("seed").alias("seeds")
+        (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.count_if(F.col("score") >= CONFIDENT).alias("known")
     )
-    return trusted.where((F.col("trust") >= CONFIDENT) & (F.col("seeds") >= MIN_SEEDS)).select("label")
+    return trusted.where((F.col("trust") >= CONFIDENT) & (F.col("known") >= MIN_KNOWN)).select("label")
 
 
 def find_pii(docs: DataFrame) -> DataFrame:

@@ -59,6 +59,15 @@ def test_rare_labels_count_in_a_large_corpus(spark):
     assert labelled(spark, [*many, *few, "badge: hunter"])[1004] == ["hunter"]
 
 
+def test_labels_are_learned_from_discovered_values(spark):
+    # Made-up addresses and badge numbers.
+    texts = [f"contact: u{i}@example.com" for i in range(40)] + [f"contact: B-{i}" for i in range(5)]
+    texts += [f"badge: B-{i}" for i in range(6)] + [f"colour: red{i}" for i in range(6)]
+    found = labelled(spark, texts)
+    assert found[50] == ["B-5"]  # no other label has it
+    assert not any(found[i] for i in range(51, 57))
+
+
 def test_quality(spark):
     r = random.Random(4)
     plain = words(0, 40).split()
