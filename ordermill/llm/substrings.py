@@ -25,25 +25,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import saved
+from ordermill.llm.common import saved, word_count
 from ordermill.llm.packed import Filter, deal, filter_of, joined, mixed, ranges_for, runs, split_words, window_hashes, word_hashes
 
-PAIR_ROUNDS = 2
+PAIR_ROUNDS = 4
 #: The filter of shared symbols: a fixed 16 MB. When it fills up, more windows are compared.
 FILTER_BITS = 27
 NO_ID = -(1 << 63)
 
 
-def symbols(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of all symbols of several words, and the stretch [low, high) of words that decided each."""
+def symbols(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the symbols for windows of ``size`` words, and the stretch [low, high) of words that decided each.
+
+    Stretches are a third of a window at least: shorter ones are often shared without a repeated window.
+    """
     starts = runs(hashes)
     begin, end = starts[:-1], starts[1:]
     length = end - begin
     names = np.where(length > 1, mixed(hashes[begin] + length.astype(np.uint64)), hashes[begin])
     # A run (or single word) ends where another word begins, so one word more on both sides decided it.
     low, high = begin - 1, end + 1
-    several = length > 1
-    for turn in range(PAIR_ROUNDS):
+    new, found = length > 1, []
+    for turn in range(PAIR_ROUNDS + 1):
+        # At the text's ends a symbol was also decided by the end, which no window holds.
+        use = new & (low >= 0) & (high <= len(hashes)) & (high - low <= size) & (high - low >= size // 3)
+        found.append((names[use], low[use], high[use]))
+        if turn == PAIR_ROUNDS:
+            break
         left = (mixed(names + np.uint64(turn + 1)) & np.uint64(1)).astype(bool)
         joins = np.zeros(len(names), bool)
         joins[:-1] = left[:-1] & ~left[1:]
@@ -55,12 +63,9 @@ def symbols(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low = np.where(joins, np.minimum(low, low[after]), np.where(alone, np.minimum(low, low[other]), low))
         high = np.where(joins, np.maximum(high, high[after]), np.where(alone, np.maximum(high, high[other]), high))
         names = np.where(joins, mixed(names * np.uint64(3) + mixed(names[after])), names)
-        several = several | joins
-        names, low, high, several = (x[~second] for x in (names, low, high, several))
-    # At the text's ends a symbol was also decided by the end, which no window holds.
-    edge = (low < 0) | (high > len(hashes))
-    use = several & ~edge
-    return names[use], low[use], high[use]
+        names, low, high, new = (x[~second] for x in (names, low, high, joins))
+    names, low, high = map(np.concatenate, zip(*found, strict=True))
+    return names, low, high
 
 
 def open_windows(hashes: np.ndarray, size: int, shared: Filter) -> np.ndarray:
@@ -68,20 +73,20 @@ def open_windows(hashes: np.ndarray, size: int, shared: Filter) -> np.ndarray:
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.int64)
-    names, low, high = symbols(hashes)
-    unique = ~shared.has(names) & (high - low <= size)
+    names, low, high = symbols(hashes, size)
+    unique = ~shared.has(names)
     first, last = np.maximum(high[unique] - size, 0), np.minimum(low[unique], n - 1)
     use = first <= last
     ruled_out = np.bincount(first[use], minlength=n + 1) - np.bincount(last[use] + 1, minlength=n + 1)
     return np.flatnonzero(np.cumsum(ruled_out)[:n] == 0)
 
 
-def _shared_symbols(docs: DataFrame, ranges: int) -> Filter:
+def _shared_symbols(docs: DataFrame, size: int, ranges: int) -> Filter:
     """Symbols that occur more than once."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [symbols(word_hashes(split_words(t)))[0] for t in batch["text"]]
+            found = [symbols(word_hashes(split_words(t)), size)[0] for t in batch["text"]]
             names, n = np.unique(np.concatenate(found), return_counts=True)
             yield deal(names, ranges, several=(n > 1).astype(np.uint8))
 
@@ -98,8 +103,8 @@ def _shared_symbols(docs: DataFrame, ranges: int) -> Filter:
 def repeated_spans(docs: DataFrame, size: int = 20) -> DataFrame:
     """_id, spans: word ranges covered by windows that start earlier as well (``docs`` has _id and text)."""
     spark = docs.sparkSession
-    ranges = ranges_for(spark, 0)
-    shared = spark.sparkContext.broadcast(_shared_symbols(docs, ranges))
+    ranges = ranges_for(spark, docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0)
+    shared = spark.sparkContext.broadcast(_shared_symbols(docs, size, ranges))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 import pytest
-from ordermill.llm import bpe, covertree, langid, mixing, neardup, pii, quality, substrings, syncmers
+from ordermill.llm import bpe, covertree, langid, mixing, neardup, packed, pii, quality, substrings, syncmers
 from pyspark.sql import functions as F
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string"
@@ -182,6 +182,16 @@ def test_repeated_passages(spark):
         assert found[i] == (len(w), len(gone))
 
 
+def test_repeated_passages_are_dealt_by_corpus_size(spark, monkeypatch):
+    used, original = [], substrings._shared_symbols
+    monkeypatch.setattr(packed, "KEYS_PER_RANGE", 100)
+    monkeypatch.setattr(substrings, "_shared_symbols", lambda *args: used.append(args[-1]) or original(*args))
+    texts = [words(i % 29, 100) for i in range(30)]
+    found = {r["doc_id"]: r["n_removed"] for r in substrings.without_repeats(documents(spark, texts)).collect()}
+    assert used == [31]
+    assert found == {i: 100 * (i == 29) for i in range(30)}
+
+
 def test_mix(spark):
     texts = [words(i, 5 + i % 40) for i in range(900)] + [None, ""]
     docs = documents(spark, texts, lambda i: [None, "a", "b", "c"][min(i % 10, 3)])
