@@ -1,19 +1,19 @@
-"""A Katz backoff bigram model of a corpus, and the log probability of every text under it.
+"""A Katz backoff model of a corpus, and the log probability of every text under it.
 
-With c a count and c* its Good-Turing discounted value,
+With c a count and c* its Good-Turing discounted value, the probability of a
+word w after the words h, where h' is h without its first word, is
 
-    P(w | h) = c*(h, w) / c(h)        if the pair was seen in training,
-               a(h) P(w)              otherwise,
+    P(w | h) = c*(h, w) / c(h)        if h and w were seen together in training,
+               a(h) P(w | h')         otherwise,
     P(w)     = c*(w) / N              for a known word; an unknown word gets the rest,
 
 where a(h) makes the probabilities after h sum to exactly 1. Histories that
-were never seen leave the choice to P(w). Counts over five keep 99.9 % so that
+were never seen leave the choice to h'. Counts over five keep 99.9 % so that
 every history leaves something for unseen words.
 
-Words are counted in one exchange, pairs in a second one. Pairs go to a range
-by their word, so the word's own count is at hand; frequent words have known
-counts already and are spread by the whole pair. What a pair contributes to a
-document, or to its history's a(h), is summed per range before it travels on.
+Counts with their probabilities, and the weights a(h), are tables, one of each
+per order. Texts are scored by joining their word sequences with these tables
+order by order, so new texts need no new counts.
 
 Tokens are words (A-Z lower-cased) and one end per text. Null texts hold just
 the end. Rows that repeat an id are scored as one document, the sum of its rows.
@@ -26,24 +26,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import saved, word_count
-from ordermill.llm.packed import Filter, deal, filter_of, joined, mixed, pack, ranges_for, runs, split_words, word_hashes
+from ordermill.llm.common import saved
+from ordermill.llm.packed import split_words, word_hashes
 
-#: Words with at least this share of all tokens (so this many words at most) are known to every task.
-FREQUENT = 1 << 17
+ORDER = 3
 DISCOUNTED = 5
 KEPT = 0.999
-END, START = np.uint64(1 << 20), np.uint64((1 << 20) + 1)
-RARE = np.uint64(1 << 63)
-FILTER_BITS = 25
+#: Stand for the end of a text and for what is before its first word.
+END, START = 1, 2
 NO_ID = -(1 << 63)
-#: Sums per document: tokens, known, log(c + 0.1), log c of all known tokens, log P of unseen, pairs seen 1..5 and more times, log c of those.
-DOC = 5 + DISCOUNTED + 2
-#: Sums per history: pairs seen 1..5 times, tokens of those seen more often, P of their words.
-HISTORY = DISCOUNTED + 2
+TEXTS_AT_ONCE = 100
 
 
 @dataclass(frozen=True)
@@ -61,263 +56,106 @@ class Discount:
         factors = tuple(((r + 1) * seen[r] / (r * seen[r - 1]) - common) / (1 - common) for r in range(1, k + 1))
         return cls(factors if all(0 < f < 1 for f in factors) else plain)
 
-    def table(self) -> np.ndarray:
-        return np.array([1.0, *self.factors, KEPT])
-
-    def value(self, counts: np.ndarray) -> np.ndarray:
-        return counts * self.table()[np.minimum(counts, DISCOUNTED + 1)]
+    def value(self, count: Column) -> Column:
+        factor = F.lit(KEPT)
+        for r, f in enumerate(self.factors, 1):
+            factor = F.when(count == r, f).otherwise(factor)
+        return count * factor
 
 
 @dataclass(frozen=True)
-class Words:
-    """What every task knows of the single words."""
+class Model:
+    """``counts[k]`` has the sequences of k + 1 words (c, p), ``weights[k]`` the factor a of their histories."""
 
+    order: int
     tokens: int
     types: int
-    texts: int
     unknown: float
-    discount: Discount
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def codes(self, hashes: np.ndarray) -> np.ndarray:
-        """Small numbers for frequent words, the marked hash for others."""
-        if not len(self.hashes):
-            return hashes | RARE
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at.astype(np.uint64), hashes | RARE)
-
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, self.discount.value(counts) / max(self.tokens, 1), self.unknown)
-
-
-def count_words(docs: DataFrame, ranges: int) -> Words:
-    """Count the words of the training texts (``docs``)."""
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = np.concatenate([word_hashes(split_words(t, lower=True)) for t in batch["text"]])
-            keys, n = np.unique(words, return_counts=True)
-            yield deal(keys, ranges, n=n.astype(np.int64))
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, n = _summed(joined(rows["keys"], np.uint64), joined(rows["n"], np.int64))
-        seen = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        return pd.DataFrame({"keys": [pack(keys)], "n": [pack(n)], "tokens": [n.sum()], "types": [len(keys)], "seen": [seen]})
-
-    sent = docs.select("text").mapInPandas(send, "part int, keys binary, n binary")
-    table = saved(sent.groupBy("part").applyInPandas(add, "keys binary, n binary, tokens bigint, types bigint, seen array<bigint>"), "word_counts")
-    texts = docs.count()
-    totals = table.agg(F.sum("tokens"), F.sum("types"), *[F.sum(F.col("seen")[i]) for i in range(DISCOUNTED + 1)]).first()
-    tokens, types = (totals[0] or 0) + texts, (totals[1] or 0) + (texts > 0)
-    least = max(1, tokens // FREQUENT + 1)
-
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, n = joined(batch["keys"], np.uint64), joined(batch["n"], np.int64)
-            yield pd.DataFrame({"word": keys[n >= least].view(np.int64), "n": n[n >= least]})
-
-    top = table.select("keys", "n").mapInPandas(frequent, "word bigint, n bigint").toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    discount = Discount.good_turing([x or 0 for x in totals[2:]])
-    lost = sum(r * (n or 0) * (1 - f) for r, n, f in zip(range(1, 6), totals[2:], discount.factors, strict=False))
-    often = tokens - texts - sum(r * (n or 0) for r, n in zip(range(1, 6), totals[2:], strict=False))
-    lost += often * (1 - KEPT) + texts - float(discount.value(np.array([texts]))[0])
-    return Words(tokens, types, texts, lost / tokens if tokens else 1.0, discount, hashes[order], top["n"].to_numpy(np.int64)[order])
-
-
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys in order, and the sum of each one's values."""
-    order = np.argsort(keys, kind="stable")
-    starts = runs(keys[order])[:-1]
-    return keys[order][starts], np.add.reduceat(values[order], starts, axis=0) if len(starts) else values[:0]
-
-
-def _pairs(batch: pd.DataFrame, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Different (word, history, row) of a batch of texts, with their counts."""
-    word, history, row = [], [], []
-    for i, text in enumerate(batch["text"]):
-        codes = words.codes(word_hashes(split_words(text, lower=True)))
-        word += [codes, [END]]
-        history += [[START], codes]
-        row.append(np.full(len(codes) + 1, i, np.uint32))
-    word, history, row = np.concatenate(word).astype(np.uint64), np.concatenate(history).astype(np.uint64), np.concatenate(row)
-    order = np.lexsort((row, history, word))
-    word, history, row = word[order], history[order], row[order]
-    new = np.ones(len(word), bool)
-    new[1:] = (word[1:] != word[:-1]) | (history[1:] != history[:-1]) | (row[1:] != row[:-1])
-    starts = np.flatnonzero(new)
-    return word[starts], history[starts], row[starts], np.diff(np.r_[starts, len(word)])
+    counts: list[DataFrame]
+    weights: list[DataFrame | None]
+
+
+def _last(order: int, k: int) -> list[str]:
+    """Columns of the last ``k`` words of a sequence."""
+    return [f"w{i}" for i in range(order - k + 1, order + 1)]
+
+
+def sequences(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """One row per token of ``docs`` (_id, text, held_out): the token and the words before it, as hashes."""
+    names = _last(order, order)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for at in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.iloc[at : at + TEXTS_AT_ONCE]
+                texts = [word_hashes(split_words(t, lower=True)).view(np.int64) for t in batch["text"]]
+                n = [len(t) + 1 for t in texts]
+                padded = [np.r_[[START] * (order - 1), t, END].astype(np.int64) for t in texts]
+                columns = {w: np.concatenate([p[i : i + m] for p, m in zip(padded, n, strict=True)]) for i, w in enumerate(names)}
+                yield pd.DataFrame({"_id": np.repeat(batch["_id"], n), "held_out": np.repeat(batch["held_out"], n), **columns})
+
+    return docs.select("_id", "text", "held_out").mapInPandas(find, "_id bigint, held_out boolean, " + ", ".join(f"{w} bigint" for w in names))
+
+
+def train(tokens: DataFrame, order: int = ORDER) -> Model:
+    """Count the sequences of all orders and weigh their histories."""
+    tables = {order: saved(tokens.groupBy(*_last(order, order)).agg(F.count(F.lit(1)).alias("c")), f"counts_{order}")}
+    for k in range(order - 1, 0, -1):
+        tables[k] = saved(tables[k + 1].groupBy(*_last(order, k)).agg(F.sum("c").alias("c")), f"counts_{k}")
+    word = F.col(f"w{order}")
+    counts, weights = [], []
+    for k in range(1, order + 1):
+        # The end is no word, so it is no type among the single words.
+        types = tables[k].where(word != END) if k == 1 else tables[k]
+        seen = types.agg(*[F.count_if(F.col("c") == r) for r in range(1, DISCOUNTED + 2)]).first()
+        kept = Discount.good_turing(list(seen)).value(F.col("c"))
+        if k == 1:
+            n, n_types = tables[1].agg(F.sum("c"), F.count(F.lit(1))).first()
+            counts.append(saved(tables[1].withColumn("p", kept / F.lit(float(n or 1))), "model_1"))
+            unknown = 1 - (counts[0].agg(F.sum("p")).first()[0] or 0.0)
+            weights.append(None)
+            continue
+        history = _last(order, k)[:-1]
+        lower = counts[-1].select(*_last(order, k - 1), F.col("p").alias("lower"))
+        sums = tables[k].join(lower, _last(order, k - 1)).groupBy(*history).agg(
+            F.sum("c").alias("total"), F.sum(kept).alias("kept"), F.sum("lower").alias("lower")
+        )
+        rest = (F.col("total") - F.col("kept")) / F.col("total") / F.greatest(1 - F.col("lower"), F.lit(1e-300))
+        weights.append(saved(sums.select(*history, "total", rest.alias("a")), f"weights_{k}"))
+        counts.append(saved(tables[k].join(weights[-1], history).select(*_last(order, k), "c", (kept / F.col("total")).alias("p")), f"model_{k}"))
+    return Model(order, n or 0, n_types, unknown, counts, weights)
+
+
+def score(tokens: DataFrame, model: Model) -> DataFrame:
+    """_id, n_tokens, n_known, base (sum of log(c + 0.1)) and score of every document of ``tokens``."""
+    words = _last(model.order, model.order)
+    found = tokens.select(*words).distinct().join(model.counts[0], words[-1:], "left")
+    found = found.select(*words, F.coalesce("c", F.lit(0)).alias("n"), F.coalesce("p", F.lit(model.unknown)).alias("now"))
+    for k in range(2, model.order + 1):
+        own = _last(model.order, k)
+        found = found.join(model.weights[k - 1].drop("total"), own[:-1], "left")
+        found = found.join(model.counts[k - 1].select(*own, F.col("p").alias("seen")), own, "left")
+        found = found.select(*words, "n", F.coalesce("seen", F.coalesce("a", F.lit(1.0)) * F.col("now")).alias("now"))
+    return tokens.join(found, words).groupBy("_id").agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_known"),
+        F.sum(F.log10(F.col("n") + 0.1)).alias("base"), F.sum(F.log10("now")).alias("score"),
+    )
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     ``docs`` has doc_id, text and held_out; texts that are not held out train
     the model. base_score is the plain unigram model with 0.1 added to counts.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), "text", "held_out")
-    size = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
-    ranges = ranges_for(spark, size)
-    words = count_words(docs.where("not held_out"), ranges)
-
-    def histories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = [words.codes(word_hashes(split_words(t, lower=True))) for t in batch["text"]]
-            yield pd.DataFrame({"h": np.unique(np.concatenate([np.array([START]), *codes])).view(np.int64)})
-
-    asked = filter_of(docs.where("held_out").select("text").mapInPandas(histories, "h bigint"), FILTER_BITS)
-    shared = spark.sparkContext.broadcast((words, asked))
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, _ = shared.value
-        for batch in batches:
-            word, history, row, n = _pairs(batch, words)
-            to = np.where(word >= RARE, mixed(word), mixed(word + mixed(history)))
-            order = np.argsort(to, kind="stable")
-            sent = deal(to[order], ranges, w=word[order], h=history[order], row=row[order], n=n[order].astype(np.uint32))
-            ids, train = pack(batch["_id"].to_numpy(np.int64)), pack((~batch["held_out"].to_numpy(bool)).astype(np.uint8))
-            yield sent.drop(columns="keys").assign(ids=ids, train=train)
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        words, asked = shared.value
-        return _count_pairs(rows, words, asked, ranges)
-
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        def total(kind: str, width: int) -> list[bytes]:
-            own = rows[rows["kind"] == kind]
-            return [pack(x) for x in _summed(joined(own["keys"], np.uint64), joined(own["sums"], np.float64, width))]
-
-        doc_ids, doc_sums = total("doc", DOC)
-        keys, sums = total("history", HISTORY)
-        own = rows[rows["kind"] == "unseen"]
-        unseen = [pack(joined(own["keys"], np.uint64)), pack(joined(own["sums"], np.float64, 2))]
-        seen = np.sum([unpack_counts(x) for x in rows["seen"]], axis=0)
-        return pd.DataFrame([[doc_ids, doc_sums, keys, sums, *unseen, seen]], columns=GATHERED)
-
-    packed = "part int, w binary, h binary, row binary, n binary, ids binary, train binary"
-    sums = "part int, kind string, keys binary, sums binary, seen array<bigint>"
-    counted = docs.mapInPandas(send, packed).groupBy("part").applyInPandas(count, sums)
-    schema = ", ".join(f"{c} binary" for c in GATHERED[:-1]) + ", seen array<bigint>"
-    model = saved(counted.groupBy("part").applyInPandas(gather, schema), "pair_counts")
-    seen = model.agg(*[F.sum(F.col("seen")[i]) for i in range(DISCOUNTED + 1)]).first()
-    discount = Discount.good_turing([x or 0 for x in seen])
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                yield from _scores(row, words.texts, discount)
-
-    parts = model.drop("seen").mapInPandas(finish, "_id bigint, n_tokens double, n_known double, base double, score double")
-    total = parts.groupBy("_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
-    return total.select(
+    tokens = sequences(docs, order)  # made anew for each use: stored, they take several times the room of the texts
+    model = train(tokens.where("not held_out"), order)
+    return score(tokens, model).select(
         F.when(F.col("_id") != NO_ID, F.col("_id")).alias("doc_id"),
-        F.col("n_tokens").cast("bigint").alias("n_tokens"),
-        F.col("n_known").cast("bigint").alias("n_known"),
-        F.lit(words.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(words.tokens + 0.1 * (words.types + 1)))).alias("base_score"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(model.tokens + 0.1 * (model.types + 1)))).alias("base_score"),
         "score",
     )
-
-
-GATHERED = ["doc_ids", "doc_sums", "histories", "history_sums", "unseen", "unseen_of", "seen"]
-
-
-def unpack_counts(seen: np.ndarray | None) -> np.ndarray:
-    return np.zeros(DISCOUNTED + 1, np.int64) if seen is None else np.asarray(seen, np.int64)
-
-
-def _count_pairs(rows: pd.DataFrame, words: Words, asked: Filter, ranges: int) -> pd.DataFrame:
-    """Count one range's pairs and sum up what they mean for documents and histories."""
-    ids = [joined(pd.Series([x]), np.int64) for x in rows["ids"]]
-    first = np.cumsum([0, *map(len, ids)])
-    train = joined(rows["train"], np.uint8).astype(bool)
-    at = np.concatenate([joined(pd.Series([x]), np.uint32).astype(np.int64) + f for x, f in zip(rows["row"], first, strict=False)])
-    ids = np.concatenate(ids)
-    w, h, n = joined(rows["w"], np.uint64), joined(rows["h"], np.uint64), joined(rows["n"], np.uint32).astype(np.int64)
-    order = np.lexsort((h, w))
-    w, h, n, at = w[order], h[order], n[order], at[order]
-    learned = n * train[at]
-
-    word_starts = runs(w)
-    c_word = np.add.reduceat(learned, word_starts[:-1])
-    names = w[word_starts[:-1]]
-    frequent = names < END
-    c_word[frequent] = words.counts[names[frequent].astype(np.int64)]
-    c_word[names == END] = words.texts
-    c_w = np.repeat(c_word, np.diff(word_starts))
-    p_w = words.probability(c_w)
-
-    new = np.ones(len(w), bool)
-    new[1:] = (w[1:] != w[:-1]) | (h[1:] != h[:-1])
-    pair_starts = np.flatnonzero(new)
-    c_pair = np.add.reduceat(learned, pair_starts)
-    c = np.repeat(c_pair, np.diff(np.r_[pair_starts, len(w)]))
-
-    log_c = np.log10(np.maximum(c, 1))
-    unseen = c == 0
-
-    def features() -> Iterator[np.ndarray]:  # one at a time, as a range can hold millions of pairs
-        yield n
-        yield n * (c_w > 0)
-        yield n * np.log10(c_w + 0.1)
-        yield n * np.log10(np.maximum(c_w, 1))
-        yield n * unseen * np.log10(p_w)
-        for r in range(1, DISCOUNTED + 1):
-            yield n * (c == r)
-        yield n * (c > DISCOUNTED)
-        yield n * log_c * (c > DISCOUNTED)
-
-    per_row = np.stack([np.bincount(at, weights=x, minlength=len(ids)) for x in features()], axis=1)
-    used = per_row[:, 0] > 0
-    out = [_sums("doc", ids[used].view(np.uint64), per_row[used], ranges)]
-
-    known = c_pair > 0
-    c_known, h_known, p_known = c_pair[known], h[pair_starts][known], p_w[pair_starts][known]
-    seen = np.bincount(np.minimum(c_known, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-    wanted = asked.has(h_known)
-    c_known, h_known, p_known = c_known[wanted], h_known[wanted], p_known[wanted]
-    parts = [c_known == r for r in range(1, DISCOUNTED + 1)] + [c_known * (c_known > DISCOUNTED), p_known]
-    keys, sums = _summed(h_known, np.stack(parts, axis=1).astype(np.float64))
-    out.append(_sums("history", keys, sums, ranges))
-    owners = np.stack([ids[at[unseen]].view(np.float64), n[unseen].astype(np.float64)], axis=1)
-    out.append(_sums("unseen", h[unseen], owners, ranges))
-    out = pd.concat([x for x in out if len(x)], ignore_index=True)
-    out["seen"] = [seen if i == 0 else None for i in range(len(out))]
-    return out[["part", "kind", "keys", "sums", "seen"]]
-
-
-def _sums(kind: str, keys: np.ndarray, sums: np.ndarray, ranges: int) -> pd.DataFrame:
-    to = mixed(keys)
-    order = np.argsort(to)
-    return deal(to[order], ranges, names=keys[order], sums=sums[order]).drop(columns="keys").rename(columns={"names": "keys"}).assign(kind=kind)
-
-
-def _scores(row: pd.Series, texts: int, discount: Discount) -> Iterator[pd.DataFrame]:
-    """Scores of one range's documents, and what its histories add to any document's score."""
-
-    def table(ids: np.ndarray, score: np.ndarray, first: np.ndarray | None = None) -> pd.DataFrame:
-        first = np.zeros((len(ids), 3)) if first is None else first
-        return pd.DataFrame({"_id": ids, "n_tokens": first[:, 0], "n_known": first[:, 1], "base": first[:, 2], "score": score})
-
-    def column(name: str, kind: type, width: int = 1) -> np.ndarray:
-        return joined(pd.Series([row[name]]), kind, width)
-
-    factors = np.array([*discount.factors, KEPT])
-    ids, sums = column("doc_ids", np.int64), column("doc_sums", np.float64, DOC)
-    if len(ids):
-        pairs = sums[:, 5 : 6 + DISCOUNTED]
-        logs = np.log10(np.array([*range(1, DISCOUNTED + 1), 1]) * factors)
-        # Every word is a history once; the text's start is one as often as its end is a token.
-        yield table(ids, pairs @ logs + sums[:, -1] + sums[:, 4] - sums[:, 3], sums[:, :3])
-    keys, of = column("unseen", np.uint64), column("unseen_of", np.float64, 2)
-    known, left = column("histories", np.uint64), column("history_sums", np.float64, HISTORY)
-    if len(keys) and len(known):
-        rest = left[:, : DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * (1 - factors[:-1])) + left[:, DISCOUNTED] * (1 - KEPT)
-        backoff = np.log10(rest / np.maximum(1 - left[:, -1], 1e-300))  # a(h) c(h)
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        use = known[at] == keys
-        owners, adds = _summed(np.ascontiguousarray(of[use, 0]).view(np.int64), of[use, 1] * backoff[at[use]])
-        yield table(owners, adds)

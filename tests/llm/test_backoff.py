@@ -1,61 +1,69 @@
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from ordermill.llm.backoff import KEPT, Discount, score_texts
 
 
-def brute_force(rows):
-    """The same model with dictionaries; returns scores by id and the model's P(word | history)."""
+def brute_force(rows, order):
+    """The same model with dictionaries; returns what is expected for every id."""
     split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
-    one, two = Counter(), Counter()
+    counts = [Counter() for _ in range(order)]
+
+    def sequences(text):
+        words = ["<s>"] * (order - 1) + [*split(text), None]
+        return [tuple(words[i : i + order]) for i in range(len(words) - order + 1)]
+
     for _, text, held_out in rows:
         if not held_out:
-            words = split(text)
-            one.update([*words, None])
-            two.update(zip(["<s>", *words], [*words, None], strict=True))
-    n, texts = sum(one.values()), one[None]
-    types = [sum(c == r for w, c in one.items() if w is not None) for r in range(1, 7)]
-    d1 = Discount.good_turing(types)
-    d2 = Discount.good_turing([sum(c == r for c in two.values()) for r in range(1, 7)])
-    cut = lambda d, c: c * (d.factors[c - 1] if c <= 5 else KEPT)
-    p = {w: cut(d1, c) / n for w, c in one.items()}
-    unknown = 1 - sum(p.values())
+            for s in sequences(text):
+                for k in range(order):
+                    counts[k][s[order - 1 - k :]] += 1
+    n = sum(counts[0].values())
+    discounts = [Discount.good_turing([sum(c == r for s, c in x.items() if s != (None,)) for r in range(1, 7)]) for x in counts]
+    cut = lambda k, c: c * (discounts[k].factors[c - 1] if c <= 5 else KEPT)
+    unknown = 1 - sum(cut(0, c) for c in counts[0].values()) / n
     after = defaultdict(dict)
-    for (h, w), c in two.items():
-        after[h][w] = c
-    history = {h: sum(x.values()) for h, x in after.items()}
+    for x in counts[1:]:
+        for s, c in x.items():
+            after[s[:-1]][s[-1]] = c
+
+    @cache
+    def weight(h):
+        left = 1 - sum(cut(len(h), c) for c in after[h].values()) / sum(after[h].values())
+        return left / (1 - sum(prob(w, h[1:]) for w in after[h]))
 
+    @cache
     def prob(w, h):
+        if not h:
+            return cut(0, counts[0][(w,)]) / n if (w,) in counts[0] else unknown
         if h not in after:
-            return p.get(w, unknown)
+            return prob(w, h[1:])
         if w in after[h]:
-            return cut(d2, after[h][w]) / history[h]
-        left = 1 - sum(cut(d2, c) for c in after[h].values()) / history[h]
-        return left / (1 - sum(p[x] for x in after[h])) * p.get(w, unknown)
+            return cut(len(h), after[h][w]) / sum(after[h].values())
+        return weight(h) * prob(w, h[1:])
 
     scores = {}
     for doc, text, _ in rows:
-        words = split(text)
-        tokens = [*words, None]
-        base = sum(math.log10((one[t] + 0.1) / (n + 0.1 * (len(one) + 1))) for t in tokens)
-        score = sum(math.log10(prob(w, h)) for w, h in zip(tokens, ["<s>", *words], strict=True))
-        scores[doc] = (len(tokens), sum(one[t] > 0 for t in tokens), n, base, score)
-    total = {h: sum(prob(w, h) for w in [*one, "never seen"]) for h in after}
-    assert all(math.isclose(t, 1, rel_tol=1e-9) for t in total.values())
-    assert texts == sum(not r[2] for r in rows)
+        found = sequences(text)
+        own = [counts[0][s[-1:]] for s in found]
+        base = sum(math.log10((c + 0.1) / (n + 0.1 * (len(counts[0]) + 1))) for c in own)
+        scores[doc] = (len(own), sum(c > 0 for c in own), n, base, sum(math.log10(prob(s[-1], s[:-1])) for s in found))
+    everything = [*(s[0] for s in counts[0]), "never seen"]
+    assert all(math.isclose(sum(prob(w, h) for w in everything), 1, rel_tol=1e-9) for h in list(after))
     return scores
 
 
-@pytest.mark.parametrize("many", [True, False])
-def test_scores_match_brute_force(spark, many):
+@pytest.mark.parametrize(("many", "order"), [(True, 3), (False, 3), (True, 2)])
+def test_scores_match_brute_force(spark, many, order):
     # Made-up words; numbers spread so that some pairs are common and many are new.
     words = ["the", "The", "of", "a", "é", "x1"] + [f"w{i}" for i in range(40)]
     texts = [" ".join(words[(i * j * j + j) % (7 + i % 39)] for j in range(i % 60)) for i in range(200 if many else 5)]
     rows = [(i, t, i % 5 == 0) for i, t in enumerate(texts)] + [(1000, None, False), (1001, "quite new words", True), (1002, " \t ", True)]
-    found = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")).collect()
-    expected = brute_force(rows)
+    found = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean"), order).collect()
+    expected = brute_force(rows, order)
     assert len(found) == len(rows)
     for r in found:
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == expected[r["doc_id"]][:3]
