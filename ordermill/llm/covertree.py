@@ -1,19 +1,20 @@
 """Exact top-k search by inner product with two cover trees.
 
-Vectors are dealt into blocks of bounded size, queries as well, and each pair
-of blocks is one task: it indexes both sides with a cover tree and walks the
-trees together. For a node of queries (centre p, radius r) and a node of
-vectors (centre c, radius s) no inner product exceeds
+Queries and vectors are dealt into blocks, and each pair of blocks is one task:
+it indexes both sides with a cover tree and walks the trees together. For a node
+of queries (centre p, radius r) and a node of vectors (centre c, radius s) no
+inner product exceeds
 
     p.c + r|c| + s|p| + rs
 
 so the pair is skipped when that is below the worst k-th score of the node's
 queries. The best k per query over all blocks are the exact answer.
 
+Leaves hold some hundred rows and are compared by one matrix product. In many
+dimensions unrelated vectors are all about equally far apart; finer leaves would
+then prune nothing and cost a step for each pair of vectors.
+
 Components are whole numbers; scores are exact. Ties go to the smaller id.
-Vectors that are null, empty or hold null or non-finite components take no
-part, nor do rows without id. Rows that repeat an id count once (the greatest
-vector). Only vectors of equal length are compared.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 8_192
-QUERY_BLOCK = 4_096
-LEAF = 64
+from ordermill.llm.blocks import NONE, Products, against_all, best
+
+#: Most rows of a leaf of vectors and of one of queries.
+LEAF = 512
+QUERY_LEAF = 128
+#: Children of a node at most.
+FAN_OUT = 16
 
 
 @dataclass
@@ -36,29 +41,35 @@ class Node:
     radius: float
     rows: np.ndarray | None = None
     children: list[Node] = field(default_factory=list)
+    worst: int = NONE
 
     def __post_init__(self) -> None:
         self.norm = float(np.linalg.norm(self.centre))
 
 
-def cover_tree(points: np.ndarray, rows: np.ndarray, reach: float | None = None, centre: int | None = None) -> Node:
-    """Tree over ``points[rows]``: children's centres lie more than half the node's reach apart and cover it."""
-    centre = int(rows[0]) if centre is None else centre
-    away = np.linalg.norm(points[rows] - points[centre], axis=1)
-    radius = float(away.max())
-    node = Node(points[centre], radius)
-    if len(rows) <= LEAF or radius == 0.0:
+def cover_tree(points: np.ndarray, rows: np.ndarray, leaf: int = LEAF) -> Node:
+    """Tree over ``points[rows]``.
+
+    Each next child's centre is the row farthest from those before, until they
+    cover the node within half its radius; rows go to the nearest centre.
+    Children of a few rows are put together in one leaf around the node's centre.
+    """
+    away = np.linalg.norm(points[rows] - points[rows[0]], axis=1)
+    node = Node(points[rows[0]], float(away.max()))
+    if len(rows) <= leaf or node.radius == 0.0:
         node.rows = rows
         return node
-    half = min(radius, reach or radius) / 2
-    first, left, left_away = centre, rows, away
-    while len(left):
-        near = left_away <= half
-        node.children.append(cover_tree(points, left[near], half, first))
-        left = left[~near]
-        if len(left):
-            first = int(left[0])
-            left_away = np.linalg.norm(points[left] - points[first], axis=1)
+    nearest, own = away, np.zeros(len(rows), np.int64)
+    for child in range(1, FAN_OUT):
+        if nearest.max() <= node.radius / 2:
+            break
+        from_next = np.linalg.norm(points[rows] - points[rows[nearest.argmax()]], axis=1)
+        own[from_next < nearest] = child
+        nearest = np.minimum(nearest, from_next)
+    small = np.bincount(own)[own] < leaf // 8
+    if small.any():
+        node.children.append(Node(node.centre, float(away[small].max()), rows[small]))
+    node.children += [cover_tree(points, rows[~small & (own == child)], leaf) for child in np.unique(own[~small])]
     return node
 
 
@@ -68,62 +79,46 @@ class Search:
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
         order = np.argsort(ids, kind="stable")
         self.q, self.q_ids, self.v, self.ids, self.k = queries, query_ids, vectors[order], ids[order], k
-        size = max(1.0, float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1])
-        self.exact_as_float = size < 2**53
-        self.slack = 1e-9 * size + 1e-6
-        self.low = -np.iinfo(np.int64).max  # can be negated, unlike the very lowest number
-        self.score = np.full((len(queries), k), self.low, np.int64)
+        self.products = Products(self.q, self.v)
+        self.slack = 1e-9 * self.products.size + 1e-6
+        self.score = np.full((len(queries), k), NONE, np.int64)
         self.found = np.full((len(queries), k), -1, np.int64)
-        self.points_q, self.points_v = queries.astype(np.float64), self.v.astype(np.float64)
 
     def run(self) -> None:
-        self._walk(
-            cover_tree(self.points_q, np.arange(len(self.q))), cover_tree(self.points_v, np.arange(len(self.v)))
-        )
+        queries, vectors = self.q.astype(np.float64), self.v.astype(np.float64)
+        self._walk(cover_tree(queries, np.arange(len(queries)), QUERY_LEAF), cover_tree(vectors, np.arange(len(vectors))))
 
     def _bound(self, a: Node, b: Node) -> float:
         return float(a.centre @ b.centre) + a.radius * b.norm + b.radius * a.norm + a.radius * b.radius + self.slack
 
-    def _worst(self, a: Node) -> int:
-        if a.rows is not None:
-            return int(self.score[a.rows, -1].min())
-        return min(self._worst(c) for c in a.children)
-
     def _walk(self, a: Node, b: Node) -> None:
-        if self._bound(a, b) < self._worst(a):
+        if self._bound(a, b) < a.worst:
             return
         if a.rows is not None and b.rows is not None:
             self._compare(a.rows, b.rows)
-        elif b.rows is None and (a.rows is not None or b.radius >= a.radius):
-            for child in sorted(b.children, key=lambda c: -float(a.centre @ c.centre)):
-                self._walk(a, child)
-        else:
-            for child in a.children:
-                self._walk(child, b)
+            a.worst = int(self.score[a.rows, -1].min())
+        else:  # both sides go down together, each query node first to the vectors likeliest to score high
+            for child in a.children or [a]:
+                for other in sorted(b.children or [b], key=lambda c: -float(child.centre @ c.centre)):
+                    self._walk(child, other)
+            if a.children:
+                a.worst = min(child.worst for child in a.children)
 
     def _compare(self, rows: np.ndarray, others: np.ndarray) -> None:
-        if self.exact_as_float:
-            scores = (self.points_q[rows] @ self.points_v[others].T).astype(np.int64)
-        else:
-            scores = self.q[rows] @ self.v[others].T
-        ids = np.broadcast_to(self.ids[others], scores.shape)
-        scores = np.where(ids == self.q_ids[rows][:, None], self.low, scores)
+        scores = self.products.of(rows, others)
+        scores[self.q_ids[rows][:, None] == self.ids[others]] = NONE
         use = scores.max(axis=1) >= self.score[rows, -1]
-        rows, scores, ids = rows[use], scores[use], ids[use]
+        rows, scores = rows[use], scores[use]
         if not len(rows):
             return
-        scores, ids = np.hstack([self.score[rows], scores]), np.hstack([self.found[rows], ids])
-        best = np.lexsort((ids, -scores), axis=1)[:, : self.k]
-        self.score[rows] = np.take_along_axis(scores, best, 1)
-        self.found[rows] = np.take_along_axis(ids, best, 1)
-
-
-def whole_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """vec_id, v: each component times ``scale``, rounded down; unusable vectors are left out."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rounded = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
-    kept = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
-    return kept.select("vec_id", rounded.alias("v")).groupBy("vec_id").agg(F.max("v").alias("v"))
+        row, column = best(scores, self.k)
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        fresh, ids = np.full((len(rows), self.k), NONE, np.int64), np.full((len(rows), self.k), -1, np.int64)
+        fresh[row, place], ids[row, place] = scores[row, column], self.ids[others[column]]
+        scores, ids = np.hstack([self.score[rows], fresh]), np.hstack([self.found[rows], ids])
+        first = np.lexsort((ids, -scores), axis=1)[:, : self.k]
+        self.score[rows] = np.take_along_axis(scores, first, 1)
+        self.found[rows] = np.take_along_axis(ids, first, 1)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -131,33 +126,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has vec_id and v (array of whole numbers).
     """
-    vectors = vectors.withColumns({"_dim": F.size("v"), "_query": is_query})
-    sizes = vectors.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_query"), 1)).alias("q")).first()
-    blocks, query_blocks = sizes["n"] // BLOCK + 1, sizes["q"] // QUERY_BLOCK + 1
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    part = F.xxhash64("vec_id")
-    data = vectors.select("vec_id", "v", "_dim", F.pmod(part, F.lit(blocks)).cast("int").alias("_b"), every(query_blocks).alias("_q"))
-    queries = vectors.where("_query").select(
-        "vec_id", "v", "_dim", F.pmod(part, F.lit(query_blocks)).cast("int").alias("_q"), every(blocks).alias("_b")
-    )
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         s = Search(
             np.stack(asked["v"].to_numpy()), asked["vec_id"].to_numpy(), np.stack(rows["v"].to_numpy()), rows["vec_id"].to_numpy(), k
         )
         s.run()
-        used = s.score > s.low
+        used = s.score > NONE
         owners = np.broadcast_to(s.q_ids[:, None], s.score.shape)
         return pd.DataFrame({"query_id": owners[used], "vec_id": s.found[used], "score": s.score[used]})
 
-    keys = ("_dim", "_b", "_q")
-    found = (
-        queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
-    )
+    found = against_all(vectors.where(is_query), vectors, search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import backoff, bpe, covertree, langid, mixing, neardup, pii, quality, substrings, syncmers
+from ordermill.llm import backoff, blocks, bpe, capfilters, covertree, langid, mixing, neardup, negatives, pii, quality, spelling, substrings, syncmers
 from ordermill.llm.common import documents, id_remainder
 
 
@@ -84,7 +84,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors of highest inner product for every twentieth vector."""
-    vectors = covertree.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    vectors = blocks.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 64)
     return covertree.top_k(vectors, F.col("vec_id") % 20 == 0)
 
 
@@ -103,3 +103,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     scored = backoff.score_texts(documents(spark, folder).select("doc_id", "text", held_out.alias("held_out")))
     return scored.withColumn("held_out", id_remainder(F.col("doc_id"), 10) == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between vectors at a cosine of 0.9 or more, their groups, and which vector of each to keep."""
+    return capfilters.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector."""
+    return negatives.hard_negatives(blocks.whole_vectors(vectors, 256, "label"), F.col("vec_id") % 50 == 0)
+
+
+def spelling_variants_of(docs: DataFrame) -> DataFrame:
+    """Every frequent word of the texts with its usual form."""
+    return spelling.spelling_variants(docs).select("word", "form", "root", "n", "n_near", "form_n")

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 import pytest
-from ordermill.llm import bpe, covertree, langid, mixing, neardup, packed, pii, quality, substrings, syncmers
+from ordermill.llm import blocks, bpe, covertree, langid, mixing, neardup, packed, pii, quality, substrings, syncmers
 from pyspark.sql import functions as F
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string"
@@ -118,7 +118,7 @@ def test_vector_search(spark):
     vectors = np.r_[r.normal(size=(700, 6)), np.ones((30, 6)), np.zeros((3, 6))]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(900, None), (901, [1.0, None]), (902, [float("nan")] * 6), (903, []), (None, [1.0] * 6), (5, rows[5][1])]
-    found = covertree.top_k(covertree.whole_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")), F.col("vec_id") % 20 == 0, 7)
+    found = covertree.top_k(blocks.whole_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 64), F.col("vec_id") % 20 == 0, 7)
     best = {}
     for x in found.collect():
         best.setdefault(x["query_id"], {})[x["rank"]] = (x["vec_id"], x["score"])
