@@ -379,7 +379,7 @@ FROM ({STRICT_CHECKED_SQL}) WHERE error IS NULL""",
 WITH a AS (SELECT * FROM {{patches}}
            WHERE NOT coalesce(product IS NOT NULL AND length({q.strip('product')}) = 0, false)
              AND NOT coalesce(quantity IS NOT NULL AND quantity <= 0, false)
-             AND NOT coalesce(price IS NOT NULL AND (isnan(price) OR isinf(price) OR price <= 0), false)),
+             AND NOT coalesce(price IS NOT NULL AND (isnan(price) OR isinf(price) OR {q.r_exact('price', 2)} <= 0), false)),
 f AS (SELECT order_id, arg_max(product, patch_id) FILTER (WHERE product IS NOT NULL) AS product,
              arg_max(quantity, patch_id) FILTER (WHERE quantity IS NOT NULL) AS quantity,
              arg_max(price, patch_id) FILTER (WHERE price IS NOT NULL) AS price,

@@ -164,10 +164,13 @@ def validate_all_errors(raw: DataFrame, key: Sequence[str] = ("batch_id", "line_
 
 
 def patch_error() -> Column:
-    """First failing supplied field of a patch (product, quantity, price), null when acceptable."""
+    """First failing supplied field of a patch (product, quantity, price), null when acceptable.
+
+    A price must be above zero once it is rounded to cents, as it is stored.
+    """
     product = strip(F.col("product"))
     price = F.col("price")
-    bad_price = F.isnan(price) | (F.abs(price) == float("inf")) | (price <= 0)
+    bad_price = F.isnan(price) | (F.abs(price) == float("inf")) | (round_exact(price, 2) <= 0)
     return F.coalesce(
         F.when(F.col("product").isNotNull() & (F.length(product) == 0), F.lit("product")),
         F.when(F.col("quantity").isNotNull() & (F.col("quantity") <= 0), F.lit("quantity")),

@@ -14,7 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import analytics, cleaning, ledger, listing, maintenance, matching, mutations, preview, quality, uploads, validation
+from ordermill.operators import (
+    analytics, cleaning, gating, history, ledger, listing, maintenance, matching, mutations, preview, quality, recovery, rolling, uploads, validation,
+)
 from ordermill.operators.ordering import attach_row, counted
 from ordermill.plans import configurable, etl
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
@@ -529,6 +531,16 @@ def import_csv(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def hold_low_quality_uploads(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Load the CSV uploads of good quality and set the others aside with their issues; returns a report per upload."""
+    root, table, _ = _workspace(spark, "hold_low_quality_uploads", folder)
+    new_table, report, held = gating.load_good_uploads(table.read(), _payloads(spark, folder), threshold)
+    report.write.parquet(f"{root}/report")
+    held.write.parquet(f"{root}/held_uploads")
+    table.publish(new_table)
+    return spark.read.parquet(f"{root}/report")
+
+
 def load_json_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Load the JSON uploads through profiled cleaning and a field upsert; returns the new table."""
     root, table, runs = _workspace(spark, "load_json_uploads", folder)
@@ -614,6 +626,52 @@ def generate_sales(spark: SparkSession, folder: str, n: int = 50, seed: int = 7)
 # ---------------------------------------------------------------- maintenance and configurable runs
 
 
+def _changes(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
+    """The stored orders and everything that changes them: feed, uploads, patches, delete requests."""
+    requests = [load(spark, folder, name) for name in ("order_patches", "delete_requests")]
+    return _store(spark, folder), _feed(spark, folder), _payloads(spark, folder), *requests
+
+
+def order_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version each order went through, and which file, upload, patch or delete request made it."""
+    return history.order_versions(*_changes(spark, folder))
+
+
+def withdraw_feed_file(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Publish the order table without one feed file (default: the one of lowest quality); returns the orders this changes."""
+    root, table, _ = _workspace(spark, "withdraw_feed_file", folder)
+    if batch_id is None:
+        share = F.col("valid_rows") / F.col("total_rows")
+        worst = etl.batch_quality_reports(_feed(spark, folder)).orderBy(share, "batch_id").first()
+        batch_id = worst["batch_id"] if worst else -1
+    new, changed = history.without_feed_file(*_changes(spark, folder), batch_id)
+    changed.write.parquet(f"{root}/changed_orders")
+    table.publish(new)
+    return spark.read.parquet(f"{root}/changed_orders")
+
+
+def rescue_lost_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a full refresh loses to an invalid first line, with the later line that restores each."""
+    return recovery.rescue_lost_orders(_feed(spark, folder).select(*FEED_COLUMNS))
+
+
+def backfill_lost_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order table with lost order times and categories filled in; returns where each came from."""
+    root, table, _ = _workspace(spark, "backfill_lost_fields", folder)
+    filled = recovery.backfill_lost_fields(table.read(), _feed(spark, folder), _payloads(spark, folder))
+    filled.write.parquet(f"{root}/filled")
+    stored = spark.read.parquet(f"{root}/filled")
+    table.publish(as_sales(stored))
+    return stored.select("order_id", "category", "category_source", "created_at", "created_at_source")
+
+
+def rolling_sales_stats(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Headline figures for the ``days`` days up to each date, from daily summaries that are kept."""
+    path = f"{job_folder(spark, 'rolling_sales_stats')}/daily_summaries"
+    rolling.daily_summaries(_store(spark, folder)).write.parquet(path)
+    return rolling.rolling_stats(spark.read.parquet(path), days)
+
+
 def maintain_order_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Fold feed files, CSV uploads, patches and deletes into one order table in time order.
 
@@ -623,14 +681,7 @@ def maintain_order_table(spark: SparkSession, folder: str, as_of: str | None = N
     import datetime as dt
 
     day = dt.date.fromisoformat(as_of) if as_of else None
-    new = maintenance.maintain(
-        _store(spark, folder),
-        _feed(spark, folder),
-        _payloads(spark, folder),
-        load(spark, folder, "order_patches"),
-        load(spark, folder, "delete_requests"),
-        day,
-    )
+    new = maintenance.maintain(*_changes(spark, folder), day)
     path = table.publish(new, tag=f"d{day.isoformat() if day else 'all'}")
     return spark.read.parquet(path)
 
