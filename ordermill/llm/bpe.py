@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import Broadcast
@@ -30,8 +31,10 @@ from pyspark.sql import functions as F
 #: The public split pattern of the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: States and remembered pieces kept at most by one task; both are made again when needed.
-MOST_STATES = 150_000
-MOST_PIECES = 200_000
+MOST_STATES = 100_000
+MOST_PIECES = 150_000
+#: Characters of the longest piece that is remembered.
+LONGEST_PIECE = 64
 DECODE_SLICE = 1 << 16
 
 
@@ -41,15 +44,21 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r[0].split() for r in rows if r[0].strip())}
 
 
-def merge(ranks: dict[bytes, int], data: bytes) -> list[bytes]:
-    """Tokens of ``data``: join the neighbours of lowest rank, leftmost first, while any pair is a token."""
-    parts = [data[i : i + 1] for i in range(len(data))]
+NEVER = 1 << 60
+
+
+def edges(ranks: dict[bytes, int], token: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
+    """The first and the last part of ``token`` while it is merged from bytes, each with the rank of the merge that takes it up."""
+    parts = [token[i : i + 1] for i in range(len(token))]
+    first, last = [], []
     while len(parts) > 1:
-        best, at = min(((ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))))
-        if best == 1 << 60:
-            break
+        rank, at = min((ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+        if at == 0:
+            first.append((parts[0], rank))
+        if at == len(parts) - 2:
+            last.append((parts[-1], rank))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
+    return [*first, (token, NEVER)], [*last, (token, NEVER)]
 
 
 class State:
@@ -66,6 +75,8 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.longest = max(map(len, ranks), default=0)
+        self.edges: dict[bytes, tuple] = {}
         self._clear()
 
     def _clear(self) -> None:
@@ -87,10 +98,45 @@ class Transducer:
             end = back[end]
         return tuple(reversed(ids))
 
+    def _edges(self, token: bytes) -> tuple:
+        found = self.edges.get(token)
+        if found is None:
+            found = self.edges[token] = edges(self.ranks, token)
+        return found
+
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether two neighbouring tokens are encoded as themselves.
+
+        Merges go by rank. So the parts at the border join if their own merge
+        comes before those that take them up within their tokens (at equal rank
+        the leftmost comes first).
+        """
+        ends, starts, i, j = self._edges(left)[1], self._edges(right)[0], 0, 0
+        while True:
+            (a, a_until), (b, b_until) = ends[i], starts[j]
+            rank = self.ranks.get(a + b, NEVER)
+            if rank < a_until and rank <= b_until and rank != NEVER:
+                return False
+            if a_until == b_until == NEVER:
+                return True
+            if a_until <= b_until:
+                i += 1
+            else:
+                j += 1
+
+    def _last_token(self, data: bytes, back: tuple[int, ...]) -> int:
+        """Where the last token of ``data`` starts: it is the one that stays apart from the last token before it."""
+        size = len(data)
+        for start in range(max(0, size - self.longest), size):
+            token = data[start:]
+            if token in self.ranks and (not start or self._stay_apart(data[back[start] : start], token)):
+                return start
+        raise ValueError("the vocabulary lacks single bytes")
+
     def _extend(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         data = state.pending + bytes((byte,))
         size = len(data)
-        back = (*state.back, size - len(merge(self.ranks, data)[-1]))
+        back = (*state.back, self._last_token(data, state.back))
         settled = None
         for p in range(1, size + 1):
             if p == size or data[p:] in self.starts:
@@ -120,38 +166,50 @@ class Transducer:
         return ids
 
 
+class Pieces(dict):
+    """Ids of pieces of text as 32-bit numbers in bytes, encoded when they are first asked for."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.transducer.encode(piece.encode("utf-8")), np.int32).tobytes()
+        if len(piece) < LONGEST_PIECE:
+            if len(self) >= MOST_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """Encodes and decodes whole texts; made once per task."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.split = regex.compile(pattern)
-        self.transducer = Transducer(ranks)
-        self.tokens = {i: token for token, i in ranks.items()}
-        self.pieces: dict[str, list[int]] = {}
-
-    def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
-        pieces = self.pieces
-        for match in self.split.finditer(text or ""):
-            piece = match[0]
-            found = pieces.get(piece)
-            if found is None:
-                if len(pieces) > MOST_PIECES:
-                    pieces.clear()
-                found = self.transducer.encode(piece.encode("utf-8"))
-                if len(piece) < 64:
-                    pieces[piece] = found
-            ids.extend(found)
-        return ids
+        self.pieces = Pieces(Transducer(ranks))
+        size = max(ranks.values(), default=-1) + 1
+        self.tokens, self.written = [b""] * size, [str(i) for i in range(size)]
+        for token, i in ranks.items():
+            self.tokens[i] = token
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split.findall(text or ""))), np.int32)
+
+    def decode(self, ids: np.ndarray) -> Iterator[str]:
         """The text of the tokens, in slices that never split a character."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = list(ids)
         for i in range(0, len(ids), DECODE_SLICE):
-            yield decoder.decode(b"".join(map(self.tokens.__getitem__, ids[i : i + DECODE_SLICE])))
+            yield decoder.decode(b"".join(map(self.tokens.__getitem__, ids[i : i + DECODE_SLICE].tolist())))
         yield decoder.decode(b"", final=True)
 
+    def digests(self, text: str | None) -> tuple[int, str, str]:
+        """Number of tokens, and hashes of the ids as decimal text and of the text decoded from them."""
+        ids = self.encode(text)
+        decoded = sha256()
+        for part in self.decode(ids):
+            decoded.update(part.encode("utf-8"))
+        return len(ids), sha256(" ".join(map(self.written.__getitem__, ids.tolist())).encode()).hexdigest(), decoded.hexdigest()
+
 
 _codecs: dict[tuple[str, str], Codec] = {}
 
@@ -192,12 +250,4 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pa
 
 def round_trip(ranks: dict[bytes, int], text: Column, pattern: str = SPLIT) -> Column:
     """Encode and decode every text: n_tokens, and hashes of the ids (as decimal text) and of the decoded bytes."""
-
-    def make(codec: Codec, value: str | None) -> tuple:
-        ids = codec.encode(value)
-        decoded = sha256()
-        for part in codec.decode(ids):
-            decoded.update(part.encode("utf-8"))
-        return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()
-
-    return _per_text(ranks, pattern, make, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(text)
+    return _per_text(ranks, pattern, Codec.digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(text)

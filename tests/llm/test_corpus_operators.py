@@ -110,7 +110,7 @@ def test_tokens(spark):
     for row in bpe.with_tokens(documents(spark, texts), ranks).collect():
         text = row["text"] or ""
         assert row["token_ids"] == known.encode_ordinary(text) and row["n_tokens"] == len(row["token_ids"])
-        assert "".join(codec.decode(row["token_ids"])) == text
+        assert "".join(codec.decode(np.array(row["token_ids"], np.int32))) == text
 
 
 def test_vector_search(spark):
