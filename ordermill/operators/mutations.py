@@ -34,15 +34,15 @@ def last_per_key(rows: DataFrame, order: Sequence[str], key: str = "order_id", f
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def append_new(
+def new_orders(
     table: DataFrame, batch: DataFrame, updated_at: Column | None = None, observation: Observation | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Insert batch rows whose key is absent; existing keys are silently skipped.
+    """Batch rows whose key is absent from the table; existing keys are silently skipped.
 
     ``batch`` holds one row per key; its ``updated_at`` is kept when present,
-    else ``updated_at`` is stamped. Returns (new table, counts with
+    else ``updated_at`` is stamped. Returns (new rows, counts with
     rows_loaded and keys_skipped). With ``observation`` the same counts are
-    also collected while the new table is written.
+    also collected while the new rows are written.
     """
     stored = table.select("order_id", F.lit(True).alias("_stored"))
     tagged = batch.join(stored, "order_id", "left")
@@ -56,8 +56,15 @@ def append_new(
     new = tagged.where(F.col("_stored").isNull()).drop("_stored")
     if "updated_at" not in batch.columns or updated_at is not None:
         new = new.withColumn("updated_at", _stamp(updated_at))
-    out = as_sales(table).unionByName(as_sales(new))
-    return out, report
+    return as_sales(new), report
+
+
+def append_new(
+    table: DataFrame, batch: DataFrame, updated_at: Column | None = None, observation: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The table with the ``new_orders`` of a batch, and their counts."""
+    new, report = new_orders(table, batch, updated_at, observation)
+    return as_sales(table).unionByName(new), report
 
 
 def upsert_fields(

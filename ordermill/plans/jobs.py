@@ -19,6 +19,7 @@ from ordermill.operators import (
 )
 from ordermill.operators.ordering import attach_row, counted
 from ordermill.plans import configurable, etl
+from ordermill.plans.changes import ChangedTable
 from ordermill.plans.store import Ledger, VersionedTable, as_sales, new_run_id, run_row, utc_now
 from ordermill.schema import RAW_FIELDS
 from ordermill.session import job_folder
@@ -405,12 +406,12 @@ def ingest_feed_batches(spark: SparkSession, folder: str, files_per_step: int |
 
 def append_new(spark: SparkSession, folder: str) -> DataFrame:
     """Append cleaned feed orders whose key is new; returns the published table."""
-    root, table, _ = _workspace(spark, "append_new", folder)
+    root, stored, _ = _workspace(spark, "append_new", folder)
+    table = ChangedTable(stored, f"{root}/changes")
     obs = Observation("append_new")
-    out, _ = mutations.append_new(table.read(), cleaned_feed(spark, folder, run_time=False), observation=obs)
-    published = _publish(table, out)
+    table.put(mutations.new_orders(table.read(), cleaned_feed(spark, folder, run_time=False), observation=obs)[0])
     _save_report(spark.createDataFrame([obs.get]), f"{root}/report")
-    return published
+    return table.read()
 
 
 def upsert_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -613,14 +614,10 @@ def write_excel(spark: SparkSession, folder: str, partitions: int | None = None)
 
 def generate_sales(spark: SparkSession, folder: str, n: int = 50, seed: int = 7) -> DataFrame:
     """Append ``n`` seeded synthetic orders to the order table; returns the generated rows."""
-    root, table, _ = _workspace(spark, "generate_sales", folder)
-    current = table.read()
-    rows = generator.generate_sales(spark, current, load(spark, folder, "product_catalogue"), n, seed)
-    path = f"{root}/generated"
-    rows.write.parquet(path)
-    generated = spark.read.parquet(path)
-    table.publish(as_sales(current).unionByName(generated))
-    return generated
+    root, stored, _ = _workspace(spark, "generate_sales", folder)
+    table = ChangedTable(stored, f"{root}/changes")
+    rows = generator.generate_sales(spark, table.read(), load(spark, folder, "product_catalogue"), n, seed)
+    return spark.read.parquet(table.put(rows)).drop("deleted")
 
 
 # ---------------------------------------------------------------- maintenance and configurable runs
