@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 #: The public split pattern of the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: States and remembered pieces kept at most by one task; both are made again when needed.
+#: States kept at most by one task, and pieces remembered at a time (twice as many in all); both are made again when needed.
 MOST_STATES = 100_000
 MOST_PIECES = 150_000
 #: Characters of the longest piece that is remembered.
@@ -133,21 +134,24 @@ class Transducer:
                 return start
         raise ValueError("the vocabulary lacks single bytes")
 
+    def _settled(self, data: bytes, back: tuple[int, ...]) -> int:
+        """The last boundary on the path to every place where a token that reaches past ``data`` could start."""
+        common = len(data)
+        for p in range(1, len(data)):
+            if data[p:] in self.starts:
+                # Paths only go back, so the place where two of them meet is their last common boundary.
+                while common != p:
+                    if common > p:
+                        common = back[common]
+                    else:
+                        p = back[p]
+        return common
+
     def _extend(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         data = state.pending + bytes((byte,))
         size = len(data)
         back = (*state.back, self._last_token(data, state.back))
-        settled = None
-        for p in range(1, size + 1):
-            if p == size or data[p:] in self.starts:
-                path = {0}
-                while p:
-                    path.add(p)
-                    p = back[p]
-                settled = path if settled is None else settled & path
-        if data in self.starts:
-            settled = {0}
-        cut = max(settled)
+        cut = 0 if data in self.starts else self._settled(data, back)
         step = self._state(data[cut:], tuple(max(0, b - cut) for b in back[cut:])), self._path(data, back, 0, cut)
         state.next[byte] = step
         return step
@@ -167,15 +171,23 @@ class Transducer:
 
 
 class Pieces(dict):
-    """Ids of pieces of text as 32-bit numbers in bytes, encoded when they are first asked for."""
+    """Ids of pieces of text as 32-bit numbers in bytes, encoded when they are first asked for.
+
+    When it is full, the entries move to ``older``, from where those that are
+    asked for again come back; so frequent pieces are never encoded twice in a row.
+    """
 
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode("utf-8")), np.int32).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.transducer.encode(piece.encode("utf-8"))).tobytes()
         if len(piece) < LONGEST_PIECE:
             if len(self) >= MOST_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
