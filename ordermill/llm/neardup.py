@@ -12,7 +12,9 @@ document is compared with a few centres (the smallest ids of its keys), which
 connects most groups without forming their pairs. Keys that then still hold
 documents of different components are open. Their signatures are compared in
 full, block by block; documents that are near another component's form
-clusters, and within a cluster all full sets are compared, again by blocks. Both
+clusters, and within a cluster all full sets are compared, again by blocks. The
+first chunk's keys come first: they connect most clusters, and what is in one
+cluster already is not connected again under the many other keys. Both
 comparisons return connections, one row per document at most, never the pairs.
 So every link between signatures within ``FARTHEST`` counts.
 
@@ -47,6 +49,8 @@ BLOCK = 1024
 BLOCK_SHINGLES = 1_000_000
 #: Tasks for open keys, for each range of keys.
 PARTS = 8
+#: Open keys are compared in these turns (from, to): those of the first chunk, then all others.
+TURNS = ((0, SYMBOLS), (SYMBOLS, PLACES))
 #: Bits of the filter for open keys and for ids whose texts are needed: a fixed 2 MB.
 FILTER_BITS = 24
 
@@ -137,47 +141,52 @@ def _centre_pairs(classes: DataFrame, ranges: int) -> DataFrame:
     return met.withColumn("_place", likeliest).where(F.col("_place") <= CENTRES).select("a", "b")
 
 
-def _open_members(classes: DataFrame, ranges: int) -> DataFrame:
-    """Documents under every key that holds different components, with the key's number of documents (``classes`` has component)."""
+def _open_members(classes: DataFrame, ranges: int, turn: tuple[int, int]) -> DataFrame:
+    """Documents under every key of ``turn`` that holds different components and clusters, with the key's number of documents."""
+    labels = ("component", "cluster")
+    ends_of = [f"{end}_{label}" for label in labels for end in ("low", "high")]
 
-    def keyed(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys = index_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, PLACES)).ravel()
-        return keys, np.repeat(batch["component"].to_numpy(np.int64), PLACES)
+    def keyed(batch: pd.DataFrame) -> np.ndarray:
+        return index_keys(np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, PLACES))[:, slice(*turn)].ravel()
 
     def send_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, parts = keyed(batch)
-            order = np.lexsort((parts, keys))
-            keys, parts = keys[order], parts[order]
-            starts = runs(keys)
-            first = starts[:-1]
-            yield deal(keys[first], ranges, low=parts[first], high=parts[starts[1:] - 1], members=np.diff(starts))
+            keys = keyed(batch)
+            order = np.argsort(keys)
+            starts = runs(keys[order])
+            first, ends = starts[:-1], []
+            for label in labels:
+                values = np.repeat(batch[label].to_numpy(np.int64), turn[1] - turn[0])[order]
+                ends += [np.minimum.reduceat(values, first), np.maximum.reduceat(values, first)]
+            yield deal(keys[order][first], ranges, members=np.diff(starts), **dict(zip(ends_of, ends, strict=True)))
 
     def find_open(rows: pd.DataFrame) -> pd.DataFrame:
         keys = joined(rows["keys"], np.uint64)
-        low, high, members = (joined(rows[name], np.int64) for name in ("low", "high", "members"))
         order = np.argsort(keys)
-        keys, low, high, members = keys[order], low[order], high[order], members[order]
+        keys = keys[order]
         starts = runs(keys)[:-1]
-        several = np.minimum.reduceat(low, starts) < np.maximum.reduceat(high, starts)
-        return pd.DataFrame({"key": keys[starts][several].view(np.int64), "members": np.add.reduceat(members, starts)[several]})
-
-    source = classes.select("doc_id", "component", "signature")
-    ends = source.mapInPandas(send_ends, "part int, keys binary, low binary, high binary, members binary")
+        column = {name: joined(rows[name], np.int64)[order] for name in ("members", *ends_of)}
+        several = np.ones(len(starts), bool)
+        for label in labels:
+            several &= np.minimum.reduceat(column[f"low_{label}"], starts) < np.maximum.reduceat(column[f"high_{label}"], starts)
+        members = np.add.reduceat(column["members"], starts)
+        return pd.DataFrame({"key": keys[starts][several].view(np.int64), "members": members[several]})
+
+    source = classes.select("doc_id", *labels, "signature")
+    ends = source.mapInPandas(send_ends, "part int, keys binary, members binary, " + ", ".join(f"{e} binary" for e in ends_of))
     opened = saved(ends.groupBy("part").applyInPandas(find_open, "key bigint, members bigint"), "neardup_open")
     shared = classes.sparkSession.sparkContext.broadcast(filter_of(opened.select("key"), FILTER_BITS))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, parts = keyed(batch)
+            keys = keyed(batch)
             use = np.flatnonzero(shared.value.has(keys))
-            rows = use // PLACES
-            yield pd.DataFrame({
-                "key": keys[use].view(np.int64), "doc_id": batch["doc_id"].to_numpy(np.int64)[rows],
-                "component": parts[use], "signature": batch["signature"].to_numpy()[rows],
-            })
+            found = batch.iloc[use // (turn[1] - turn[0])].reset_index(drop=True)
+            found.insert(0, "key", keys[use].view(np.int64))
+            yield found
 
-    return source.mapInPandas(send, "key bigint, doc_id bigint, component bigint, signature binary").join(opened, "key")
+    schema = "key bigint, doc_id bigint, component bigint, cluster bigint, signature binary"
+    return source.mapInPandas(send, schema).join(opened, "key")
 
 
 def _meetings(members: DataFrame, group: str, blocks: Column) -> DataFrame:
@@ -227,16 +236,28 @@ def _connected(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
 
 def _near_clusters(classes: DataFrame, ranges: int) -> DataFrame:
     """doc_id, cluster: documents connected by signatures within ``FARTHEST`` of another component's."""
+    links, labelled = None, classes.withColumn("cluster", F.col("doc_id"))
+    for turn in TURNS:
+        found = _near_links(labelled, ranges, turn)
+        links = found if links is None else links.union(found)
+        clusters = components(links).withColumnRenamed("component", "cluster")
+        labelled = classes.join(clusters, "doc_id", "left").withColumn("cluster", F.coalesce("cluster", "doc_id"))
+    return clusters
+
+
+def _near_links(classes: DataFrame, ranges: int, turn: tuple[int, int]) -> DataFrame:
+    """Connections (a, b) between documents of different components and clusters that are near under a key of ``turn``."""
 
     def near(rows: pd.DataFrame) -> pd.DataFrame:
         signed = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, PLACES)
-        ids, parts = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+        ids, parts, clusters = (rows[name].to_numpy() for name in ("doc_id", "component", "cluster"))
         pairs = []
         for left, right in _sides(rows):
             for i in range(0, len(left), 64):
                 some = left[i : i + 64]
                 distance = np.count_nonzero(signed[some, None] != signed[right], axis=2)
-                one, two = np.nonzero((distance <= FARTHEST) & (parts[some, None] != parts[right]))
+                apart = (parts[some, None] != parts[right]) & (clusters[some, None] != clusters[right])
+                one, two = np.nonzero((distance <= FARTHEST) & apart)
                 if len(one) > len(some) + len(right):  # keep connections only, so that pairs never pile up
                     found = _connected([(ids[some[one]], ids[right[two]])])
                     pairs.append((found["a"].to_numpy(), found["b"].to_numpy()))
@@ -244,11 +265,10 @@ def _near_clusters(classes: DataFrame, ranges: int) -> DataFrame:
                     pairs.append((ids[some[one]], ids[right[two]]))
         return _connected(pairs)
 
-    met = _meetings(_open_members(classes, ranges), "key", F.ceil(F.col("members") / BLOCK))
-    met = met.select("meeting", "side", "doc_id", "component", "signature")
+    met = _meetings(_open_members(classes, ranges, turn), "key", F.ceil(F.col("members") / BLOCK))
+    met = met.select("meeting", "side", "doc_id", "component", "cluster", "signature")
     part = F.pmod("meeting", F.lit(ranges * PARTS)).alias("part")
-    links = saved(met.groupBy(part).applyInPandas(near, "a bigint, b bigint").distinct(), "neardup_near")
-    return components(links).withColumnRenamed("component", "cluster")
+    return saved(met.groupBy(part).applyInPandas(near, "a bigint, b bigint").distinct(), "neardup_near")
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
