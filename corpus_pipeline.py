@@ -30,11 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind, and bring ``n_chars`` up to date."""
-    found = pii.find_pii(docs)
-    clean = found.withColumn("text", pii.redact(F.col("text"), F.col("spans")))
+    # The documents stay together in one column: they may have a column ``spans`` of their own.
+    found = pii.find_pii(docs.select("text", F.struct("*").alias("doc")))
+    clean = found.select("doc.*", pii.redact(F.col("text"), F.col("spans")).alias("_clean"))
+    clean = clean.withColumn("text", F.col("_clean")).drop("_clean")
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    return clean
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -117,9 +117,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     taken = taken.select("doc_id", key.alias("_source"), F.col("size").alias("_size"), "copies")
     taken = taken.withColumn("_same", F.row_number().over(same)).withColumnRenamed("doc_id", "_id")
-    left = docs.withColumns({"_source": key, "_size": word_count(F.col("text"))})
+    # The documents stay together in one column, so that none of theirs can have the name of one made here.
+    left = docs.select("doc_id", key.alias("_source"), word_count(F.col("text")).alias("_size"), F.struct("*").alias("_doc"))
     left = left.withColumn("_same", F.row_number().over(same))
     match = F.col("doc_id").eqNullSafe(F.col("_id"))
     for c in ("_source", "_size", "_same"):
         match = match & (left[c] == taken[c])
-    return left.join(taken, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return left.join(taken, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")

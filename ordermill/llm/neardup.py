@@ -407,6 +407,22 @@ def _spread(signed: DataFrame, classes: DataFrame, found: DataFrame) -> DataFram
 
 
 def keep_one(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller id."""
-    dropped = near_duplicates(docs, words, threshold).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, the one of smallest id (null last), and all rows without words.
+
+    Rows count by id and text: those that share only an id are documents of
+    their own, and of rows equal in both one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, threshold).where("n_shingles > 0")
+    groups = found.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("_group"), F.count(F.lit(1)).alias("_times"))
+    several = groups.groupBy("_group").agg(F.sum("_times").alias("_n")).where("_n > 1").select("_group")
+    grouped = saved(groups.join(several, "_group"), "neardup_grouped")
+    ids = docs.select(row.alias("_row"), "doc_id").join(grouped, "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = saved(ids.groupBy("_group").agg(F.min_by("_row", order).alias("_row")), "neardup_first")
+    repeated = first.join(grouped.where("_times > 1"), ["_group", "_row"]).select("_row")
+    # The documents stay together in one column, so that none of theirs can have the name of one made here.
+    whole = docs.select(row.alias("_row"), F.struct("*").alias("_doc"))
+    single = whole.join(grouped.join(first, "_row", "left_anti").select("_row").union(repeated), "_row", "left_anti")
+    one_each = whole.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.first("_doc").alias("_doc"))
+    return single.union(one_each).select("_doc.*")

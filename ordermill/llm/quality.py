@@ -8,8 +8,9 @@ into a probability by a logistic curve fitted on other labelled documents.
 Texts are compressed whole, in short blocks, so that a long text keeps being
 compared with the dictionaries instead of with its own beginning. Null and
 empty texts get the curve's neutral value. Labels other than 0 and 1 are
-ignored; a document with both labels counts as bad. Without documents of both
-labels there is nothing to learn from, which is an error.
+ignored; a document with both labels counts as bad. Without any labelled
+document (empty tables) every text gets the neutral score 0.5; if all labels
+are the same there is nothing to tell apart, which is an error.
 """
 
 from __future__ import annotations
@@ -95,6 +96,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    if not sizes:
+        return QualityModel(good=b" " * 8, bad=b" " * 8)
     if len(sizes) < 2:
         raise ValueError("documents labelled good and documents labelled bad are needed")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 40)) / float(1 << 40)

@@ -81,6 +81,8 @@ def test_quality(spark):
     assert score[120] == score[121]
     with pytest.raises(ValueError):
         quality.train(docs, labels.where("quality = 1"))
+    nothing = quality.train(docs.limit(0), labels)
+    assert {r["s"] for r in docs.select(quality.quality_score(nothing, F.col("text")).alias("s")).collect()} == {0.5}
 
 
 def test_language(spark):
@@ -138,6 +140,19 @@ def test_near_duplicates(spark):
     assert neardup.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Ids that repeat or are null: only rows with the same id and text are the same document."""
+    one, two = words(1, 60), words(2, 60)
+    rows = [(5, one), (5, two), (3, one.upper()), (7, two), (7, two), (None, words(3, 60)), (None, words(3, 60)), (8, words(4, 60)), (8, words(4, 60))]
+    rows += [(9, None), (9, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, f"{i}", 1) for i, t in rows], "doc_id bigint, text string, _group string, kept int")
+    kept = neardup.keep_one(docs)
+    assert kept.columns == docs.columns
+    expected = [(3, one.upper()), (5, two), (None, words(3, 60)), (8, words(4, 60)), (9, None), (9, None), (None, "")]
+    assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, expected))
+    assert neardup.keep_one(docs.limit(0)).count() == 0
+
+
 def test_near_duplicates_at_the_threshold(spark, monkeypatch):
     """Copies about as like each other as a link needs: every link counts, also between blocks of one group."""
     monkeypatch.setattr(neardup, "CENTRES", 1)
@@ -208,4 +223,7 @@ def test_mix(spark):
     assert sum(x[1] for x in by_source.values()) == pytest.approx(total)
     assert all(taken == pytest.approx(target, rel=0.05) for taken, target, _ in by_source.values())
     assert mixing.mixed_documents(docs).count() == sum(r["copies"] for r in rows)
+    named = docs.withColumns({"copies": F.col("doc_id") * 2, "_size": F.lit("own")})
+    taken = mixing.mixed_documents(named)
+    assert taken.columns == named.columns and taken.where("copies = doc_id * 2 and _size = 'own'").count() == sum(r["copies"] for r in rows)
     assert sorted(map(str, mixing.mix(docs).collect())) == sorted(map(str, rows))
