@@ -105,3 +105,25 @@ def test_read_csv_raw_keeps_file_order_and_skips_long_lines(spark, scratch):
             m = dict(zip(header, rec + [None] * (len(header) - len(rec))))
             expected.append((name, n, *[m.get(c) for c in ["order_id", "product", "category", "quantity", "price", "created_at"]]))
     assert got == sorted(expected)
+
+
+def test_csv_columns_bind_by_each_files_own_header(spark, scratch):
+    # Made-up files: other column orders, a missing and an extra column, a byte-order mark, a header alone, no content.
+    texts = {
+        "a b%.csv": 'order_id,product,quantity,price\n1,"a\nb",2,3.5\n',
+        "b.csv": "﻿price,note,order_id,product,created_at\n1.5,n,9,,2024-01-01\n2.5,n,10\n",
+        "c.csv": '"quantity","order_id"\r\n7,11\r\n',
+        "d.csv": "order_id\n",
+        "e.csv": "",
+    }
+    os.makedirs(f"{scratch}/mixed")
+    for name, text in texts.items():
+        with open(f"{scratch}/mixed/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    got = file_sources.read_csv_typed(spark, f"{scratch}/mixed").orderBy("order_id").collect()
+    assert [tuple(r) for r in got] == [
+        (1, "a\nb", None, 2, 3.5, None),
+        (9, None, None, None, 1.5, dt.datetime(2024, 1, 1)),
+        (10, None, None, None, 2.5, None),
+        (11, None, None, 7, None, None),
+    ]
