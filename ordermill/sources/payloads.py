@@ -181,9 +181,9 @@ def typed_order_fields(record: Column) -> list[Column]:
     ]
 
 
-def present_fields(record: Column, names=RAW_FIELDS) -> Column:
-    """Struct of booleans: whether the object carries each key (a JSON null counts as carried)."""
-    return F.struct(*[_field(record, n).isNotNull().alias(n) for n in names])
+def has_field(record: Column, name: str) -> Column:
+    """Whether the object carries the key (a JSON null counts as carried)."""
+    return _field(record, name).isNotNull()
 
 
 def parse_json_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
