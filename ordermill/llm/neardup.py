@@ -16,7 +16,8 @@ clusters, and within a cluster all full sets are compared, again by blocks. The
 first chunk's keys come first: they connect most clusters, and what is in one
 cluster already is not connected again under the many other keys. Both
 comparisons return connections, one row per document at most, never the pairs.
-So every link between signatures within ``FARTHEST`` counts.
+So every link between signatures that differ in fewer than 2 x ``CHUNKS``
+places counts, and nearly every one up to ``FARTHEST``.
 
 Documents without words (or text) have an empty set and are linked with
 nothing. Rows that repeat an id count as one document. A null id is never
@@ -40,8 +41,9 @@ from ordermill.llm.packed import deal, filter_of, joined, pack, mixed, ranges_fo
 CHUNKS = 16
 SYMBOLS = 5
 PLACES = CHUNKS * SYMBOLS
-#: Largest signature distance at which a common key is certain; a similarity of 0.8 gives 16 on average.
-FARTHEST = 2 * CHUNKS - 1
+#: Largest signature distance of pairs whose full sets are compared. Up to 31 a common key is certain, and up to
+#: 36 it is missing less than once in 2,000. A similarity of 0.8 gives 16 on average, and more than 36 about once in ten million.
+FARTHEST = 36
 #: Centres that a document is compared with at first.
 CENTRES = 8
 #: Documents (and shingles) of a group that one task holds at a time, about; larger groups are cut into blocks.
