@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from ordermill.operators import analytics, cleaning
+from ordermill.operators.uploads import import_csv
 from ordermill.plans import etl
 from ordermill.plans.store import Ledger, VersionedTable
+from ordermill.streaming import common
 from ordermill.streaming import feed as feed_stream
+from ordermill.streaming import uploads as upload_stream
 
 
 def _files(spark, small_dir):
@@ -40,3 +43,37 @@ def test_feed_ingest_is_independent_of_arrival_order(spark, small_dir, scratch):
         for epoch, batch in enumerate(order):
             step(batch, epoch)
         assert _rows(feed_stream.read_ingested(spark, f"{scratch}/{name}", base)) == expected, name
+
+
+def test_a_micro_batch_writes_only_what_it_changes(spark, small_dir, scratch, monkeypatch):
+    feed, files = _files(spark, small_dir)
+    base = f"{small_dir}/order_store.parquet"
+    monkeypatch.setattr(common, "CHANGES_KEPT", 1)  # so that whole versions are written too
+    table, daily = VersionedTable(spark, f"{scratch}/t", base=base), VersionedTable(spark, f"{scratch}/d")
+    steps = [feed_stream.ingest_step(spark, table, Ledger(spark, f"{scratch}/l")), feed_stream.daily_step(daily)]
+    for epoch, batch in enumerate(files[:2]):
+        for step in steps:
+            step(batch, epoch)
+        own = batch.count()
+        changes = [f"{path}/{part}" for t, part in [(table, "orders"), (daily, "claims")] for _, tag, path in t.versions() if tag == common.epoch_tag(epoch)]
+        assert len(changes) == 2 and all(0 < spark.read.parquet(path).count() <= own for path in changes)
+    assert [tag for _, tag, _ in table.versions()].count(common.WHOLE) == 1
+    first = feed.where(F.col("batch_id").isin([b.first()["batch_id"] for b in files[:2]]))
+    expected = etl.ingest_feed_batches(spark, first, VersionedTable(spark, f"{scratch}/b", base=base), Ledger(spark, f"{scratch}/l1"))
+    assert _rows(feed_stream.read_ingested(spark, f"{scratch}/t", base)) == _rows(expected)
+    assert _rows(feed_stream.read_daily_revenue(spark, f"{scratch}/d")) == _rows(analytics.daily_timeseries(cleaning.clean_feed(etl.as_text_feed(first))))
+
+
+def test_uploads_write_only_what_they_change(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(common, "CHANGES_KEPT", 2)
+    base = f"{small_dir}/order_store.parquet"
+    payloads = spark.read.parquet(f"{small_dir}/upload_payloads.parquet").select(*upload_stream.UPLOAD_FILES.fieldNames())
+    state = VersionedTable(spark, f"{scratch}/u", base=base)
+    step = upload_stream.import_step(state)
+    for epoch in range(4):
+        step(payloads.where(F.col("payload_id") % 4 == 3 - epoch), epoch)
+    newest = state.versions()[-1][2]
+    assert spark.read.parquet(f"{newest}/reports").count() == payloads.where(F.col("payload_id") % 4 == 0).count()
+    table, reports = import_csv(spark.read.parquet(base), payloads)
+    assert _rows(upload_stream.read_import_reports(spark, f"{scratch}/u")) == _rows(reports)
+    assert _rows(upload_stream.read_imported_table(spark, f"{scratch}/u", base)) == _rows(table)
