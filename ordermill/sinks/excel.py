@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.xlsx import SHEET_ROW_LIMIT, write_workbook
+from ordermill.functions.xlsx import SHEET_ROW_LIMIT, WorkbookWriter
 
 MANIFEST = "file string, rows long"
 DATA_ROWS_PER_SHEET = SHEET_ROW_LIMIT - 1
@@ -25,33 +25,39 @@ DATA_ROWS_PER_SHEET = SHEET_ROW_LIMIT - 1
 ROWS_PER_WORKBOOK = 500_000
 
 
+# A sheet's text stays below what a plain zip entry can hold.
+SHEET_BYTES = 1 << 30
+
+
 def _writer(folder: str, header: Sequence[str], prefix: str):
+    """Write sorted rows as they come: a new workbook starts with each ``_file`` and when a sheet is full."""
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        frames = list(batches)
-        if not frames:
-            return
-        frame = pd.concat(frames, ignore_index=True)
-        if frame.empty:
-            return
         filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-        filesystem.create_dir(base, recursive=True)
-        out = []
-        for key, group in frame.groupby("_file", sort=True):
-            keys = [c for c in group.columns if c.startswith("_o_")]
-            group = group.sort_values(keys, kind="stable").drop(columns=["_file", *keys])
-            for k, start in enumerate(range(0, len(group), DATA_ROWS_PER_SHEET)):
-                chunk = group.iloc[start : start + DATA_ROWS_PER_SHEET]
-                rows = (
-                    [None if (v is None or (isinstance(v, float) and v != v) or v is pd.NaT) else _plain(v) for v in r]
-                    for r in chunk.itertuples(index=False, name=None)
-                )
-                name = f"{prefix}-{key}-{k:03d}.xlsx"
-                data = write_workbook(list(header), rows)
-                with filesystem.open_output_stream(f"{base}/{name}") as fh:
-                    fh.write(data)
-                out.append((name, len(chunk)))
+        out, book, stream, key = [], None, None, None
+
+        def finish() -> None:
+            if book is not None:
+                book.close()
+                stream.close()
+                out[-1][1] = book.rows - 1
+
+        for batch in batches:
+            files = batch.pop("_file")
+            for file, row in zip(files, batch.itertuples(index=False, name=None), strict=True):
+                if book is None or file != key or book.rows > DATA_ROWS_PER_SHEET or book.size > SHEET_BYTES:
+                    finish()
+                    if book is None:
+                        filesystem.create_dir(base, recursive=True)
+                    number = number + 1 if book is not None and file == key else 0
+                    key, name = file, f"{prefix}-{file}-{number:03d}.xlsx"
+                    stream = filesystem.open_output_stream(f"{base}/{name}")
+                    book = WorkbookWriter(stream, list(header))
+                    out.append([name, 0])
+                book.add([None if (v is None or (isinstance(v, float) and v != v) or v is pd.NaT) else _plain(v) for v in row])
+        finish()
         yield pd.DataFrame(out, columns=["file", "rows"])
 
     return write
@@ -93,5 +99,8 @@ def write_workbooks(
     else:
         spread = df.repartition(partitions, file_key)
         key = F.col(file_key).cast("string")
-    ordered = spread.select(*cols, *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(order)], key.alias("_file"))
+    keys = [f"_o_{i}" for i in range(len(order))]
+    rows = spread.select(*cols, *[F.col(c).alias(k) for c, k in zip(order, keys, strict=True)], key.alias("_file"))
+    # Spark sorts (and spills); the tasks then hold only the rows at hand.
+    ordered = rows.sortWithinPartitions("_file", *[F.col(k).asc_nulls_last() for k in keys]).drop(*keys)
     return ordered.mapInPandas(_writer(folder, header, prefix), MANIFEST)

@@ -7,13 +7,16 @@ the tasks; every cell comes back as text, empty cells as null.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.functions.xlsx import read_first_sheet
+from ordermill.functions.xlsx import first_sheet_rows
+
+ROWS_AT_ONCE = 10_000
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -31,19 +34,15 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for name, content in zip(batch["file_name"], batch["content"]):
-                sheet = read_first_sheet(bytes(content))
-                if not sheet:
-                    continue
-                header = [h if h is not None else "" for h in sheet[0]]
+                sheet = first_sheet_rows(bytes(content))
+                header = [h if h is not None else "" for h in next(sheet, [])]
                 where = {h: i for i, h in reversed(list(enumerate(header)))}
-                for n, row in enumerate(sheet[1:], start=1):
-                    out.append(
-                        [name, n]
-                        + [row[where[c]] if c in where and where[c] < len(row) else None for c in wanted]
-                    )
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                places = [where.get(c, -1) for c in wanted]
+                numbered = enumerate(sheet, start=1)
+                while rows := list(islice(numbered, ROWS_AT_ONCE)):
+                    out = [[name, n] + [row[i] if 0 <= i < len(row) else None for i in places] for n, row in rows]
+                    yield pd.DataFrame(out, columns=schema.fieldNames())
 
     named = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "content")
     return named.mapInPandas(decode, schema)

@@ -1,8 +1,11 @@
 import datetime as dt
 import glob
 import os
+import tempfile
+import tracemalloc
 from decimal import Decimal
 
+from ordermill.functions.xlsx import WorkbookWriter, first_sheet_rows
 from ordermill.schema import SALES
 from ordermill.sinks import files as file_sinks
 from ordermill.sinks.excel import write_workbooks
@@ -127,3 +130,22 @@ def test_csv_columns_bind_by_each_files_own_header(spark, scratch):
         (10, None, None, None, 2.5, None),
         (11, None, None, 7, None, None),
     ]
+
+
+def test_workbooks_are_written_and_read_row_by_row():
+    """Neither the writer nor the reader holds a sheet: made-up rows far beyond the memory allowed here."""
+    tracemalloc.start()
+    with tempfile.TemporaryFile() as target:
+        book = WorkbookWriter(target, ["a", "b"])
+        for i in range(40_000):
+            book.add([i, "x" * 200])
+        book.close()
+        written = tracemalloc.get_traced_memory()[1]
+        target.seek(0)
+        data = target.read()
+    tracemalloc.reset_peak()
+    rows = sum(row == [str(i - 1), "x" * 200] for i, row in enumerate(first_sheet_rows(data)) if i)
+    read = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 40_000
+    assert max(written, read) < 3_000_000
