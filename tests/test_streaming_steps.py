@@ -77,3 +77,11 @@ def test_uploads_write_only_what_they_change(spark, small_dir, scratch, monkeypa
     table, reports = import_csv(spark.read.parquet(base), payloads)
     assert _rows(upload_stream.read_import_reports(spark, f"{scratch}/u")) == _rows(reports)
     assert _rows(upload_stream.read_imported_table(spark, f"{scratch}/u", base)) == _rows(table)
+
+
+def test_daily_sums_need_no_run_of_their_own(spark, small_dir, scratch, monkeypatch):
+    _, files = _files(spark, small_dir)
+    runs, computed = [], feed_stream.computed
+    monkeypatch.setattr(feed_stream, "computed", lambda df: runs.append(1) or computed(df))
+    feed_stream.daily_step(VersionedTable(spark, f"{scratch}/days"))(files[0], 0)
+    assert len(runs) == 2
