@@ -1,5 +1,7 @@
 """Micro-batch handlers give the same result whatever order the files arrive in."""
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from ordermill.operators import analytics, cleaning
@@ -79,6 +81,25 @@ def test_uploads_write_only_what_they_change(spark, small_dir, scratch, monkeypa
     assert _rows(upload_stream.read_imported_table(spark, f"{scratch}/u", base)) == _rows(table)
 
 
+def test_parts_of_a_version_are_written_side_by_side(spark, scratch):
+    together = Barrier(2, timeout=10)
+
+    class Part:
+        """Stands for a DataFrame whose write ends only while the other part is being written."""
+
+        write = property(lambda self: self)
+
+        def mode(self, _):
+            return self
+
+        def parquet(self, path):
+            together.wait()
+
+    table = VersionedTable(spark, f"{scratch}/parts")
+    table.publish_parts({"orders": Part(), "reports": Part()}, tag="both")
+    assert table.has_tag("both")
+
+
 def test_daily_sums_need_no_run_of_their_own(spark, small_dir, scratch, monkeypatch):
     _, files = _files(spark, small_dir)
     runs, computed = [], feed_stream.computed
