@@ -100,6 +100,20 @@ def test_parts_of_a_version_are_written_side_by_side(spark, scratch):
     assert table.has_tag("both")
 
 
+def test_only_a_replayed_micro_batch_searches_the_ledger(spark, small_dir, scratch, monkeypatch):
+    _, files = _files(spark, small_dir)
+    searched = []
+    read = Ledger.read
+    monkeypatch.setattr(Ledger, "read", lambda self: searched.append(1) or read(self))
+    ledger = Ledger(spark, f"{scratch}/ledger")
+    step = feed_stream.ingest_step(spark, VersionedTable(spark, f"{scratch}/orders", schema=feed_stream.POSITIONED_SALES), ledger)
+    step(files[0], 0)
+    step(files[1], 1)
+    assert not searched
+    step(files[1], 1)
+    assert searched and read(ledger).count() == 2
+
+
 def test_daily_sums_need_no_run_of_their_own(spark, small_dir, scratch, monkeypatch):
     _, files = _files(spark, small_dir)
     runs, computed = [], feed_stream.computed
