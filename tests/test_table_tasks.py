@@ -21,3 +21,8 @@ def large_table(spark, scratch, monkeypatch):
 
 def test_reading_is_cut_by_size(spark, large_table):
     assert tables.load(spark, large_table, "order_feed").rdd.getNumPartitions() > 20
+
+
+def test_shuffles_are_cut_by_size(spark, large_table):
+    tables.load(spark, large_table, "order_feed")
+    assert int(spark.conf.get(PARTITIONS)) > 20
