@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,11 +102,21 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig, table: VersionedTable
     out = {f: None for f in RESULT.fieldNames()}
     out.update(name=cfg.name, status="completed")
     stage = "extract"
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        """Counts, profile and load all read these rows; they are parsed once."""
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
     try:
         raw = _extract(spark, cfg)
+        if cfg.source != "feed_table":
+            raw = keep(raw)
         out["records_extracted"] = raw.count()
         stage = "transform"
         rows, score = _transform(raw, cfg)
+        rows = keep(rows)
         order = [c for c in FILE_ORDER if c in rows.columns]
         out["records_transformed"] = rows.count()
         out["quality_score"] = score
@@ -127,6 +138,9 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig, table: VersionedTable
         out["records_loaded"] = loaded["rows_loaded"] if "rows_loaded" in loaded else loaded["keys_loaded"] + loaded["keys_updated"]
     except Exception as exc:
         out.update(status="failed", failed_stage=stage, error=f"{stage}: {exc}")
+    finally:
+        for df in kept:
+            df.unpersist()
     out["duration_seconds"] = round(time.monotonic() - t0, 3)
     return out
 
