@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
-from ordermill.llm.backoff import KEPT, Discount, score_texts
+from ordermill.llm.backoff import KEPT, Discount, _token_rows, score_texts, vocabulary
 
 
 def brute_force(rows, order):
@@ -71,5 +71,26 @@ def test_scores_match_brute_force(spark, many, order):
         assert r["score"] == pytest.approx(expected[r["doc_id"]][4], abs=1e-6)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_frequent_words_are_split_and_rare_ones_joined(spark, order):
+    # Made-up words: w0 and w1 fill several parts, and only the six most frequent words are known to every task.
+    rows = [(i, " ".join(f"w{(i * j * j + j) % (2 + (i + j) % 30)}" for j in range(40)), i % 5 == 0) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")
+    expected = brute_force(rows, order)
+    for r in score_texts(docs, order, part_tokens=200, common=8).collect():
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == expected[r["doc_id"]][:3]
+        assert (r["base_score"], r["score"]) == pytest.approx(expected[r["doc_id"]][3:], abs=1e-6)
+
+
+def test_exchanges_take_few_bytes_a_token(spark):
+    # Made-up text: 200,000 tokens, nearly all trigrams different.
+    texts = spark.range(400).selectExpr("id doc_id", "array_join(transform(sequence(1, 499), i -> concat('w', xxhash64(id, i) % 300)), ' ') text", "id % 10 = 0 held_out")
+    docs = texts.withColumn("_id", texts["doc_id"])
+    _, known = vocabulary(docs, 1 << 20, 1 << 19)
+    sent = _token_rows(docs, spark.sparkContext.broadcast(known), 3)
+    size = sent.selectExpr("sum(length(words) + length(doc) + length(times) + length(n) + length(kind))").first()[0]
+    assert size < 8 * 400 * 500
+
+
 def test_no_rows(spark):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string, held_out boolean")).count() == 0
