@@ -104,3 +104,15 @@ def test_insert_records_reports_conflicts(spark, table):
     assert [r["error"] for r in rejected.collect()] == ["order_id must be a positive integer"]
     new = [r for r in out.collect() if r["order_id"] == 3][0]
     assert new["price"] == Decimal("1.00") and new["created_at"] == dt.datetime(2024, 1, 3)
+
+
+def test_inserted_lines_are_shuffled_once_and_copies_count_once(spark, table):
+    raw = spark.createDataFrame(
+        [(1, 1, "3", "C", None, "1", "1.00", None, T1)] * 3 + [(1, 2, "x", "D", None, "1", "1.00", None, T1)] * 2,
+        "batch_id long, line_no long, order_id string, product string, category string, quantity string, price string, created_at string, received_at timestamp_ntz",
+    )
+    out, outcomes, rejected = mutations.insert_records(table, raw)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+    assert products(out) == {1: "A", 2: "B", 3: "C"}
+    assert [(r["line_no"], r["outcome"]) for r in outcomes.collect()] == [(1, "inserted")]
+    assert [r["line_no"] for r in rejected.collect()] == [2]
