@@ -5,12 +5,14 @@ import tempfile
 import tracemalloc
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ordermill.functions.xlsx import WorkbookWriter, first_sheet_rows
 from ordermill.schema import SALES
 from ordermill.sinks import files as file_sinks
 from ordermill.sinks.excel import write_workbooks
 from ordermill.sources import files as file_sources
-from ordermill.sources.excel import read_order_workbooks
+from ordermill.sources.excel import BYTES_AT_ONCE, read_order_workbooks, read_workbooks, sliced_files
 
 T = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
 # Made-up order rows with text that stresses the writers.
@@ -149,3 +151,16 @@ def test_workbooks_are_written_and_read_row_by_row():
     tracemalloc.stop()
     assert rows == 40_000
     assert max(written, read) < 3_000_000
+
+
+def test_workbooks_reach_python_in_slices(spark, scratch):
+    """However large workbooks are, what Python gets at once is bounded; rows and their numbers stay those of each file."""
+    rows = spark.range(3_000).select((F.col("id") % 3).alias("file"), "id", F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    write_workbooks(rows, f"{scratch}/books", ["id"], 2, text_cells=True, file_key="file", columns=["id", "text"]).collect()
+    slices = sliced_files(spark, f"{scratch}/books")
+    at_once = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    assert slices.agg(F.max(F.length("slice"))).first()[0] * at_once <= BYTES_AT_ONCE
+    assert slices.count() > 100
+    back = read_workbooks(spark, f"{scratch}/books", ["id", "text"]).select(F.substring("file_name", 6, 1), "row_no", "id", "text")
+    expected = rows.select("file", F.expr("id div 3 + 1"), "id", "text")
+    assert {(int(f), n, int(i), t) for f, n, i, t in back.collect()} == {tuple(r) for r in expected.collect()}
